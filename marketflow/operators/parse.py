@@ -16,7 +16,7 @@ from marketflow.functions.schemas import (
 )
 from marketflow.functions.time import epoch_seconds_to_timestamp, utc_timestamp
 
-_DOC = F.col("doc")
+
 
 
 def ticker_messages(tagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -27,11 +27,11 @@ def ticker_messages(tagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return (tagged.where(F.col("route") == "ticker")
             .select(*keep,
                     F.col("event_type"),
-                    field(_DOC, "$.product_id").alias("envelope_product_id"),
-                    utc_timestamp(field(_DOC, "$.ingested_at")).alias("ingested_at"),
-                    field(_DOC, "$.payload.best_ask").try_cast("double").alias("best_ask"),
-                    field(_DOC, "$.payload.best_bid").try_cast("double").alias("best_bid"),
-                    field(_DOC, "$.payload.trades", TRADES_WIRE_TYPE).alias("trades")))
+                    field(F.col("doc"), "$.product_id").alias("envelope_product_id"),
+                    utc_timestamp(field(F.col("doc"), "$.ingested_at")).alias("ingested_at"),
+                    field(F.col("doc"), "$.payload.best_ask").try_cast("double").alias("best_ask"),
+                    field(F.col("doc"), "$.payload.best_bid").try_cast("double").alias("best_bid"),
+                    field(F.col("doc"), "$.payload.trades", TRADES_WIRE_TYPE).alias("trades")))
 
 
 def trades_from_tickers(tickers: DataFrame, keep: tuple[str, ...] = (),
@@ -67,13 +67,13 @@ def parse_trades(tagged: DataFrame, **kwargs) -> DataFrame:
 
 def parse_candles(tagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Candle envelopes to typed one-minute candles; product_id comes from the envelope."""
-    measures = {name: field(_DOC, f"$.payload.{name}").try_cast("double")
+    measures = {name: field(F.col("doc"), f"$.payload.{name}").try_cast("double")
                 for name in ("close", "high", "low", "open", "volume")}
     columns = {
         "event_type": F.col("event_type"),
-        "product_id": field(_DOC, "$.product_id"),
-        "ingested_at": utc_timestamp(field(_DOC, "$.ingested_at")),
-        "start": epoch_seconds_to_timestamp(field(_DOC, "$.payload.start")),
+        "product_id": field(F.col("doc"), "$.product_id"),
+        "ingested_at": utc_timestamp(field(F.col("doc"), "$.ingested_at")),
+        "start": epoch_seconds_to_timestamp(field(F.col("doc"), "$.payload.start")),
         **measures,
     }
     return (tagged.where(F.col("route") == "candle")
@@ -81,11 +81,11 @@ def parse_candles(tagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _product_field(name: str, data_type: str):
-    raw = field(_DOC, f"$.payload.{name}")
+    raw = field(F.col("doc"), f"$.payload.{name}")
     if data_type == "string":
         return raw
     if data_type == "boolean":
-        return field(_DOC, f"$.payload.{name}", "boolean")
+        return field(F.col("doc"), f"$.payload.{name}", "boolean")
     if data_type == "timestamp":
         return utc_timestamp(raw)
     return raw.try_cast(data_type)
@@ -95,7 +95,7 @@ def parse_products(tagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Product envelopes to the 25 kept, typed snapshot fields (only those are read)."""
     columns = {
         "event_type": F.col("event_type"),
-        "ingested_at": utc_timestamp(field(_DOC, "$.ingested_at")),
+        "ingested_at": utc_timestamp(field(F.col("doc"), "$.ingested_at")),
         **{name: _product_field(name, data_type) for name, data_type in PRODUCT_FIELDS},
     }
     return (tagged.where(F.col("route") == "product")

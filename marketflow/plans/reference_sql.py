@@ -1,0 +1,252 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each constant is written independently of the Spark code, straight from the raw
+tables registered as views under their own names (``broker_records``,
+``capture_files``, ``api_responses``); the tests compare the Spark jobs with them.
+JSON is parsed with DuckDB's own functions, so the comparison also checks the
+envelope parsing.  Double sums may differ in the last bits because of order.
+"""
+
+from __future__ import annotations
+
+# One row per (partition, offset), value as text, parsed JSON and the exact event type.
+_TAGGED = """
+records AS (
+    SELECT "partition", "offset", "timestamp", value, try(decode(value)) AS raw
+    FROM broker_records
+    QUALIFY row_number() OVER (PARTITION BY "partition", "offset") = 1
+),
+docs AS (
+    SELECT *, CASE WHEN coalesce(json_valid(raw), false)
+                   THEN CASE WHEN json_type(raw) = 'OBJECT' THEN CAST(raw AS JSON) END END AS j
+    FROM records
+),
+tagged AS (
+    SELECT *, CASE WHEN json_type(j, '$.event_type') = 'VARCHAR' THEN j ->> '$.event_type' END AS event_type
+    FROM docs
+)"""
+
+# Typed trades of ticker messages, then the trade rules (drop rules applied).
+_TRADES = _TAGGED + """,
+tickers AS (
+    SELECT event_type, TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) AS ingested_at,
+           TRY_CAST(j ->> '$.payload.best_ask' AS DOUBLE) AS best_ask,
+           TRY_CAST(j ->> '$.payload.best_bid' AS DOUBLE) AS best_bid,
+           CASE WHEN json_type(j, '$.payload.trades') = 'ARRAY'
+                THEN json_extract(j, '$.payload.trades[*]') END AS trade_list
+    FROM tagged WHERE event_type = 'ticker'
+),
+parsed_trades AS (
+    SELECT event_type, ingested_at, best_ask, best_bid,
+           t ->> 'ask' AS ask, t ->> 'bid' AS bid, t ->> 'exchange' AS exchange,
+           TRY_CAST(t ->> 'price' AS DECIMAL(18,2)) AS price, t ->> 'product_id' AS product_id,
+           t ->> 'side' AS side, TRY_CAST(t ->> 'size' AS DECIMAL(18,10)) AS size,
+           t ->> 'time' AS "time", t ->> 'trade_id' AS trade_id,
+           TRY_CAST(t ->> 'time' AS TIMESTAMP) AS trade_timestamp
+    FROM tickers, unnest(trade_list) AS u(t)
+),
+trades AS (
+    SELECT * FROM parsed_trades
+    WHERE product_id IS NOT NULL AND price IS NOT NULL AND coalesce(size > 0, false)
+)"""
+
+_CANDLES = _TAGGED + """,
+candles AS (
+    SELECT event_type, j ->> '$.product_id' AS product_id,
+           TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) AS ingested_at,
+           TRY_CAST(j ->> '$.payload.close' AS DOUBLE) AS close,
+           TRY_CAST(j ->> '$.payload.high' AS DOUBLE) AS high,
+           TRY_CAST(j ->> '$.payload.low' AS DOUBLE) AS low,
+           TRY_CAST(j ->> '$.payload.open' AS DOUBLE) AS open,
+           make_timestamp(CAST(TRY_CAST(j ->> '$.payload.start' AS DECIMAL(38,6)) * 1000000 AS BIGINT)) AS start,
+           TRY_CAST(j ->> '$.payload.volume' AS DOUBLE) AS volume
+    FROM tagged WHERE event_type = 'candle'
+)"""
+
+_PRODUCTS = _TAGGED + """,
+products AS (
+    SELECT event_type, TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) AS ingested_at,
+           j ->> '$.payload.product_id' AS product_id,
+           TRY_CAST(j ->> '$.payload.price' AS DOUBLE) AS price,
+           j ->> '$.payload.status' AS status,
+           j ->> '$.payload.base_currency_id' AS base_currency_id,
+           j ->> '$.payload.quote_currency_id' AS quote_currency_id,
+           TRY_CAST(j ->> '$.payload.volume_24h' AS DECIMAL(28,10)) AS volume_24h
+    FROM tagged WHERE event_type = 'product'
+)"""
+
+
+def _summary(source: str, day: str, keys: str) -> str:
+    return f"""
+SELECT {keys}, {day},
+       CAST(count(*) FILTER (WHERE side = 'BUY') AS BIGINT) AS buy_trades_count,
+       CAST(count(*) FILTER (WHERE side = 'SELL') AS BIGINT) AS sell_trades_count,
+       CAST(sum(size) AS DECIMAL(28,10)) AS total_volume,
+       CAST(sum(size) FILTER (WHERE side = 'BUY') AS DECIMAL(28,10)) AS buy_volume,
+       CAST(sum(size) FILTER (WHERE side = 'SELL') AS DECIMAL(28,10)) AS sell_volume,
+       CAST(sum(CAST(price AS DECIMAL(38,2)) * size) FILTER (WHERE side = 'BUY') AS DECIMAL(38,12)) AS buy_trade_value,
+       CAST(sum(CAST(price AS DECIMAL(38,2)) * size) FILTER (WHERE side = 'SELL') AS DECIMAL(38,12)) AS sell_trade_value,
+       CAST(sum(size) FILTER (WHERE side = 'BUY') AS DOUBLE) / NULLIF(CAST(sum(size) AS DOUBLE), 0) AS buy_percentage,
+       CAST(sum(size) FILTER (WHERE side = 'SELL') AS DOUBLE) / NULLIF(CAST(sum(size) AS DOUBLE), 0) AS sell_percentage
+FROM {source}
+GROUP BY ALL"""
+
+
+DAILY_TRADE_SUMMARY_SQL = "WITH" + _TRADES + _summary(
+    "trades", "CAST(trade_timestamp AS DATE) AS trade_day", "product_id")
+
+DEDUPED_DAILY_TRADE_SUMMARY_SQL = "WITH" + _TRADES + """,
+deduped AS (
+    SELECT * FROM trades
+    QUALIFY row_number() OVER (PARTITION BY product_id, trade_id
+        ORDER BY ingested_at DESC NULLS LAST, price ASC, size ASC, trade_timestamp ASC NULLS LAST) = 1
+)""" + _summary("deduped", "CAST(trade_timestamp AS DATE) AS trade_day", "product_id")
+
+
+def _vwap(unit: str) -> str:
+    return "WITH" + _TRADES + f"""
+SELECT product_id, date_trunc('{unit}', trade_timestamp) AS bucket_start,
+       CAST(sum(size) AS DECIMAL(28,10)) AS volume,
+       CAST(sum(CAST(price AS DECIMAL(38,2)) * size) AS DOUBLE) / NULLIF(CAST(sum(size) AS DOUBLE), 0) AS vwap
+FROM trades WHERE trade_timestamp IS NOT NULL
+GROUP BY ALL"""
+
+
+DAILY_VWAP_SQL = _vwap("day")
+HOURLY_VWAP_SQL = _vwap("hour")
+
+FIFTEEN_MINUTE_METRICS_SQL = "WITH" + _TRADES + """,
+bucketed AS (
+    SELECT *, time_bucket(INTERVAL 15 MINUTE, trade_timestamp, TIMESTAMP '1970-01-01') AS window_start
+    FROM trades WHERE trade_timestamp IS NOT NULL
+),
+summary AS (""" + _summary("bucketed", "window_start", "product_id") + """
+),
+extra AS (
+    SELECT product_id, window_start, CAST(count(*) AS BIGINT) AS trade_count,
+           CAST(sum(CAST(price AS DECIMAL(38,2)) * size) AS DOUBLE) / NULLIF(CAST(sum(size) AS DOUBLE), 0) AS vwap
+    FROM bucketed GROUP BY ALL
+)
+SELECT s.product_id, s.window_start, s.window_start + INTERVAL 15 MINUTE AS window_end, e.trade_count,
+       buy_trades_count, sell_trades_count, total_volume, buy_volume, sell_volume, buy_trade_value,
+       sell_trade_value, buy_percentage, sell_percentage, e.vwap
+FROM summary s JOIN extra e USING (product_id, window_start)"""
+
+QUOTE_MAXIMA_SQL = "WITH" + _TRADES + """
+SELECT product_id, max(best_bid) AS max_bid, max(best_ask) AS max_ask FROM trades GROUP BY product_id"""
+
+TIME_DIMENSION_SQL = "WITH" + _TRADES + """
+SELECT trade_id, trade_timestamp, CAST(trade_timestamp AS DATE) AS date,
+       CAST(year(trade_timestamp) AS INTEGER) AS year, CAST(month(trade_timestamp) AS INTEGER) AS month,
+       CAST(day(trade_timestamp) AS INTEGER) AS day, CAST(hour(trade_timestamp) AS INTEGER) AS hour,
+       CAST(minute(trade_timestamp) AS INTEGER) AS minute
+FROM trades"""
+
+TIME_DIMENSION_WEEKDAY_SQL = "WITH" + _TRADES + """
+SELECT trade_id, trade_timestamp, CAST(trade_timestamp AS DATE) AS date,
+       CAST(year(trade_timestamp) AS INTEGER) AS year, CAST(month(trade_timestamp) AS INTEGER) AS month,
+       CAST(day(trade_timestamp) AS INTEGER) AS day, CAST(hour(trade_timestamp) AS INTEGER) AS hour,
+       CAST(minute(trade_timestamp) AS INTEGER) AS minute,
+       CAST(dayofweek(trade_timestamp) + 1 AS INTEGER) AS weekday
+FROM trades"""
+
+
+def _ohlc(source: str, close_col: str) -> str:
+    return f"""
+ranked AS (
+    SELECT *, date_trunc('hour', start) AS time_hour,
+           row_number() OVER (PARTITION BY product_id, date_trunc('hour', start)
+                              ORDER BY start ASC, ingested_at DESC NULLS LAST, open DESC NULLS LAST) AS first_rank,
+           row_number() OVER (PARTITION BY product_id, date_trunc('hour', start)
+                              ORDER BY start DESC, ingested_at DESC NULLS LAST, {close_col} DESC NULLS LAST) AS last_rank
+    FROM {source}
+)
+SELECT time_hour, product_id,
+       max(open) FILTER (WHERE first_rank = 1) AS open_price,
+       max(high) AS high_price, min(low) AS low_price,
+       max({close_col}) FILTER (WHERE last_rank = 1) AS close_price,
+       sum(volume) AS hourly_volume
+FROM ranked GROUP BY time_hour, product_id"""
+
+
+HOURLY_OHLC_SQL = "WITH" + _CANDLES + "," + _ohlc("candles", "close")
+HOURLY_OHLC_OPEN_AS_CLOSE_SQL = "WITH" + _CANDLES + "," + _ohlc("candles", "open")
+HOURLY_OHLC_DEDUPED_SQL = "WITH" + _CANDLES + """,
+deduped AS (
+    SELECT * FROM candles
+    QUALIFY row_number() OVER (PARTITION BY product_id, start
+        ORDER BY ingested_at DESC NULLS LAST, volume DESC NULLS LAST, close DESC NULLS LAST) = 1
+),""" + _ohlc("deduped", "close")
+
+CANDLE_MINUTE_GAPS_SQL = "WITH" + _CANDLES + """
+SELECT product_id, date_trunc('hour', start) AS time_hour,
+       CAST(count(DISTINCT start) AS INTEGER) AS candles_present,
+       CAST(60 - count(DISTINCT start) AS INTEGER) AS minutes_missing
+FROM candles WHERE start IS NOT NULL GROUP BY ALL"""
+
+LATEST_SNAPSHOT_PRICE_SQL = "WITH" + _PRODUCTS + """
+SELECT product_id, ingested_at AS updated_at, price, status, base_currency_id, quote_currency_id, volume_24h
+FROM products WHERE product_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY ingested_at DESC NULLS LAST, price DESC NULLS LAST) = 1"""
+
+TAGGED_ROUTES_SQL = "WITH" + _TAGGED + """
+SELECT "partition", "offset", event_type,
+       CASE WHEN event_type IN ('ticker', 'candle', 'product') THEN event_type ELSE 'unrouted' END AS route
+FROM tagged"""
+
+ROUTE_COUNTS_SQL = "WITH" + _TAGGED + """
+SELECT CASE WHEN event_type IN ('ticker', 'candle', 'product') THEN event_type ELSE 'unrouted' END AS route,
+       date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour,
+       CAST(count(*) AS BIGINT) AS messages, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes
+FROM tagged GROUP BY ALL"""
+
+OFFSET_GAPS_SQL = """
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       CAST(count(DISTINCT "offset") AS BIGINT) AS records,
+       CAST(max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS BIGINT) AS missing
+FROM broker_records GROUP BY "partition" """
+
+EXPECTATION_COUNTS_SQL = "WITH" + _TRADES + """
+SELECT 'trades' AS table_name, r.rule, r.action, r.violations, n.rows FROM (
+    SELECT CAST(count(*) AS BIGINT) AS rows,
+           CAST(count(*) FILTER (WHERE trade_id IS NULL) AS BIGINT) AS unique_trade,
+           CAST(count(*) FILTER (WHERE product_id IS NULL) AS BIGINT) AS product_not_null,
+           CAST(count(*) FILTER (WHERE price IS NULL) AS BIGINT) AS price_not_null,
+           CAST(count(*) FILTER (WHERE NOT coalesce(size > 0, false)) AS BIGINT) AS size_value,
+           CAST(count(*) FILTER (WHERE NOT coalesce(side IN ('SELL', 'BUY'), false)) AS BIGINT) AS side_value
+    FROM parsed_trades) n,
+LATERAL (VALUES ('unique_trade', 'fail', n.unique_trade), ('product_not_null', 'drop', n.product_not_null),
+                ('price_not_null', 'drop', n.price_not_null), ('size_value', 'drop', n.size_value),
+                ('side_value', 'warn', n.side_value)) AS r(rule, action, violations)"""
+
+API_ERROR_SUMMARY_SQL = """
+SELECT event_type, status, date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS fetch_hour,
+       CAST(count(*) AS BIGINT) AS responses,
+       CAST(count(*) FILTER (WHERE status = 200 AND body_type = 'OBJECT'
+             AND (event_type <> 'candle' OR coalesce(candle_count > 0, false))) AS BIGINT) AS usable
+FROM (
+    SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) END AS body_type,
+           CASE WHEN coalesce(json_valid(body), false) THEN
+               CASE WHEN json_type(body, '$.candles') = 'ARRAY' THEN json_array_length(body, '$.candles') END
+           END AS candle_count
+    FROM api_responses
+) GROUP BY ALL"""
+
+QUERIES = {
+    "build_gold_trade_summary": DAILY_TRADE_SUMMARY_SQL,
+    "trade_summary_dedup": DEDUPED_DAILY_TRADE_SUMMARY_SQL,
+    "vwap_daily": DAILY_VWAP_SQL,
+    "vwap_hourly": HOURLY_VWAP_SQL,
+    "trading_metrics_15m": FIFTEEN_MINUTE_METRICS_SQL,
+    "quote_maxima": QUOTE_MAXIMA_SQL,
+    "build_gold_dim_time": TIME_DIMENSION_SQL,
+    "time_dimension_weekday": TIME_DIMENSION_WEEKDAY_SQL,
+    "build_gold_ohlc_hourly": HOURLY_OHLC_SQL,
+    "ohlc_hourly_reference_close": HOURLY_OHLC_OPEN_AS_CLOSE_SQL,
+    "ohlc_hourly_dedup": HOURLY_OHLC_DEDUPED_SQL,
+    "candle_minute_gaps": CANDLE_MINUTE_GAPS_SQL,
+    "tag_event_type": TAGGED_ROUTES_SQL,
+    "route_counts_hourly": ROUTE_COUNTS_SQL,
+    "offset_gaps": OFFSET_GAPS_SQL,
+    "api_error_summary": API_ERROR_SUMMARY_SQL,
+}

@@ -1,0 +1,48 @@
+"""Spark jobs against independently written DuckDB SQL over the same raw tables."""
+
+import pytest
+
+from marketflow.plans import batch
+from marketflow.plans import reference_sql as R
+from tests.compare import assert_same_rows, duckdb_rows
+
+CASES = [
+    (batch.gold_trade_summary, R.DAILY_TRADE_SUMMARY_SQL),
+    (batch.trade_summary_dedup, R.DEDUPED_DAILY_TRADE_SUMMARY_SQL),
+    (batch.vwap_daily, R.DAILY_VWAP_SQL),
+    (batch.vwap_hourly, R.HOURLY_VWAP_SQL),
+    (batch.trading_metrics_15m, R.FIFTEEN_MINUTE_METRICS_SQL),
+    (batch.quote_maxima, R.QUOTE_MAXIMA_SQL),
+    (batch.gold_dim_time, R.TIME_DIMENSION_SQL),
+    (batch.dim_time_weekday, R.TIME_DIMENSION_WEEKDAY_SQL),
+    (batch.gold_ohlc_hourly, R.HOURLY_OHLC_SQL),
+    (batch.ohlc_hourly_open_as_close, R.HOURLY_OHLC_OPEN_AS_CLOSE_SQL),
+    (batch.ohlc_hourly_dedup, R.HOURLY_OHLC_DEDUPED_SQL),
+    (batch.candle_minute_gaps, R.CANDLE_MINUTE_GAPS_SQL),
+    (batch.tag_event_type, R.TAGGED_ROUTES_SQL),
+    (batch.route_counts_hourly, R.ROUTE_COUNTS_SQL),
+    (batch.offset_gaps, R.OFFSET_GAPS_SQL),
+    (batch.api_error_summary, R.API_ERROR_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_matches_reference_sql(spark, data_root, job, sql, scale):
+    data_dir = f"{data_root}/{scale}"
+    frame = job(spark, data_dir)
+    expected = duckdb_rows(data_dir, sql, frame.columns)
+    assert_same_rows(frame.collect(), expected, job.__name__)
+
+
+def test_latest_snapshot_matches_reference_sql(spark, sf_small):
+    frame = batch.latest_product_snapshot(spark, sf_small).select(
+        "product_id", "updated_at", "price", "status", "base_currency_id", "quote_currency_id", "volume_24h")
+    expected = duckdb_rows(sf_small, R.LATEST_SNAPSHOT_PRICE_SQL, frame.columns)
+    assert_same_rows(frame.collect(), expected, "latest_product_snapshot")
+
+
+def test_expectation_counts_match_reference_sql(spark, sf_small):
+    frame = batch.expectation_report(spark, sf_small).where("table_name = 'trades'")
+    expected = duckdb_rows(sf_small, R.EXPECTATION_COUNTS_SQL, frame.columns)
+    assert_same_rows(frame.collect(), expected, "expectation_report")

@@ -16,9 +16,12 @@ def tag_events(records: DataFrame, raw: str = "raw") -> DataFrame:
     ``event_type`` is the top-level text field of a complete JSON object, else NULL;
     ``route`` is that type when it is exactly ticker, candle or product, else 'unrouted'.
     """
-    doc = parse_json(F.col(raw))
-    return (records
-            .withColumn("doc", doc)
+    if "doc" in records.columns:
+        return records
+    # The parse sits inside a generator: the optimizer cannot inline a generator's
+    # output into later filters and projections, so each text is parsed exactly once.
+    parsed = records.select("*", F.explode(F.array(parse_json(F.col(raw)))).alias("doc"))
+    return (parsed
             .withColumn("event_type", event_type_of(F.col("doc")))
             .withColumn("route", route_of(F.col("event_type"))))
 

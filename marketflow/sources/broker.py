@@ -60,8 +60,19 @@ def kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
 
 
 def read_broker_records(spark: SparkSession, path: str) -> DataFrame:
-    """An exported topic (Parquet in the broker layout) as a batch DataFrame."""
-    return spark.read.parquet(path)
+    """An exported topic (Parquet in the broker layout) as a batch DataFrame.
+
+    When the export is too coarse to keep every core busy (fewer scan splits than the
+    default parallelism, e.g. one large row group), the records are hash-partitioned
+    on (partition, offset) right away.  Every consumer later groups copies of a
+    record by that same key, so that exchange replaces a later one instead of adding
+    one; well-split inputs are read as they are.
+    """
+    records = spark.read.parquet(path)
+    parallelism = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < parallelism:
+        records = records.repartition(parallelism * 2, *RECORD_KEY)
+    return records
 
 
 def with_raw(records: DataFrame) -> DataFrame:

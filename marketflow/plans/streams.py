@@ -213,8 +213,10 @@ def responses_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     layout = Layout(new_workspace(spark, "responses-gold"))
     publish_to_folder(responses_to_events(api_responses(spark, data_dir)), layout.topic, "mkt-multiplex")
-    land_and_split(spark, layout)
-    gold = refresh_gold(spark, layout)
+    _, failures = land_and_split(spark, layout, strict=False)
+    if "trades" in failures:
+        raise failures["trades"]
+    gold = refresh_gold(spark, layout, skip=set(failures))
     return spark.read.parquet(gold["trade_summary"])
 
 

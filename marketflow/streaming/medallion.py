@@ -111,43 +111,55 @@ def read_silver(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
     return spark.read.parquet(layout.silver(table))
 
 
-def land_and_split(spark: SparkSession, layout: Layout, tables=SILVER_TABLES) -> dict[str, StreamRun]:
+def land_and_split(spark: SparkSession, layout: Layout, tables=SILVER_TABLES,
+                   strict: bool = True) -> tuple[dict[str, StreamRun], dict[str, Exception]]:
     """Runs the landing stream, then each silver stream, each to the end of its input.
 
-    A failing silver stream (a fail rule) does not stop the others; its error is
-    re-raised after all of them finished.
+    A failing silver stream (a fail rule) does not stop the others.  With ``strict``
+    the first failure is re-raised after all of them finished; otherwise the
+    failures are returned next to the finished runs.
     """
     runs = {"raw": finish(start_raw_stream(spark, layout))}
-    errors = []
+    failures: dict[str, Exception] = {}
     for table in tables:
         try:
             runs[table] = finish(start_silver_stream(spark, layout, table))
         except Exception as error:
-            errors.append(error)
-    if errors:
-        raise errors[0]
-    return runs
-
-
-def gold_frames(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
-    """The four gold tables computed from the silver tables."""
-    trades = read_silver(spark, layout, "trades")
-    return {
-        "trade_summary": T.trade_summary(trades),
-        "ohlc_hourly": C.ohlc_hourly(read_silver(spark, layout, "candles")),
-        "market_summary": P.market_summary(read_silver(spark, layout, "products"), trades),
-        "dim_time": time_dimension(trades),
+            failures[table] = error
+    if strict and failures:
+        raise next(iter(failures.values()))
+    return runs, failures
+
+
+# Silver inputs of each gold table.
+GOLD_INPUTS = {"trade_summary": {"trades"}, "ohlc_hourly": {"candles"},
+               "market_summary": {"products", "trades"}, "dim_time": {"trades"}}
+
+
+def gold_frames(spark: SparkSession, layout: Layout, skip: set[str] = frozenset()) -> dict[str, DataFrame]:
+    """The gold tables computed from the silver tables, leaving out those fed by ``skip``."""
+    builders = {
+        "trade_summary": lambda: T.trade_summary(read_silver(spark, layout, "trades")),
+        "ohlc_hourly": lambda: C.ohlc_hourly(read_silver(spark, layout, "candles")),
+        "market_summary": lambda: P.market_summary(read_silver(spark, layout, "products"),
+                                                   read_silver(spark, layout, "trades")),
+        "dim_time": lambda: time_dimension(read_silver(spark, layout, "trades")),
     }
+    return {name: build() for name, build in builders.items() if not (GOLD_INPUTS[name] & set(skip))}
 
 
 GOLD_PARTITIONS = {"trade_summary": ["trade_day"], "dim_time": ["date"]}
 
 
-def refresh_gold(spark: SparkSession, layout: Layout) -> dict[str, str]:
-    """Replaces each gold table with a full recomputation from silver."""
+def refresh_gold(spark: SparkSession, layout: Layout, skip: set[str] = frozenset()) -> dict[str, str]:
+    """Replaces each gold table with a full recomputation from silver.
+
+    Gold tables fed by a silver table in ``skip`` (one whose stream failed) keep
+    their previous state.
+    """
     use_utc(spark)
     paths = {}
-    for name, frame in gold_frames(spark, layout).items():
+    for name, frame in gold_frames(spark, layout, skip).items():
         path = layout.gold(name)
         frame.write.mode("overwrite").parquet(path)
         paths[name] = path

@@ -100,3 +100,49 @@ def hourly_returns(bars: DataFrame) -> DataFrame:
                     ((F.unix_seconds("time_hour") - F.unix_seconds("prev_hour")) / 3600)
                     .cast("int").alias("hours_apart"),
                     F.when(valid, F.ln(F.col("close_price") / F.col("prev_close"))).alias("log_return")))
+
+
+def volume_lag_pairs(bars: DataFrame, volume: str = "hourly_volume") -> DataFrame:
+    """Per product, each bar's log volume paired with the bar one hour before it.
+
+    Only bars exactly one hour apart form a pair; a missing hour breaks the chain.
+    """
+    ordered = Window.partitionBy("product_id").orderBy("time_hour")
+    y = F.log1p(F.col(volume))
+    return (bars.where(F.col("time_hour").isNotNull() & (F.col(volume) >= 0))
+            .select("product_id", "time_hour", y.alias("y"),
+                    F.lag(y).over(ordered).alias("x"), F.lag("time_hour").over(ordered).alias("prev_hour"))
+            .where(F.col("x").isNotNull()
+                   & (F.unix_seconds("time_hour") - F.unix_seconds("prev_hour") == 3600)))
+
+
+def fit_volume_autoregression(pairs: DataFrame) -> DataFrame:
+    """Least-squares fit of ``y = intercept + slope * x`` per product from summed moments.
+
+    Products with fewer than three pairs or no spread in x get slope 0 and the mean
+    as intercept (a flat forecast).
+    """
+    n = F.count(F.lit(1))
+    moments = pairs.groupBy("product_id").agg(
+        n.alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
+    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    usable = (F.col("n") >= 3) & (F.abs(denom) > 1e-12)
+    slope = F.when(usable, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
+    return (moments.withColumn("slope", slope)
+            .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
+            .select("product_id", F.col("n").alias("training_pairs"), "slope", "intercept"))
+
+
+def forecast_next_hour(bars: DataFrame, volume: str = "hourly_volume") -> DataFrame:
+    """Each product's volume forecast for the hour after its latest bar."""
+    model = fit_volume_autoregression(volume_lag_pairs(bars, volume))
+    last = (bars.where(F.col("time_hour").isNotNull() & (F.col(volume) >= 0))
+            .groupBy("product_id")
+            .agg(F.max_by(F.struct("time_hour", volume), "time_hour").alias("b"))
+            .select("product_id", F.col("b.time_hour").alias("last_hour"), F.col(f"b.{volume}").alias("last_volume")))
+    predicted = F.expm1(F.col("intercept") + F.col("slope") * F.log1p(F.col("last_volume")))
+    return (last.join(model, "product_id", "inner")
+            .select("product_id", (F.col("last_hour") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
+                    "last_hour", "last_volume", F.greatest(predicted, F.lit(0.0)).alias("forecast_volume"),
+                    "training_pairs", "slope", "intercept"))

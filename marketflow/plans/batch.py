@@ -272,3 +272,8 @@ def wrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def responses_ohlc_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.responses_ohlc_hourly(api_responses(spark, data_dir))
+
+
+def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour candle volume per product from an autoregression on its hourly bars."""
+    return C.forecast_next_hour(C.ohlc_hourly_dedup(silver_candles(spark, data_dir)))

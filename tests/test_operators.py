@@ -191,3 +191,23 @@ def test_trade_id_gaps_across_ranges(spark):
     frame = spark.createDataFrame([("P", i) for i in ids], "product_id string, trade_id string")
     gaps = sorted((r.after_id, r.before_id, r.missing) for r in T.trade_id_gaps(frame, bucket_width=8).collect())
     assert gaps == [(2, 5, 2), (5, 9, 3), (10, 40, 29)]
+
+
+def test_volume_autoregression_matches_least_squares(spark):
+    import math
+
+    import numpy as np
+
+    volumes = {"A": [5.0, 7.0, 6.0, 9.0, 8.0, 11.0, 10.0], "B": [1.0, 1.0, 2.0]}
+    rows = [(p, TS(2024, 1, 1, h), v) for p, vs in volumes.items() for h, v in enumerate(vs)]
+    rows.append(("A", TS(2024, 1, 1, 12), 4.0))  # after a gap: no pair with hour 6
+    bars = spark.createDataFrame(rows, "product_id string, time_hour timestamp, hourly_volume double")
+    model = {r.product_id: r for r in C.fit_volume_autoregression(C.volume_lag_pairs(bars)).collect()}
+    y = np.log1p(volumes["A"])
+    slope, intercept = np.polyfit(y[:-1], y[1:], 1)
+    assert model["A"].training_pairs == 6
+    assert model["A"].slope == pytest.approx(slope) and model["A"].intercept == pytest.approx(intercept)
+    forecast = {r.product_id: r for r in C.forecast_next_hour(bars).collect()}
+    assert forecast["A"].forecast_hour == TS(2024, 1, 1, 13)
+    assert forecast["A"].forecast_volume == pytest.approx(math.expm1(intercept + slope * math.log1p(4.0)))
+    assert model["B"].slope == 0.0

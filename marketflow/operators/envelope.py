@@ -96,51 +96,46 @@ def _json_type_bit(node):
             .otherwise(F.lit(_TYPE_BIT["number"])))
 
 
-def discover_schemas(records: DataFrame, max_depth: int = 12) -> DataFrame:
+def discover_schemas(records: DataFrame, max_depth: int = 64, checkpoint=None) -> DataFrame:
     """Every field path of every event type with the JSON types seen there.
 
     Paths start at the root object; object fields join with '.', array elements add
-    '[]'.  ``messages`` counts messages holding the path at least once.  Nesting is
-    walked level by level, each level one generator over the previous one, so the
-    plan stays linear in depth; a document deeper than ``max_depth`` fails the job
-    rather than being cut short.
+    '[]'.  ``messages`` counts messages holding the path at least once.  The walk
+    goes level by level: each round expands only the objects and arrays found in
+    the previous round (map entries or array elements of the VARIANT), so leaves are
+    never copied again.  ``checkpoint`` (DataFrame -> DataFrame) stores each level so
+    that later rounds do not recompute earlier ones; the loop ends at the first level
+    without containers.
     """
     tagged = tag_events(records)
     objects = tagged.where(is_json_object(F.col("raw"), F.col("doc")))
     group = F.coalesce(F.col("event_type"), F.lit("<none>"))
-    frame = objects.select(
-        group.alias("event_type"), "partition", "offset",
-        F.explode(F.array(F.struct(F.lit(None).cast("string").alias("path"),
-                                   F.col("doc").alias("node"),
-                                   F.lit(False).alias("done")))).alias("n"))
+    store = checkpoint or (lambda frame: frame.cache())
+    level = store(objects.select(group.alias("event_type"), "partition", "offset",
+                                 F.lit(None).cast("string").alias("path"), F.col("doc").alias("node"),
+                                 _json_type_bit(F.col("doc")).alias("bit")))
+    found = []
     for _ in range(max_depth):
-        node = F.col("n.node")
-        as_map = field(node, "$", "map<string,variant>")
-        as_array = field(node, "$", "array<variant>")
-        children = F.when(
-            F.col("n.done"), F.array().cast(f"array<{_node_ddl()}>")
-        ).otherwise(F.concat(
-            F.coalesce(F.transform(F.map_entries(as_map), lambda e: F.struct(
-                F.concat_ws(".", F.col("n.path"), e["key"]).alias("path"),
-                e["value"].alias("node"), F.lit(False).alias("done"))),
-                F.array().cast(f"array<{_node_ddl()}>")),
-            F.coalesce(F.transform(as_array, lambda v: F.struct(
-                F.concat(F.col("n.path"), F.lit("[]")).alias("path"),
-                v.alias("node"), F.lit(False).alias("done"))),
-                F.array().cast(f"array<{_node_ddl()}>")),
-        ))
-        itself = F.struct(F.col("n.path").alias("path"), F.col("n.node").alias("node"),
-                          F.lit(True).alias("done"))
-        frame = frame.select("event_type", "partition", "offset",
-                             F.explode(F.concat(F.array(itself), children)).alias("n"))
-    bit = _json_type_bit(F.col("n.node"))
-    container = bit.isin(_TYPE_BIT["object"], _TYPE_BIT["array"])
-    checked = F.when(~F.col("n.done") & container, F.raise_error(F.lit(
-        f"JSON nesting deeper than {max_depth} levels; raise max_depth"))).otherwise(bit)
-    paths = (frame
-             .where(F.col("n.path").isNotNull())
-             .select("event_type", "partition", "offset", F.col("n.path").alias("path"),
-                     checked.alias("bit")))
+        containers = level.where(F.col("bit").isin(_TYPE_BIT["object"], _TYPE_BIT["array"]))
+        if containers.isEmpty():
+            break
+        node = F.col("node")
+        fields = F.transform(F.map_entries(field(node, "$", "map<string,variant>")), lambda e: F.struct(
+            F.concat_ws(".", F.col("path"), e["key"]).alias("path"), e["value"].alias("node")))
+        items = F.transform(field(node, "$", "array<variant>"), lambda v: F.struct(
+            F.concat(F.coalesce(F.col("path"), F.lit("")), F.lit("[]")).alias("path"), v.alias("node")))
+        children = (containers
+                    .select("event_type", "partition", "offset",
+                            F.explode(F.coalesce(fields, items)).alias("c"))
+                    .select("event_type", "partition", "offset", "c.path", "c.node",
+                            _json_type_bit(F.col("c.node")).alias("bit")))
+        level = store(children)
+        found.append(level.drop("node"))
+    else:
+        raise ValueError(f"JSON nesting deeper than {max_depth} levels")
+    paths = found[0]
+    for more in found[1:]:
+        paths = paths.unionByName(more)
     per_message = (paths.groupBy("event_type", "path", "partition", "offset")
                    .agg(F.bit_or("bit").alias("bits")))
     per_path = (per_message.groupBy("event_type", "path")

@@ -213,7 +213,8 @@ def sample_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.discover_schemas(tagged_records(spark, data_dir, distinct=True).drop("doc", "event_type", "route"))
+    records = tagged_records(spark, data_dir, distinct=True).drop("doc", "event_type", "route")
+    return E.discover_schemas(records, checkpoint=_eager_checkpoint)
 
 
 def messages_per_product_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,25 +58,34 @@ class Layout:
 
 
 def export_topic(records: DataFrame, folder: str, records_per_file: int = MAX_RECORDS_PER_BATCH) -> str:
-    """Writes broker records as a replayable topic in arrival (timestamp, partition, offset) order."""
-    return export_in_order(records.select(*[c.split()[0] for c in BROKER_SCHEMA.split(", ")]),
-                           folder, ["timestamp", "partition", "offset"], records_per_file)
+    """Writes broker records as a replayable topic in arrival order, one row per record.
+
+    Copies of a record are identical rows, so they share (timestamp, partition,
+    offset); collapsing them on that key reuses the export's own range partitioning
+    and costs no extra exchange.  Like a live topic, the export then never repeats
+    a (partition, offset), and the landing stream needs no de-duplication state.
+    """
+    order = ["timestamp", "partition", "offset"]
+    columns = [c.split()[0] for c in BROKER_SCHEMA.split(", ")]
+    return export_in_order(records.select(*columns).dropDuplicates(order), folder, order, records_per_file)
 
 
-def land_raw(records: DataFrame) -> DataFrame:
-    """Every record once per (partition, offset), with its metadata and its value as text.
+def land_raw(records: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Every record with its metadata and its value as text.
 
-    On a stream the de-duplication state holds one key per record; a live topic never
-    repeats a (partition, offset), so there it only guards against replayed exports.
+    Live topics and exports written by :func:`export_topic` hold each (partition,
+    offset) once.  ``dedupe=True`` guards a source that may repeat records; on a
+    stream its state then holds one key per record.
     """
-    return with_raw(records.dropDuplicates(list(RECORD_KEY)))
+    return with_raw(records.dropDuplicates(list(RECORD_KEY)) if dedupe else records)
 
 
-def start_raw_stream(spark: SparkSession, layout: Layout, source: DataFrame | None = None):
+def start_raw_stream(spark: SparkSession, layout: Layout, source: DataFrame | None = None,
+                     dedupe: bool = False):
     """Starts the landing stream from the exported topic (or ``source``) into ``raw/``."""
     use_utc(spark)
     records = source if source is not None else replay_stream(spark, layout.topic, BROKER_SCHEMA)
-    return write_stream(land_raw(records), layout.raw, layout.checkpoint("raw"), "raw")
+    return write_stream(land_raw(records, dedupe), layout.raw, layout.checkpoint("raw"), "raw")
 
 
 def raw_stream(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -211,3 +211,41 @@ def test_volume_autoregression_matches_least_squares(spark):
     assert forecast["A"].forecast_hour == TS(2024, 1, 1, 13)
     assert forecast["A"].forecast_volume == pytest.approx(math.expm1(intercept + slope * math.log1p(4.0)))
     assert model["B"].slope == 0.0
+
+
+def _walk(node, path, out):
+    kind = ("object" if isinstance(node, dict) else "array" if isinstance(node, list) else "null" if node is None
+            else "boolean" if isinstance(node, bool) else "string" if isinstance(node, str) else "number")
+    if path is not None:
+        out.setdefault(path, set()).add(kind)
+    if isinstance(node, dict):
+        for key, value in node.items():
+            _walk(value, key if path is None else f"{path}.{key}", out)
+    elif isinstance(node, list):
+        for value in node:
+            _walk(value, (path or "") + "[]", out)
+
+
+def test_discover_schemas_matches_brute_force(spark):
+    from marketflow.operators.envelope import discover_schemas
+
+    docs = [  # made-up envelopes with mixed types, nesting, empty lists and a bad text
+        {"event_type": "ticker", "payload": {"trades": [{"price": "1", "size": 2}, {"price": None}], "best_bid": "1"}},
+        {"event_type": "ticker", "payload": {"trades": [], "best_bid": 1.5}},
+        {"event_type": "product", "payload": {"alias_to": ["a", "b"], "new": True, "deep": {"x": [[1, {"y": 2}]]}}},
+        {"event_type": 7, "payload": {}},
+        {"payload": None},
+    ]
+    texts = [json.dumps(d) for d in docs] + ['{"event_type": "ticker", "payload": {']
+    frame = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)], "partition int, offset long, raw string")
+    expected = {}
+    for doc in docs:
+        group = doc.get("event_type") if isinstance(doc.get("event_type"), str) else "<none>"
+        paths = {}
+        _walk(doc, None, paths)
+        for path, kinds in paths.items():
+            types, count = expected.get((group, path), (set(), 0))
+            expected[(group, path)] = (types | kinds, count + 1)
+    actual = {(r.event_type, r.field_path): (set(r.json_types), r.messages)
+              for r in discover_schemas(frame).collect()}
+    assert actual == expected

@@ -184,11 +184,6 @@ SELECT product_id, date_trunc('hour', start) AS time_hour,
        CAST(60 - count(DISTINCT start) AS INTEGER) AS minutes_missing
 FROM candles WHERE start IS NOT NULL GROUP BY ALL"""
 
-LATEST_SNAPSHOT_PRICE_SQL = "WITH" + _PRODUCTS + """
-SELECT product_id, ingested_at AS updated_at, price, status, base_currency_id, quote_currency_id, volume_24h
-FROM products WHERE product_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY ingested_at DESC NULLS LAST, price DESC NULLS LAST) = 1"""
-
 TAGGED_ROUTES_SQL = "WITH" + _TAGGED + """
 SELECT "partition", "offset", event_type,
        CASE WHEN event_type IN ('ticker', 'candle', 'product') THEN event_type ELSE 'unrouted' END AS route
@@ -232,6 +227,251 @@ FROM (
     FROM api_responses
 ) GROUP BY ALL"""
 
+
+_BIGINT_TEXT = "CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS BIGINT) END"
+
+# All 25 kept product fields with their typed column types.
+_PRODUCTS_TYPED = _TAGGED + """,
+typed_products AS (
+    SELECT event_type, TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) AS ingested_at,
+           TRY_CAST(j ->> '$.payload.approximate_quote_24h_volume' AS DECIMAL(18,2)) AS approximate_quote_24h_volume,
+           j ->> '$.payload.base_currency_id' AS base_currency_id,
+           TRY_CAST(j ->> '$.payload.base_increment' AS DOUBLE) AS base_increment,
+           """ + _BIGINT_TEXT.format(x="j ->> '$.payload.base_max_size'") + """ AS base_max_size,
+           TRY_CAST(j ->> '$.payload.base_min_size' AS DOUBLE) AS base_min_size,
+           j ->> '$.payload.base_name' AS base_name,
+           TRY_CAST(j ->> '$.payload.new' AS BOOLEAN) AS new,
+           TRY_CAST(j ->> '$.payload.new_at' AS TIMESTAMP) AS new_at,
+           TRY_CAST(j ->> '$.payload.post_only' AS BOOLEAN) AS post_only,
+           TRY_CAST(j ->> '$.payload.price' AS DOUBLE) AS price,
+           TRY_CAST(j ->> '$.payload.price_increment' AS DOUBLE) AS price_increment,
+           TRY_CAST(j ->> '$.payload.price_percentage_change_24h' AS DECIMAL(18,8)) AS price_percentage_change_24h,
+           j ->> '$.payload.product_id' AS product_id,
+           j ->> '$.payload.product_type' AS product_type,
+           j ->> '$.payload.product_venue' AS product_venue,
+           j ->> '$.payload.quote_currency_id' AS quote_currency_id,
+           j ->> '$.payload.quote_display_symbol' AS quote_display_symbol,
+           j ->> '$.payload.quote_increment' AS quote_increment,
+           j ->> '$.payload.quote_max_size' AS quote_max_size,
+           j ->> '$.payload.quote_min_size' AS quote_min_size,
+           j ->> '$.payload.quote_name' AS quote_name,
+           j ->> '$.payload.status' AS status,
+           TRY_CAST(j ->> '$.payload.volume_24h' AS DECIMAL(28,10)) AS volume_24h,
+           TRY_CAST(j ->> '$.payload.volume_percentage_change_24h' AS DOUBLE) AS volume_percentage_change_24h,
+           TRY_CAST(j ->> '$.payload.watched' AS BOOLEAN) AS watched
+    FROM tagged WHERE event_type = 'product'
+),
+newest_products AS (
+    SELECT * FROM typed_products WHERE product_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY ingested_at DESC NULLS LAST, price DESC NULLS LAST) = 1
+)"""
+
+_SNAPSHOT_SELECT = """
+SELECT product_id, event_type, ingested_at AS updated_at, approximate_quote_24h_volume, base_currency_id,
+       base_increment, base_max_size, base_min_size, base_name, new, new_at, post_only, price, price_increment,
+       price_percentage_change_24h, product_type, product_venue, quote_currency_id, quote_display_symbol,
+       quote_increment, quote_max_size, quote_min_size, quote_name, status, volume_24h,
+       volume_percentage_change_24h, watched"""
+
+PRODUCTS_SILVER_SQL = "WITH" + _PRODUCTS_TYPED + "\nSELECT * FROM typed_products"
+
+LATEST_PRODUCT_SNAPSHOT_SQL = "WITH" + _PRODUCTS_TYPED + _SNAPSHOT_SELECT + "\nFROM newest_products"
+
+MARKET_SUMMARY_SQL = "WITH" + _PRODUCTS_TYPED + "," + _TRADES[len(_TAGGED) + 1:] + """,
+maxima AS (SELECT product_id, max(best_bid) AS max_bid, max(best_ask) AS max_ask FROM trades GROUP BY product_id)
+""" + _SNAPSHOT_SELECT + """, max_bid, max_ask
+FROM newest_products JOIN maxima USING (product_id)"""
+
+PRODUCT_FIRST_SEEN_SQL = "WITH" + _PRODUCTS_TYPED + """
+SELECT p.product_id, min(p.ingested_at) AS first_seen, max(p.ingested_at) AS last_seen,
+       CAST(count(*) AS BIGINT) AS snapshots, any_value(n.base_currency_id) AS base_currency_id,
+       any_value(n.quote_currency_id) AS quote_currency_id
+FROM typed_products p JOIN newest_products n USING (product_id)
+GROUP BY p.product_id"""
+
+_LATEST_PRICES = """,
+latest_prices AS (
+    SELECT product_id, base_currency_id AS base, quote_currency_id AS quote, price
+    FROM typed_products
+    WHERE price > 0 AND product_id IS NOT NULL AND base_currency_id IS NOT NULL AND quote_currency_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY ingested_at DESC NULLS LAST, price DESC) = 1
+)"""
+
+CROSS_RATES_SQL = "WITH" + _PRODUCTS_TYPED + _LATEST_PRICES + """
+SELECT a.base AS from_currency, b.base AS to_currency, a.quote AS via_currency, a.price / b.price AS rate
+FROM latest_prices a JOIN latest_prices b ON a.quote = b.quote AND a.product_id <> b.product_id
+UNION ALL
+SELECT a.quote, b.quote, a.base, b.price / a.price
+FROM latest_prices a JOIN latest_prices b ON a.base = b.base AND a.product_id <> b.product_id"""
+
+MARKET_SUMMARY_DAILY_SQL = "WITH" + _PRODUCTS_TYPED + "," + _TRADES[len(_TAGGED) + 1:] + """,
+day_snapshots AS (
+    SELECT product_id, CAST(ingested_at AS DATE) AS day, ingested_at AS updated_at, price, status, volume_24h
+    FROM typed_products WHERE product_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY product_id, CAST(ingested_at AS DATE)
+                               ORDER BY ingested_at DESC NULLS LAST, price DESC NULLS LAST) = 1
+),
+day_quotes AS (
+    SELECT product_id, CAST(ingested_at AS DATE) AS day, max(best_bid) AS max_bid, max(best_ask) AS max_ask
+    FROM trades GROUP BY ALL
+)
+SELECT product_id, day, updated_at, price, status, volume_24h, max_bid, max_ask
+FROM day_snapshots JOIN day_quotes USING (product_id, day)"""
+
+PRODUCT_STATUS_HISTORY_SQL = "WITH" + _PRODUCTS_TYPED + """,
+ordered AS (
+    SELECT product_id, ingested_at, status, new, post_only, watched,
+           row_number() OVER (PARTITION BY product_id ORDER BY ingested_at, price DESC NULLS LAST) AS seq
+    FROM typed_products WHERE product_id IS NOT NULL AND ingested_at IS NOT NULL
+),
+flagged AS (
+    SELECT *, CASE WHEN lag(seq) OVER w IS NULL
+                     OR (lag(status) OVER w IS DISTINCT FROM status) OR (lag(new) OVER w IS DISTINCT FROM new)
+                     OR (lag(post_only) OVER w IS DISTINCT FROM post_only)
+                     OR (lag(watched) OVER w IS DISTINCT FROM watched) THEN 1 ELSE 0 END AS starts
+    FROM ordered WINDOW w AS (PARTITION BY product_id ORDER BY seq)
+),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY product_id ORDER BY seq) AS run FROM flagged),
+spans AS (
+    SELECT product_id, run, any_value(status) AS status, any_value(new) AS new,
+           any_value(post_only) AS post_only, any_value(watched) AS watched,
+           min(ingested_at) AS valid_from, CAST(count(*) AS BIGINT) AS snapshots
+    FROM runs GROUP BY product_id, run
+)
+SELECT product_id, status, new, post_only, watched, valid_from,
+       lead(valid_from) OVER (PARTITION BY product_id ORDER BY run) AS valid_to, snapshots
+FROM spans"""
+
+
+_DEDUPED_TRADES = _TRADES + """,
+deduped AS (
+    SELECT * FROM trades
+    QUALIFY row_number() OVER (PARTITION BY product_id, trade_id
+        ORDER BY ingested_at DESC NULLS LAST, price ASC, size ASC, trade_timestamp ASC NULLS LAST) = 1
+)"""
+
+TRADE_BARS_SQL = "WITH" + _DEDUPED_TRADES + """,
+timed AS (
+    SELECT *, date_trunc('hour', trade_timestamp) AS time_hour,
+           TRY_CAST(trade_id AS DECIMAL(38,0)) AS id_number
+    FROM deduped WHERE trade_timestamp IS NOT NULL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id, time_hour
+                                 ORDER BY trade_timestamp ASC, id_number ASC NULLS FIRST) AS first_rank,
+              row_number() OVER (PARTITION BY product_id, time_hour
+                                 ORDER BY trade_timestamp DESC, id_number DESC NULLS LAST) AS last_rank
+    FROM timed
+)
+SELECT product_id, time_hour, max(price) FILTER (WHERE first_rank = 1) AS open_price, max(price) AS high_price,
+       min(price) AS low_price, max(price) FILTER (WHERE last_rank = 1) AS close_price,
+       CAST(sum(size) AS DECIMAL(28,10)) AS volume, CAST(count(*) AS BIGINT) AS trades
+FROM ranked GROUP BY product_id, time_hour"""
+
+BUY_SELL_IMBALANCE_SQL = "WITH" + _DEDUPED_TRADES + """,
+bars AS (
+    SELECT product_id, date_trunc('hour', trade_timestamp) AS time_hour,
+           CAST(coalesce(sum(size) FILTER (WHERE side = 'BUY'), 0) AS DECIMAL(28,10)) AS buy_volume,
+           CAST(coalesce(sum(size) FILTER (WHERE side = 'SELL'), 0) AS DECIMAL(28,10)) AS sell_volume,
+           CAST(coalesce(sum(size) FILTER (WHERE side IS NULL OR side NOT IN ('BUY', 'SELL')), 0) AS DECIMAL(28,10))
+               AS other_volume
+    FROM deduped WHERE trade_timestamp IS NOT NULL GROUP BY ALL
+)
+SELECT *, (CAST(buy_volume AS DOUBLE) - CAST(sell_volume AS DOUBLE))
+          / NULLIF(CAST(buy_volume AS DOUBLE) + CAST(sell_volume AS DOUBLE), 0) AS imbalance
+FROM bars"""
+
+TOP_PRODUCTS_DAILY_SQL = "WITH" + _TRADES + """,
+summary AS (""" + _summary("trades", "CAST(trade_timestamp AS DATE) AS trade_day", "product_id") + """
+),
+ranked AS (
+    SELECT trade_day, product_id,
+           CAST(coalesce(buy_trade_value, 0) + coalesce(sell_trade_value, 0) AS DECIMAL(38,12)) AS notional,
+           total_volume
+    FROM summary WHERE trade_day IS NOT NULL
+)
+SELECT trade_day, CAST(row_number() OVER (PARTITION BY trade_day ORDER BY notional DESC, product_id) AS INTEGER) AS rank,
+       product_id, notional, total_volume
+FROM ranked
+QUALIFY rank <= 5"""
+
+TRADE_ID_GAPS_SQL = "WITH" + _TRADES + """,
+ids AS (
+    SELECT DISTINCT product_id, CAST(trade_id AS BIGINT) AS id FROM trades
+    WHERE regexp_full_match(trade_id, '[+-]?[0-9]+') AND TRY_CAST(trade_id AS BIGINT) IS NOT NULL
+),
+nexts AS (SELECT product_id, id, lead(id) OVER (PARTITION BY product_id ORDER BY id) AS next_id FROM ids)
+SELECT product_id, id AS after_id, next_id AS before_id, next_id - id - 1 AS missing
+FROM nexts WHERE next_id - id > 1"""
+
+_DEDUPED_CANDLES = _CANDLES + """,
+deduped_candles AS (
+    SELECT * FROM candles
+    QUALIFY row_number() OVER (PARTITION BY product_id, start
+        ORDER BY ingested_at DESC NULLS LAST, volume DESC NULLS LAST, close DESC NULLS LAST) = 1
+)"""
+
+DAILY_OHLC_SQL = "WITH" + _DEDUPED_CANDLES + """,
+ranked AS (
+    SELECT *, CAST(start AS DATE) AS day,
+           row_number() OVER (PARTITION BY product_id, CAST(start AS DATE) ORDER BY start ASC) AS first_rank,
+           row_number() OVER (PARTITION BY product_id, CAST(start AS DATE) ORDER BY start DESC) AS last_rank
+    FROM deduped_candles WHERE start IS NOT NULL
+)
+SELECT product_id, day, max(open) FILTER (WHERE first_rank = 1) AS open_price, max(high) AS high_price,
+       min(low) AS low_price, max(close) FILTER (WHERE last_rank = 1) AS close_price, sum(volume) AS volume,
+       CAST(count(*) AS BIGINT) AS candles
+FROM ranked GROUP BY product_id, day"""
+
+HOURLY_RETURNS_SQL = HOURLY_OHLC_DEDUPED_SQL.replace("\nSELECT time_hour, product_id,", ",\nbars AS (SELECT time_hour, product_id,", 1) \
+    + """),
+paired AS (
+    SELECT product_id, time_hour, close_price,
+           lag(time_hour) OVER (PARTITION BY product_id ORDER BY time_hour) AS prev_hour,
+           lag(close_price) OVER (PARTITION BY product_id ORDER BY time_hour) AS prev_close
+    FROM bars WHERE time_hour IS NOT NULL
+)
+SELECT product_id, time_hour, prev_hour,
+       CAST((epoch(time_hour) - epoch(prev_hour)) / 3600 AS INTEGER) AS hours_apart,
+       CASE WHEN close_price > 0 AND prev_close > 0 THEN ln(close_price / prev_close) END AS log_return
+FROM paired WHERE prev_hour IS NOT NULL"""
+
+PRICE_OUTLIERS_SQL = "WITH" + _DEDUPED_TRADES + "," + _DEDUPED_CANDLES[len(_TAGGED) + 1:] + """
+SELECT t.product_id, t.trade_id, t.trade_timestamp, CAST(t.price AS DOUBLE) AS price, c.low, c.high,
+       CASE WHEN CAST(t.price AS DOUBLE) < c.low THEN (c.low - CAST(t.price AS DOUBLE)) / c.low
+            ELSE (CAST(t.price AS DOUBLE) - c.high) / c.high END AS deviation
+FROM deduped t JOIN deduped_candles c
+  ON t.product_id = c.product_id AND c.start = date_trunc('minute', t.trade_timestamp)
+WHERE c.low IS NOT NULL AND c.high IS NOT NULL
+  AND (CAST(t.price AS DOUBLE) < c.low OR CAST(t.price AS DOUBLE) > c.high)"""
+
+FIRST_ARRIVAL_TRADES_SQL = _TAGGED.join(["WITH", ""]) + """,
+ticker_rows AS (
+    SELECT "timestamp", "partition", "offset", TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) AS ingested_at,
+           TRY_CAST(j ->> '$.payload.best_ask' AS DOUBLE) AS best_ask,
+           TRY_CAST(j ->> '$.payload.best_bid' AS DOUBLE) AS best_bid,
+           CASE WHEN json_type(j, '$.payload.trades') = 'ARRAY'
+                THEN json_extract(j, '$.payload.trades[*]') END AS trade_list
+    FROM tagged WHERE event_type = 'ticker'
+),
+positioned AS (
+    SELECT "timestamp", "partition", "offset", ingested_at, best_ask, best_bid,
+           unnest(trade_list) AS t, generate_subscripts(trade_list, 1) AS pos
+    FROM ticker_rows
+),
+typed AS (
+    SELECT "timestamp", "partition", "offset", pos, ingested_at, best_ask, best_bid,
+           t ->> 'product_id' AS product_id, t ->> 'trade_id' AS trade_id,
+           TRY_CAST(t ->> 'time' AS TIMESTAMP) AS trade_timestamp,
+           TRY_CAST(t ->> 'price' AS DECIMAL(18,2)) AS price, TRY_CAST(t ->> 'size' AS DECIMAL(18,10)) AS size,
+           t ->> 'side' AS side
+    FROM positioned
+)
+SELECT product_id, trade_id, trade_timestamp, price, size, side, ingested_at, best_bid, best_ask
+FROM typed
+WHERE product_id IS NOT NULL AND price IS NOT NULL AND coalesce(size > 0, false)
+QUALIFY row_number() OVER (PARTITION BY product_id, trade_id ORDER BY "timestamp", "partition", "offset", pos) = 1"""
+
 QUERIES = {
     "build_gold_trade_summary": DAILY_TRADE_SUMMARY_SQL,
     "trade_summary_dedup": DEDUPED_DAILY_TRADE_SUMMARY_SQL,
@@ -249,4 +489,19 @@ QUERIES = {
     "route_counts_hourly": ROUTE_COUNTS_SQL,
     "offset_gaps": OFFSET_GAPS_SQL,
     "api_error_summary": API_ERROR_SUMMARY_SQL,
+    "build_products_silver": PRODUCTS_SILVER_SQL,
+    "latest_product_snapshot": LATEST_PRODUCT_SNAPSHOT_SQL,
+    "build_gold_market_summary": MARKET_SUMMARY_SQL,
+    "product_first_seen": PRODUCT_FIRST_SEEN_SQL,
+    "cross_rates": CROSS_RATES_SQL,
+    "market_summary_daily": MARKET_SUMMARY_DAILY_SQL,
+    "product_status_history": PRODUCT_STATUS_HISTORY_SQL,
+    "ohlc_from_trades_hourly": TRADE_BARS_SQL,
+    "buy_sell_imbalance_hourly": BUY_SELL_IMBALANCE_SQL,
+    "top_products_daily": TOP_PRODUCTS_DAILY_SQL,
+    "trade_id_gaps": TRADE_ID_GAPS_SQL,
+    "ohlc_daily": DAILY_OHLC_SQL,
+    "hourly_returns": HOURLY_RETURNS_SQL,
+    "trade_price_outliers": PRICE_OUTLIERS_SQL,
+    "stream_dedup_trades": FIRST_ARRIVAL_TRADES_SQL,
 }

@@ -23,6 +23,19 @@ CASES = [
     (batch.route_counts_hourly, R.ROUTE_COUNTS_SQL),
     (batch.offset_gaps, R.OFFSET_GAPS_SQL),
     (batch.api_error_summary, R.API_ERROR_SUMMARY_SQL),
+    (batch.latest_product_snapshot, R.LATEST_PRODUCT_SNAPSHOT_SQL),
+    (batch.gold_market_summary, R.MARKET_SUMMARY_SQL),
+    (batch.product_first_seen, R.PRODUCT_FIRST_SEEN_SQL),
+    (batch.cross_rates, R.CROSS_RATES_SQL),
+    (batch.market_summary_daily, R.MARKET_SUMMARY_DAILY_SQL),
+    (batch.product_status_history, R.PRODUCT_STATUS_HISTORY_SQL),
+    (batch.ohlc_from_trades_hourly, R.TRADE_BARS_SQL),
+    (batch.buy_sell_imbalance_hourly, R.BUY_SELL_IMBALANCE_SQL),
+    (batch.top_products_daily, R.TOP_PRODUCTS_DAILY_SQL),
+    (batch.trade_id_gaps, R.TRADE_ID_GAPS_SQL),
+    (batch.ohlc_daily, R.DAILY_OHLC_SQL),
+    (batch.hourly_returns, R.HOURLY_RETURNS_SQL),
+    (batch.trade_price_outliers, R.PRICE_OUTLIERS_SQL),
 ]
 
 
@@ -35,14 +48,21 @@ def test_matches_reference_sql(spark, data_root, job, sql, scale):
     assert_same_rows(frame.collect(), expected, job.__name__)
 
 
-def test_latest_snapshot_matches_reference_sql(spark, sf_small):
-    frame = batch.latest_product_snapshot(spark, sf_small).select(
-        "product_id", "updated_at", "price", "status", "base_currency_id", "quote_currency_id", "volume_24h")
-    expected = duckdb_rows(sf_small, R.LATEST_SNAPSHOT_PRICE_SQL, frame.columns)
-    assert_same_rows(frame.collect(), expected, "latest_product_snapshot")
+def test_products_silver_matches_reference_sql(spark, sf_small):
+    from marketflow.plans.silver import silver_products
+    frame = silver_products(spark, sf_small)
+    expected = duckdb_rows(sf_small, R.PRODUCTS_SILVER_SQL, frame.columns)
+    assert_same_rows(frame.collect(), expected, "products")
 
 
 def test_expectation_counts_match_reference_sql(spark, sf_small):
     frame = batch.expectation_report(spark, sf_small).where("table_name = 'trades'")
     expected = duckdb_rows(sf_small, R.EXPECTATION_COUNTS_SQL, frame.columns)
     assert_same_rows(frame.collect(), expected, "expectation_report")
+
+
+def test_first_arrival_stream_matches_reference_sql(spark, sf_small):
+    from marketflow.plans import streams
+    frame = streams.stream_dedup_trades(spark, sf_small)
+    expected = duckdb_rows(sf_small, R.FIRST_ARRIVAL_TRADES_SQL, frame.columns)
+    assert_same_rows(frame.collect(), expected, "stream_dedup_trades")

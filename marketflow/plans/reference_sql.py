@@ -472,6 +472,115 @@ FROM typed
 WHERE product_id IS NOT NULL AND price IS NOT NULL AND coalesce(size > 0, false)
 QUALIFY row_number() OVER (PARTITION BY product_id, trade_id ORDER BY "timestamp", "partition", "offset", pos) = 1"""
 
+
+QUARANTINE_SQL = "WITH" + _TAGGED + """
+SELECT "partition", "offset", "timestamp", raw, CASE WHEN j IS NOT NULL THEN event_type END AS event_type,
+       CASE WHEN raw IS NULL THEN 'null_value' WHEN j IS NULL THEN 'malformed_json' ELSE 'unknown_type' END AS reason
+FROM tagged
+WHERE raw IS NULL OR j IS NULL OR event_type IS NULL OR event_type NOT IN ('ticker', 'candle', 'product')"""
+
+SAMPLE_PER_TYPE_SQL = "WITH" + _TAGGED + """
+SELECT event_type, "partition", "offset", raw FROM tagged WHERE event_type IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY event_type ORDER BY "partition", "offset") = 1"""
+
+DUPLICATE_MESSAGES_SQL = "WITH" + _TAGGED + """
+SELECT raw, CAST(count(*) AS BIGINT) AS copies, min("timestamp") AS first_sent, max("timestamp") AS last_sent
+FROM tagged WHERE value IS NOT NULL GROUP BY value, raw HAVING count(*) > 1"""
+
+_LAGGED = _TAGGED + """,
+lagged AS (
+    SELECT *, TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) AS ingested_at,
+           (epoch_us("timestamp") - epoch_us(TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) AT TIME ZONE 'UTC'))
+               / 1000000.0 AS lag
+    FROM tagged WHERE j IS NOT NULL AND TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) IS NOT NULL
+)"""
+
+LATE_ARRIVALS_SQL = "WITH" + _LAGGED + """
+SELECT event_type, CAST(ingested_at AS DATE) AS ingest_day, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE lag > 600) AS BIGINT) AS late, CAST(max(lag) AS DOUBLE) AS max_lag_seconds
+FROM lagged GROUP BY ALL"""
+
+MESSAGES_PER_PRODUCT_HOUR_SQL = "WITH" + _TAGGED + """
+SELECT j ->> '$.product_id' AS product_id, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour,
+       CAST(count(*) FILTER (WHERE event_type = 'ticker') AS BIGINT) AS tickers,
+       CAST(count(*) FILTER (WHERE event_type = 'candle') AS BIGINT) AS candles,
+       CAST(count(*) FILTER (WHERE event_type = 'product') AS BIGINT) AS products,
+       CAST(coalesce(sum(CASE WHEN event_type = 'ticker' AND json_type(j, '$.payload.trades') = 'ARRAY'
+                               THEN json_array_length(j, '$.payload.trades') END), 0) AS BIGINT) AS trades
+FROM tagged WHERE event_type IN ('ticker', 'candle', 'product') GROUP BY ALL"""
+
+SPREAD_HOURLY_SQL = "WITH" + _TAGGED + """,
+quotes AS (
+    SELECT j ->> '$.product_id' AS product_id,
+           date_trunc('hour', TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP)) AS time_hour,
+           TRY_CAST(j ->> '$.payload.best_bid' AS DOUBLE) AS bid, TRY_CAST(j ->> '$.payload.best_ask' AS DOUBLE) AS ask
+    FROM tagged WHERE event_type = 'ticker'
+)
+SELECT product_id, time_hour, CAST(count(*) AS BIGINT) AS polls, avg(ask - bid) AS avg_spread,
+       min(ask - bid) AS min_spread, max(ask - bid) AS max_spread,
+       avg(CASE WHEN ask + bid <> 0 THEN (ask - bid) / ((ask + bid) / 2) END) AS avg_rel_spread
+FROM quotes WHERE bid IS NOT NULL AND ask IS NOT NULL GROUP BY ALL"""
+
+_CAPTURE = """
+captured AS (
+    SELECT *, TRY_CAST(split_part(file_path, '/', 3) AS INTEGER) AS "partition" FROM capture_files
+)"""
+
+DEDUPED_CAPTURE_SQL = "WITH" + _CAPTURE + """
+SELECT "partition", sequence_number, enqueued_time, file_path, file_modified, body,
+       CAST(count(*) OVER (PARTITION BY "partition", sequence_number) AS BIGINT) AS copies
+FROM captured
+QUALIFY row_number() OVER (PARTITION BY "partition", sequence_number ORDER BY file_modified, file_path) = 1"""
+
+CAPTURE_FILE_LATENCY_SQL = "WITH" + _CAPTURE + """,
+judged AS (
+    SELECT c.*, EXISTS (SELECT 1 FROM captured o
+                        WHERE o."partition" IS NOT DISTINCT FROM c."partition"
+                          AND o.sequence_number = c.sequence_number
+                          AND o.file_path <> c.file_path AND o.file_modified < c.file_modified) AS earlier_copy
+    FROM captured c
+)
+SELECT file_path, CAST(count(*) AS BIGINT) AS records, min(enqueued_time) AS first_enqueued,
+       max(enqueued_time) AS last_enqueued, max(file_modified) AS file_modified,
+       (epoch_us(max(file_modified)) - epoch_us(max(enqueued_time))) / 1000000.0 AS landing_delay_seconds,
+       bool_and(earlier_copy) AS is_rewrite
+FROM judged GROUP BY file_path"""
+
+RESPONSE_BARS_SQL = """
+WITH usable AS (
+    SELECT product_id, fetched_at, body FROM api_responses
+    WHERE event_type = 'candle' AND status = 200
+      AND CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END
+),
+elements AS (
+    SELECT product_id, fetched_at, unnest(json_extract(body, '$.candles[*]')) AS c FROM usable
+    WHERE json_type(body, '$.candles') = 'ARRAY'
+),
+candles AS (
+    SELECT product_id, fetched_at,
+           make_timestamp(CAST(TRY_CAST(c ->> 'start' AS DECIMAL(38,6)) * 1000000 AS BIGINT)) AS start,
+           TRY_CAST(c ->> 'open' AS DOUBLE) AS open, TRY_CAST(c ->> 'high' AS DOUBLE) AS high,
+           TRY_CAST(c ->> 'low' AS DOUBLE) AS low, TRY_CAST(c ->> 'close' AS DOUBLE) AS close,
+           TRY_CAST(c ->> 'volume' AS DOUBLE) AS volume
+    FROM elements
+),
+latest AS (
+    SELECT * FROM candles
+    QUALIFY row_number() OVER (PARTITION BY product_id, start ORDER BY fetched_at DESC, volume DESC NULLS LAST) = 1
+),
+ranked AS (
+    SELECT *, date_trunc('hour', start) AS time_hour,
+           row_number() OVER (PARTITION BY product_id, date_trunc('hour', start)
+                              ORDER BY start ASC, fetched_at DESC, open DESC NULLS LAST) AS first_rank,
+           row_number() OVER (PARTITION BY product_id, date_trunc('hour', start)
+                              ORDER BY start DESC, fetched_at DESC, close DESC NULLS LAST) AS last_rank
+    FROM latest
+)
+SELECT product_id, time_hour, max(open) FILTER (WHERE first_rank = 1) AS open_price, max(high) AS high_price,
+       min(low) AS low_price, max(close) FILTER (WHERE last_rank = 1) AS close_price, sum(volume) AS volume,
+       CAST(count(*) AS BIGINT) AS candles
+FROM ranked GROUP BY product_id, time_hour"""
+
 QUERIES = {
     "build_gold_trade_summary": DAILY_TRADE_SUMMARY_SQL,
     "trade_summary_dedup": DEDUPED_DAILY_TRADE_SUMMARY_SQL,
@@ -504,4 +613,13 @@ QUERIES = {
     "hourly_returns": HOURLY_RETURNS_SQL,
     "trade_price_outliers": PRICE_OUTLIERS_SQL,
     "stream_dedup_trades": FIRST_ARRIVAL_TRADES_SQL,
+    "quarantine_unrouted": QUARANTINE_SQL,
+    "sample_per_type": SAMPLE_PER_TYPE_SQL,
+    "duplicate_messages": DUPLICATE_MESSAGES_SQL,
+    "late_arrivals_daily": LATE_ARRIVALS_SQL,
+    "messages_per_product_hour": MESSAGES_PER_PRODUCT_HOUR_SQL,
+    "spread_hourly": SPREAD_HOURLY_SQL,
+    "dedupe_capture_records": DEDUPED_CAPTURE_SQL,
+    "capture_file_latency": CAPTURE_FILE_LATENCY_SQL,
+    "responses_ohlc_hourly": RESPONSE_BARS_SQL,
 }

@@ -1,5 +1,7 @@
 """Spark jobs against independently written DuckDB SQL over the same raw tables."""
 
+import os
+
 import pytest
 
 from marketflow.plans import batch
@@ -36,13 +38,24 @@ CASES = [
     (batch.ohlc_daily, R.DAILY_OHLC_SQL),
     (batch.hourly_returns, R.HOURLY_RETURNS_SQL),
     (batch.trade_price_outliers, R.PRICE_OUTLIERS_SQL),
+    (batch.quarantine_unrouted, R.QUARANTINE_SQL),
+    (batch.sample_per_type, R.SAMPLE_PER_TYPE_SQL),
+    (batch.duplicate_messages, R.DUPLICATE_MESSAGES_SQL),
+    (batch.late_arrivals_daily, R.LATE_ARRIVALS_SQL),
+    (batch.messages_per_product_hour, R.MESSAGES_PER_PRODUCT_HOUR_SQL),
+    (batch.spread_hourly, R.SPREAD_HOURLY_SQL),
+    (batch.dedupe_capture_records, R.DEDUPED_CAPTURE_SQL),
+    (batch.capture_file_latency, R.CAPTURE_FILE_LATENCY_SQL),
+    (batch.responses_ohlc_hourly, R.RESPONSE_BARS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, job, sql, scale):
     data_dir = f"{data_root}/{scale}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables")
     frame = job(spark, data_dir)
     expected = duckdb_rows(data_dir, sql, frame.columns)
     assert_same_rows(frame.collect(), expected, job.__name__)

@@ -201,19 +201,6 @@ SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset,
        CAST(max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS BIGINT) AS missing
 FROM broker_records GROUP BY "partition" """
 
-EXPECTATION_COUNTS_SQL = "WITH" + _TRADES + """
-SELECT 'trades' AS table_name, r.rule, r.action, r.violations, n.rows FROM (
-    SELECT CAST(count(*) AS BIGINT) AS rows,
-           CAST(count(*) FILTER (WHERE trade_id IS NULL) AS BIGINT) AS unique_trade,
-           CAST(count(*) FILTER (WHERE product_id IS NULL) AS BIGINT) AS product_not_null,
-           CAST(count(*) FILTER (WHERE price IS NULL) AS BIGINT) AS price_not_null,
-           CAST(count(*) FILTER (WHERE NOT coalesce(size > 0, false)) AS BIGINT) AS size_value,
-           CAST(count(*) FILTER (WHERE NOT coalesce(side IN ('SELL', 'BUY'), false)) AS BIGINT) AS side_value
-    FROM parsed_trades) n,
-LATERAL (VALUES ('unique_trade', 'fail', n.unique_trade), ('product_not_null', 'drop', n.product_not_null),
-                ('price_not_null', 'drop', n.price_not_null), ('size_value', 'drop', n.size_value),
-                ('side_value', 'warn', n.side_value)) AS r(rule, action, violations)"""
-
 API_ERROR_SUMMARY_SQL = """
 SELECT event_type, status, date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS fetch_hour,
        CAST(count(*) AS BIGINT) AS responses,
@@ -581,6 +568,183 @@ SELECT product_id, time_hour, max(open) FILTER (WHERE first_rank = 1) AS open_pr
        CAST(count(*) AS BIGINT) AS candles
 FROM ranked GROUP BY product_id, time_hour"""
 
+
+TRADES_SILVER_SQL = "WITH" + _TRADES + """
+SELECT event_type, ingested_at, best_ask, best_bid, ask, bid, exchange, price, product_id, side, size, "time",
+       trade_id, trade_timestamp
+FROM trades"""
+
+CANDLES_SILVER_SQL = "WITH" + _CANDLES + "\nSELECT * FROM candles"
+
+RAW_TABLE_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType", try(decode(value)) AS raw
+FROM broker_records
+QUALIFY row_number() OVER (PARTITION BY "partition", "offset") = 1"""
+
+DECODED_RECORDS_SQL = """
+SELECT try(decode(key)) AS key, try(decode(value)) AS value, topic, "partition", "offset"
+FROM broker_records
+QUALIFY row_number() OVER (PARTITION BY "partition", "offset") = 1"""
+
+MULTIPLEXED_FEEDS_SQL = "WITH" + _TAGGED + """,
+captured AS (
+    SELECT file_modified, try(decode(body)) AS raw FROM capture_files
+),
+captured_tagged AS (
+    SELECT file_modified, raw,
+           CASE WHEN coalesce(json_valid(raw), false) THEN
+               CASE WHEN json_type(raw) = 'OBJECT' AND json_type(raw, '$.event_type') = 'VARCHAR'
+                    THEN raw ->> '$.event_type' END END AS event_type
+    FROM captured
+)
+SELECT 'broker' AS source, "timestamp" AS arrived_at, raw, event_type FROM tagged
+UNION ALL
+SELECT 'capture', file_modified, raw, event_type FROM captured_tagged"""
+
+LATEST_QUOTE_SQL = "WITH" + _TAGGED + """,
+polls AS (
+    SELECT j ->> '$.product_id' AS product_id, TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) AS updated_at,
+           TRY_CAST(j ->> '$.payload.best_bid' AS DOUBLE) AS best_bid, TRY_CAST(j ->> '$.payload.best_ask' AS DOUBLE) AS best_ask
+    FROM tagged WHERE event_type = 'ticker' AND j ->> '$.product_id' IS NOT NULL
+)
+SELECT product_id, updated_at, best_bid, best_ask, best_ask - best_bid AS spread FROM polls
+QUALIFY row_number() OVER (PARTITION BY product_id
+    ORDER BY updated_at DESC NULLS LAST, best_bid DESC NULLS LAST, best_ask DESC NULLS LAST) = 1"""
+
+STREAMED_MARKET_SUMMARY_SQL = MARKET_SUMMARY_SQL.replace(_SNAPSHOT_SELECT + ", max_bid, max_ask", """
+SELECT product_id, ingested_at AS updated_at, status, price, base_currency_id, quote_currency_id, max_bid, max_ask""")
+
+BACKFILLED_DAYS_SQL = f"SELECT * FROM ({DAILY_TRADE_SUMMARY_SQL}) WHERE trade_day BETWEEN DATE '2025-03-10' AND DATE '2025-03-12'"
+
+def _also(fragment: str) -> str:
+    """A CTE fragment without its leading tagged-records part, to follow another one."""
+    return "," + fragment[len(_TAGGED) + 1:]
+
+
+EXPECTATION_REPORT_SQL = "WITH" + _TRADES + _also(_CANDLES) + _also(_PRODUCTS_TYPED) + """
+SELECT 'trades' AS table_name, r.rule, r.action, r.violations, n.rows FROM (
+    SELECT CAST(count(*) AS BIGINT) AS rows,
+           CAST(count(*) FILTER (WHERE trade_id IS NULL) AS BIGINT) AS unique_trade,
+           CAST(count(*) FILTER (WHERE product_id IS NULL) AS BIGINT) AS product_not_null,
+           CAST(count(*) FILTER (WHERE price IS NULL) AS BIGINT) AS price_not_null,
+           CAST(count(*) FILTER (WHERE NOT coalesce(size > 0, false)) AS BIGINT) AS size_value,
+           CAST(count(*) FILTER (WHERE NOT coalesce(side IN ('SELL', 'BUY'), false)) AS BIGINT) AS side_value
+    FROM parsed_trades) n,
+LATERAL (VALUES ('unique_trade', 'fail', n.unique_trade), ('product_not_null', 'drop', n.product_not_null),
+                ('price_not_null', 'drop', n.price_not_null), ('size_value', 'drop', n.size_value),
+                ('side_value', 'warn', n.side_value)) AS r(rule, action, violations)
+UNION ALL
+SELECT 'candles', r.rule, 'warn', r.violations, n.rows FROM (
+    SELECT CAST(count(*) AS BIGINT) AS rows,
+           CAST(count(*) FILTER (WHERE open IS NULL) AS BIGINT) AS open_valid,
+           CAST(count(*) FILTER (WHERE close IS NULL) AS BIGINT) AS close_valid,
+           CAST(count(*) FILTER (WHERE high IS NULL) AS BIGINT) AS high_valid,
+           CAST(count(*) FILTER (WHERE low IS NULL) AS BIGINT) AS low_valid
+    FROM candles) n,
+LATERAL (VALUES ('open_valid', n.open_valid), ('close_valid', n.close_valid), ('high_valid', n.high_valid),
+                ('low_valid', n.low_valid)) AS r(rule, violations)
+UNION ALL
+SELECT 'products', r.rule, r.action, r.violations, n.rows FROM (
+    SELECT CAST(count(*) AS BIGINT) AS rows,
+           CAST(count(*) FILTER (WHERE product_id IS NULL) AS BIGINT) AS product_id_not_null,
+           CAST(count(*) FILTER (WHERE NOT coalesce(price > 0, false)) AS BIGINT) AS price_positive
+    FROM typed_products) n,
+LATERAL (VALUES ('product_id not null', 'warn', n.product_id_not_null),
+                ('price_greater_than_zero', 'fail', n.price_positive)) AS r(rule, action, violations)"""
+
+CANDLE_TRADE_RECONCILIATION_SQL = "WITH" + _DEDUPED_TRADES + _also(_DEDUPED_CANDLES) + """,
+candle_hours AS (
+    SELECT product_id, date_trunc('hour', start) AS time_hour, sum(volume) AS candle_volume
+    FROM deduped_candles GROUP BY ALL
+),
+trade_hours AS (
+    SELECT product_id, date_trunc('hour', trade_timestamp) AS time_hour, CAST(sum(size) AS DOUBLE) AS trade_volume,
+           CAST(count(*) AS BIGINT) AS trades
+    FROM deduped WHERE trade_timestamp IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(c.product_id, t.product_id) AS product_id, coalesce(c.time_hour, t.time_hour) AS time_hour,
+       candle_volume, trade_volume, trade_volume / NULLIF(candle_volume, 0) AS coverage,
+       CAST(coalesce(trades, 0) AS BIGINT) AS trades
+FROM candle_hours c FULL OUTER JOIN trade_hours t ON c.product_id = t.product_id AND c.time_hour = t.time_hour"""
+
+
+LANDED_CAPTURE_SQL = """
+SELECT file_path, file_modified, TRY_CAST(split_part(file_path, '/', 3) AS INTEGER) AS "partition",
+       sequence_number, enqueued_time, body, try(decode(body)) AS raw
+FROM capture_files"""
+
+LANDED_RESPONSES_SQL = """
+SELECT event_type, product_id, fetched_at, status, body, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_day
+FROM api_responses"""
+
+
+def _trades_from(bodies: str, ingested: str) -> str:
+    """Typed, checked trades of ticker envelopes given as a ``bodies`` CTE (columns doc, ingested_at)."""
+    return f"""
+{bodies},
+tickers AS (
+    SELECT 'ticker' AS event_type, {ingested} AS ingested_at,
+           TRY_CAST(doc ->> '$.best_ask' AS DOUBLE) AS best_ask, TRY_CAST(doc ->> '$.best_bid' AS DOUBLE) AS best_bid,
+           CASE WHEN json_type(doc, '$.trades') = 'ARRAY' THEN json_extract(doc, '$.trades[*]') END AS trade_list
+    FROM bodies
+),
+trades AS (
+    SELECT event_type, ingested_at, best_ask, best_bid, t ->> 'ask' AS ask, t ->> 'bid' AS bid,
+           t ->> 'exchange' AS exchange, TRY_CAST(t ->> 'price' AS DECIMAL(18,2)) AS price,
+           t ->> 'product_id' AS product_id, t ->> 'side' AS side, TRY_CAST(t ->> 'size' AS DECIMAL(18,10)) AS size,
+           t ->> 'time' AS "time", t ->> 'trade_id' AS trade_id, TRY_CAST(t ->> 'time' AS TIMESTAMP) AS trade_timestamp
+    FROM tickers, unnest(trade_list) AS u(t)
+)"""
+
+
+CAPTURED_TRADES_SQL = "WITH" + _trades_from("""
+captured AS (SELECT try(decode(body)) AS raw FROM capture_files),
+envelopes AS (
+    SELECT CASE WHEN coalesce(json_valid(raw), false) THEN
+               CASE WHEN json_type(raw) = 'OBJECT' THEN CAST(raw AS JSON) END END AS j
+    FROM captured
+),
+bodies AS (
+    SELECT j -> '$.payload' AS doc, j ->> '$.ingested_at' AS ingested_text FROM envelopes
+    WHERE json_type(j, '$.event_type') = 'VARCHAR' AND j ->> '$.event_type' = 'ticker'
+)""", "TRY_CAST(ingested_text AS TIMESTAMP)") + """
+SELECT * FROM trades WHERE product_id IS NOT NULL AND price IS NOT NULL AND coalesce(size > 0, false)"""
+
+RESPONSE_TRADE_SUMMARY_SQL = "WITH" + _trades_from("""
+bodies AS (
+    SELECT CAST(body AS JSON) AS doc, fetched_at FROM (
+        SELECT * FROM api_responses WHERE event_type = 'ticker' AND status = 200
+          AND CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END)
+)""", "CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP)") + """,
+kept AS (SELECT * FROM trades WHERE product_id IS NOT NULL AND price IS NOT NULL AND coalesce(size > 0, false))
+""" + _summary("kept", "CAST(trade_timestamp AS DATE) AS trade_day", "product_id")
+
+PUBLISHED_PER_TYPE_SQL = """
+WITH usable AS (
+    SELECT event_type, body FROM api_responses
+    WHERE status = 200 AND CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END
+)
+SELECT event_type, CAST(sum(CASE WHEN event_type <> 'candle' THEN 1
+                                 WHEN json_type(body, '$.candles') = 'ARRAY' THEN json_array_length(body, '$.candles')
+                                 ELSE 0 END) AS BIGINT) AS events_sent
+FROM usable GROUP BY event_type
+HAVING sum(CASE WHEN event_type <> 'candle' THEN 1
+                WHEN json_type(body, '$.candles') = 'ARRAY' THEN json_array_length(body, '$.candles') ELSE 0 END) > 0"""
+
+
+def _count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+
+
+RESTARTED_TABLE_COUNTS_SQL = "\nUNION ALL\n".join([
+    _count("raw", RAW_TABLE_SQL), _count("trades", TRADES_SILVER_SQL), _count("candles", CANDLES_SILVER_SQL),
+    _count("products", PRODUCTS_SILVER_SQL)])
+
+MEDALLION_TABLE_COUNTS_SQL = "\nUNION ALL\n".join([
+    RESTARTED_TABLE_COUNTS_SQL, _count("trade_summary", DAILY_TRADE_SUMMARY_SQL),
+    _count("ohlc_hourly", HOURLY_OHLC_SQL), _count("market_summary", MARKET_SUMMARY_SQL),
+    _count("dim_time", TIME_DIMENSION_SQL)])
+
 QUERIES = {
     "build_gold_trade_summary": DAILY_TRADE_SUMMARY_SQL,
     "trade_summary_dedup": DEDUPED_DAILY_TRADE_SUMMARY_SQL,
@@ -622,4 +786,24 @@ QUERIES = {
     "dedupe_capture_records": DEDUPED_CAPTURE_SQL,
     "capture_file_latency": CAPTURE_FILE_LATENCY_SQL,
     "responses_ohlc_hourly": RESPONSE_BARS_SQL,
+    "expectation_report": EXPECTATION_REPORT_SQL,
+    "candle_trade_reconciliation": CANDLE_TRADE_RECONCILIATION_SQL,
+    "build_trades_silver": TRADES_SILVER_SQL,
+    "build_candles_silver": CANDLES_SILVER_SQL,
+    "land_bronze": RAW_TABLE_SQL,
+    "decode_records": DECODED_RECORDS_SQL,
+    "multiplex_feeds": MULTIPLEXED_FEEDS_SQL,
+    "stream_latest_quote": LATEST_QUOTE_SQL,
+    "stream_market_summary": STREAMED_MARKET_SUMMARY_SQL,
+    "stream_trade_summary": DAILY_TRADE_SUMMARY_SQL,
+    "stream_ohlc_hourly": HOURLY_OHLC_SQL,
+    "refresh_gold_incremental": DAILY_TRADE_SUMMARY_SQL,
+    "backfill_gold_dates": BACKFILLED_DAYS_SQL,
+    "land_capture_files": LANDED_CAPTURE_SQL,
+    "land_responses_as_capture": LANDED_RESPONSES_SQL,
+    "build_trades_silver_from_capture": CAPTURED_TRADES_SQL,
+    "responses_to_gold": RESPONSE_TRADE_SUMMARY_SQL,
+    "publish_events": PUBLISHED_PER_TYPE_SQL,
+    "restart_streams_after_stop": RESTARTED_TABLE_COUNTS_SQL,
+    "run_medallion": MEDALLION_TABLE_COUNTS_SQL,
 }

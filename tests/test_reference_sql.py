@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marketflow.plans import batch
+from marketflow.plans import batch, streams
 from marketflow.plans import reference_sql as R
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -47,6 +47,29 @@ CASES = [
     (batch.dedupe_capture_records, R.DEDUPED_CAPTURE_SQL),
     (batch.capture_file_latency, R.CAPTURE_FILE_LATENCY_SQL),
     (batch.responses_ohlc_hourly, R.RESPONSE_BARS_SQL),
+    (batch.expectation_report, R.EXPECTATION_REPORT_SQL),
+    (batch.candle_trade_reconciliation, R.CANDLE_TRADE_RECONCILIATION_SQL),
+    (batch.decode_records, R.DECODED_RECORDS_SQL),
+    (batch.multiplex_feeds, R.MULTIPLEXED_FEEDS_SQL),
+]
+
+STREAM_CASES = [
+    (streams.land_bronze, R.RAW_TABLE_SQL),
+    (streams.build_trades_silver, R.TRADES_SILVER_SQL),
+    (streams.build_candles_silver, R.CANDLES_SILVER_SQL),
+    (streams.build_products_silver, R.PRODUCTS_SILVER_SQL),
+    (streams.stream_latest_quote, R.LATEST_QUOTE_SQL),
+    (streams.stream_market_summary, R.STREAMED_MARKET_SUMMARY_SQL),
+    (streams.stream_trade_summary, R.DAILY_TRADE_SUMMARY_SQL),
+    (streams.stream_ohlc_hourly, R.HOURLY_OHLC_SQL),
+    (streams.backfill_gold_dates, R.BACKFILLED_DAYS_SQL),
+    (streams.land_capture_files, R.LANDED_CAPTURE_SQL),
+    (streams.land_responses_as_capture, R.LANDED_RESPONSES_SQL),
+    (streams.build_trades_silver_from_capture, R.CAPTURED_TRADES_SQL),
+    (streams.responses_to_gold, R.RESPONSE_TRADE_SUMMARY_SQL),
+    (streams.publish_events, R.PUBLISHED_PER_TYPE_SQL),
+    (streams.restart_streams_after_stop, R.RESTARTED_TABLE_COUNTS_SQL),
+    (streams.run_medallion, R.MEDALLION_TABLE_COUNTS_SQL),
 ]
 
 
@@ -61,6 +84,13 @@ def test_matches_reference_sql(spark, data_root, job, sql, scale):
     assert_same_rows(frame.collect(), expected, job.__name__)
 
 
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[job.__name__ for job, _ in STREAM_CASES])
+def test_stream_matches_reference_sql(spark, sf_tiny, job, sql):
+    frame = job(spark, sf_tiny)
+    expected = duckdb_rows(sf_tiny, sql, frame.columns)
+    assert_same_rows(frame.collect(), expected, job.__name__)
+
+
 def test_products_silver_matches_reference_sql(spark, sf_small):
     from marketflow.plans.silver import silver_products
     frame = silver_products(spark, sf_small)
@@ -68,12 +98,6 @@ def test_products_silver_matches_reference_sql(spark, sf_small):
     assert_same_rows(frame.collect(), expected, "products")
 
 
-def test_expectation_counts_match_reference_sql(spark, sf_small):
-    frame = batch.expectation_report(spark, sf_small).where("table_name = 'trades'")
-    expected = duckdb_rows(sf_small, R.EXPECTATION_COUNTS_SQL, frame.columns)
-    assert_same_rows(frame.collect(), expected, "expectation_report")
-
-
 def test_first_arrival_stream_matches_reference_sql(spark, sf_small):
     from marketflow.plans import streams
     frame = streams.stream_dedup_trades(spark, sf_small)

@@ -745,6 +745,51 @@ MEDALLION_TABLE_COUNTS_SQL = "\nUNION ALL\n".join([
     _count("ohlc_hourly", HOURLY_OHLC_SQL), _count("market_summary", MARKET_SUMMARY_SQL),
     _count("dim_time", TIME_DIMENSION_SQL)])
 
+
+
+def _transitive_rates(levels: int = 10) -> str:
+    """Shortest chains between currencies, one unrolled breadth-first level per CTE."""
+    parts = ["""
+edges AS (
+    SELECT src, dst, arg_min(rate, product_id) AS rate FROM (
+        SELECT base AS src, quote AS dst, price AS rate, product_id FROM latest_prices WHERE base <> quote
+        UNION ALL
+        SELECT quote, base, 1.0 / price, product_id FROM latest_prices WHERE base <> quote)
+    GROUP BY src, dst
+),
+level1 AS (SELECT src AS f, dst AS t, [src, dst] AS path, rate FROM edges WHERE src <> dst),
+reached1 AS (SELECT f, t FROM level1)"""]
+    for k in range(2, levels + 1):
+        parts.append(f"""
+level{k} AS (
+    SELECT f, t, arg_min(path, path) AS path, arg_min(rate, path) AS rate FROM (
+        SELECT l.f, e.dst AS t, list_append(l.path, e.dst) AS path, l.rate * e.rate AS rate
+        FROM level{k - 1} l JOIN edges e ON l.t = e.src WHERE e.dst <> l.f) c
+    WHERE NOT EXISTS (SELECT 1 FROM reached{k - 1} r WHERE r.f = c.f AND r.t = c.t)
+    GROUP BY f, t
+),
+reached{k} AS (SELECT f, t FROM reached{k - 1} UNION ALL SELECT f, t FROM level{k})""")
+    union = "\nUNION ALL\n".join(
+        f"SELECT f, t, {k} AS hops, path, rate FROM level{k}" for k in range(1, levels + 1))
+    return ",".join(parts) + f""",
+chains AS ({union})"""
+
+
+TRANSITIVE_RATES_SQL = "WITH" + _PRODUCTS_TYPED + _LATEST_PRICES + "," + _transitive_rates() + """
+SELECT f AS from_currency, t AS to_currency, CAST(hops AS INTEGER) AS hops, path, rate FROM chains"""
+
+NOTIONAL_USD_SQL = "WITH" + _PRODUCTS_TYPED + _LATEST_PRICES + "," + _transitive_rates() + _also(_TRADES) + """,
+summary AS (""" + _summary("trades", "CAST(trade_timestamp AS DATE) AS trade_day", "product_id") + """
+)
+SELECT s.product_id, s.trade_day, n.quote_currency_id,
+       CAST(coalesce(buy_trade_value, 0) + coalesce(sell_trade_value, 0) AS DOUBLE) AS notional,
+       CASE WHEN n.quote_currency_id = 'USD'
+            THEN CAST(coalesce(buy_trade_value, 0) + coalesce(sell_trade_value, 0) AS DOUBLE)
+            ELSE CAST(coalesce(buy_trade_value, 0) + coalesce(sell_trade_value, 0) AS DOUBLE) * c.rate END
+           AS notional_target
+FROM summary s JOIN newest_products n ON s.product_id = n.product_id
+LEFT JOIN chains c ON c.f = n.quote_currency_id AND c.t = 'USD'"""
+
 QUERIES = {
     "build_gold_trade_summary": DAILY_TRADE_SUMMARY_SQL,
     "trade_summary_dedup": DEDUPED_DAILY_TRADE_SUMMARY_SQL,
@@ -806,4 +851,6 @@ QUERIES = {
     "publish_events": PUBLISHED_PER_TYPE_SQL,
     "restart_streams_after_stop": RESTARTED_TABLE_COUNTS_SQL,
     "run_medallion": MEDALLION_TABLE_COUNTS_SQL,
+    "cross_rates_transitive": TRANSITIVE_RATES_SQL,
+    "notional_usd_daily": NOTIONAL_USD_SQL,
 }

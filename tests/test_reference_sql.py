@@ -51,6 +51,8 @@ CASES = [
     (batch.candle_trade_reconciliation, R.CANDLE_TRADE_RECONCILIATION_SQL),
     (batch.decode_records, R.DECODED_RECORDS_SQL),
     (batch.multiplex_feeds, R.MULTIPLEXED_FEEDS_SQL),
+    (batch.cross_rates_transitive, R.TRANSITIVE_RATES_SQL),
+    (batch.notional_usd_daily, R.NOTIONAL_USD_SQL),
 ]
 
 STREAM_CASES = [

@@ -249,3 +249,13 @@ def test_discover_schemas_matches_brute_force(spark):
     actual = {(r.event_type, r.field_path): (set(r.json_types), r.messages)
               for r in discover_schemas(frame).collect()}
     assert actual == expected
+
+
+def test_status_history_does_not_depend_on_bucket(spark, sf_small):
+    from marketflow.plans.silver import silver_products
+    from tests.compare import assert_same_rows
+
+    products = silver_products(spark, sf_small)
+    fine = P.product_status_history(products, bucket="minute").collect()
+    coarse = P.product_status_history(products, bucket="year").collect()
+    assert_same_rows(fine, coarse, "status history")

@@ -25,7 +25,7 @@ from marketflow.streaming.medallion import (
     GOLD_TABLES, Layout, export_topic, land_and_split, raw_stream, read_silver, refresh_gold,
     start_raw_stream, start_silver_stream, table_counts,
 )
-from marketflow.streaming.runner import finish, write_stream
+from marketflow.streaming.runner import finish, rule_counts, write_stream
 from marketflow.operators.monitoring import capture_partition
 from marketflow.functions.json import decode_utf8
 
@@ -47,9 +47,15 @@ def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Lands the topic, runs one silver stream and stores its per-batch rule counts.
+
+    The counts go to ``_metrics/<table>`` beside the table (JSON, one row per batch
+    and rule); the returned DataFrame is the silver table itself.
+    """
     layout = _layout(spark, data_dir, f"silver-{table}")
     finish(start_raw_stream(spark, layout))
-    finish(start_silver_stream(spark, layout, table))
+    run = finish(start_silver_stream(spark, layout, table))
+    rule_counts(spark, run, table).write.mode("overwrite").json(f"{layout.root}/_metrics/{table}")
     return read_silver(spark, layout, table)
 
 

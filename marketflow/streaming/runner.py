@@ -41,3 +41,20 @@ def finish(query: StreamingQuery) -> StreamRun:
             run.observed.append({"batch": progress.batchId,
                                  **{k: v.asDict() for k, v in progress.observedMetrics.items()}})
     return run
+
+
+def rule_counts(spark, run: StreamRun, table: str):
+    """The violations a stream observed, one row per micro-batch and rule.
+
+    Columns: table_name, batch, rule, rows (rows the batch parsed) and violations.
+    """
+    rows = []
+    for batch in run.observed:
+        for name, metrics in batch.items():
+            if name == "batch":
+                continue
+            parsed = metrics.get("rows")
+            rows.extend((table, batch["batch"], rule, parsed, count)
+                        for rule, count in metrics.items() if rule != "rows")
+    return spark.createDataFrame(
+        rows, "table_name string, batch bigint, rule string, rows bigint, violations bigint")

@@ -81,30 +81,34 @@ def run_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_counts(spark, paths)
 
 
-def restart_streams_after_stop(spark: SparkSession, data_dir: str, stop_after_batches: int = 1) -> DataFrame:
+def restart_streams_after_stop(spark: SparkSession, data_dir: str, stop_after_batches: int = 1,
+                               raw_files_per_batch: int = 4) -> DataFrame:
     """Stops the raw and silver streams part-way, restarts them from their checkpoints.
 
-    Each stream first runs continuously and is stopped once it has made
-    ``stop_after_batches`` progress updates (possibly mid-batch); the restart then
-    drains the rest.  The final tables must equal an uninterrupted run.
+    Each stream first runs on a processing-time trigger and is stopped as soon as it
+    has reported ``stop_after_batches`` progress updates — possibly in the middle of
+    the next batch; the silver streams read the raw table ``raw_files_per_batch``
+    files at a time so that they have several batches to interrupt.  The restart,
+    from the same checkpoint, drains the rest.  The final tables must equal an
+    uninterrupted run.
     """
     layout = _layout(spark, data_dir, "restart")
-    _stop_part_way(write_stream_continuous(spark, layout, "raw"), stop_after_batches)
+    _stop_part_way(_continuous(spark, layout, "raw", raw_files_per_batch), stop_after_batches)
     finish(start_raw_stream(spark, layout))
     for table in ("trades", "candles", "products"):
-        _stop_part_way(write_stream_continuous(spark, layout, table), stop_after_batches)
+        _stop_part_way(_continuous(spark, layout, table, raw_files_per_batch), stop_after_batches)
         finish(start_silver_stream(spark, layout, table))
     return table_counts(spark, {"raw": layout.raw, **{t: layout.silver(t) for t in ("trades", "candles", "products")}})
 
 
-def write_stream_continuous(spark: SparkSession, layout: Layout, table: str):
+def _continuous(spark: SparkSession, layout: Layout, table: str, raw_files_per_batch: int):
     """The same query as the available-now run, on a processing-time trigger."""
     from marketflow.streaming.medallion import land_raw, silver_rows
     if table == "raw":
         frame = land_raw(replay_stream(spark, layout.topic, BROKER_SCHEMA))
         path, checkpoint = layout.raw, layout.checkpoint("raw")
     else:
-        frame = silver_rows(raw_stream(spark, layout), table)
+        frame = silver_rows(raw_stream(spark, layout, raw_files_per_batch), table)
         path, checkpoint = layout.silver(table), layout.checkpoint(f"silver_{table}")
     return (frame.writeStream.format("parquet").outputMode("append").option("path", path)
             .option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start())
@@ -114,7 +118,7 @@ def _stop_part_way(query, batches: int) -> None:
     import time
     deadline = time.time() + 120
     while query.isActive and len(query.recentProgress) < batches and time.time() < deadline:
-        time.sleep(0.05)
+        time.sleep(0.01)
     query.stop()
 
 

@@ -88,8 +88,12 @@ def start_raw_stream(spark: SparkSession, layout: Layout, source: DataFrame | No
     return write_stream(land_raw(records, dedupe), layout.raw, layout.checkpoint("raw"), "raw")
 
 
-def raw_stream(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.readStream.schema(RAW_SCHEMA).parquet(layout.raw)
+def raw_stream(spark: SparkSession, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
+    """The raw table as a stream (through the file sink's commit log)."""
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(layout.raw)
 
 
 def typed_rows(tagged: DataFrame, table: str) -> DataFrame:

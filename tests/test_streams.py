@@ -45,3 +45,13 @@ def test_dedup_stream_has_one_row_per_trade(spark, sf_tiny):
     deduped = streams.stream_dedup_trades(spark, sf_tiny)
     distinct = silver_trades(spark, sf_tiny).select("product_id", "trade_id").distinct().count()
     assert deduped.count() == distinct == deduped.select("product_id", "trade_id").distinct().count()
+
+
+def test_watermarked_windows_are_a_subset_of_batch_metrics(spark, sf_tiny):
+    emitted = streams.stream_windowed_metrics_watermark(spark, sf_tiny).collect()
+    full = {(r.product_id, r.window_start): r for r in batch.trading_metrics_15m(spark, sf_tiny).collect()}
+    assert emitted and len(emitted) <= len(full)
+    for row in emitted:
+        whole = full[(row.product_id, row.window_start)]
+        assert row.trade_count <= whole.trade_count
+        assert row.window_end == whole.window_end

@@ -97,3 +97,52 @@ def test_captured_files_keep_path_and_landing_time(spark, tmp_path):
     assert [r.file_path.endswith(f"part-{i}.json") for i, r in enumerate(rows)] == [True, True]
     assert rows[1].file_modified == dt.datetime.fromtimestamp(1_700_000_600)
     assert json.loads(rows[0].raw)["event_type"] == "ticker"
+
+
+def _trade_on(trade_id, day):
+    trade = _trade(trade_id, "1")
+    trade["time"] = f"{day}T10:00:01Z"
+    return trade
+
+
+def _files(path):
+    import os
+    found = {}
+    for folder, _, names in os.walk(path):
+        for name in names:
+            if name.endswith(".parquet"):
+                full = os.path.join(folder, name)
+                found[full] = (os.path.getmtime(full), open(full, "rb").read())
+    return found
+
+
+def test_late_trade_rewrites_only_its_day(spark):
+    from marketflow.sources.replay import replay_stream
+    from marketflow.streaming.incremental import start_incremental_silver
+    from marketflow.operators.trades import trade_summary
+
+    layout = Layout(new_workspace(spark, "test-incremental"))
+    stamp = dt.datetime(2024, 1, 3, 10)
+
+    def feed(slice_no, envelopes, first_offset):
+        rows = [(None, json.dumps(e).encode(), "feed", 0, first_offset + i, stamp + dt.timedelta(seconds=first_offset + i), 0)
+                for i, e in enumerate(envelopes)]
+        export_topic(spark.createDataFrame(rows, BROKER_SCHEMA), f"{layout.topic}/slice={slice_no}")
+        source = replay_stream(spark, layout.topic, BROKER_SCHEMA + ", slice int").drop("slice")
+        finish(start_raw_stream(spark, layout, source))
+        for table in ("trades", "products"):
+            finish(start_incremental_silver(spark, layout, table))
+
+    feed(0, [_ticker([_trade_on("1", "2024-01-01"), _trade_on("2", "2024-01-02")]), _product("5")], 0)
+    gold = layout.gold("trade_summary")
+    before = _files(f"{gold}/trade_day=2024-01-02")
+    first_day_before = _files(f"{gold}/trade_day=2024-01-01")
+    feed(1, [_ticker([_trade_on("3", "2024-01-01")])], 10)
+    assert _files(f"{gold}/trade_day=2024-01-02") == before
+    assert _files(f"{gold}/trade_day=2024-01-01") != first_day_before
+    result = {r.trade_day: r.buy_trades_count for r in spark.read.parquet(gold).collect()}
+    assert result == {dt.date(2024, 1, 1): 2, dt.date(2024, 1, 2): 1}
+    full = trade_summary(spark.read.parquet(layout.silver("trades")).drop("batch_id"))
+    assert {r.trade_day: r.buy_trades_count for r in full.collect()} == result
+    market = spark.read.parquet(layout.gold("market_summary")).collect()
+    assert [r.product_id for r in market] == ["ETH-USD"]

@@ -9,7 +9,6 @@ that collapses repeated (partition, offset) copies, so only the needed fields mo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketflow.functions.time import use_utc
 from marketflow.operators.envelope import tag_events
@@ -74,5 +73,3 @@ def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, data_dir, RESPONSES_TABLE)
 
-
-__all__ = ["F"]

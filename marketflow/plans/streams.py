@@ -22,12 +22,12 @@ from marketflow.sources.tables import new_workspace
 from marketflow.streaming import gold as G
 from marketflow.streaming import incremental as I
 from marketflow.streaming.medallion import (
-    GOLD_TABLES, Layout, export_topic, land_and_split, raw_stream, read_silver, refresh_gold,
-    start_raw_stream, start_silver_stream, table_counts,
+    GOLD_TABLES, Layout, export_topic, land_and_split, land_raw, raw_stream, read_silver, refresh_gold,
+    silver_rows, start_raw_stream, start_silver_stream, table_counts,
 )
 from marketflow.streaming.runner import finish, rule_counts, write_stream
 from marketflow.operators.monitoring import capture_partition
-from marketflow.functions.json import decode_utf8
+from marketflow.functions.json import decode_utf8, event_type_of, parse_json
 
 
 def _layout(spark: SparkSession, data_dir: str, job: str) -> Layout:
@@ -103,7 +103,6 @@ def restart_streams_after_stop(spark: SparkSession, data_dir: str, stop_after_ba
 
 def _continuous(spark: SparkSession, layout: Layout, table: str, raw_files_per_batch: int):
     """The same query as the available-now run, on a processing-time trigger."""
-    from marketflow.streaming.medallion import land_raw, silver_rows
     if table == "raw":
         frame = land_raw(replay_stream(spark, layout.topic, BROKER_SCHEMA))
         path, checkpoint = layout.raw, layout.checkpoint("raw")
@@ -165,7 +164,6 @@ def land_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_trades_silver_from_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades table fed from captured files, with the same parsing and rules."""
-    from marketflow.streaming.medallion import silver_rows
     layout, landed = _land_capture(spark, data_dir, "capture-trades")
     source = spark.readStream.schema(spark.read.parquet(landed).schema).parquet(landed)
     out = layout.silver("trades")
@@ -213,7 +211,6 @@ def publish_to_folder(events: DataFrame, folder: str, topic: str, partitions: in
 
 
 def sent_per_type(records: DataFrame) -> DataFrame:
-    from marketflow.functions.json import event_type_of, parse_json
     return (records.select(event_type_of(parse_json(decode_utf8(F.col("value")))).alias("event_type"))
             .groupBy("event_type").agg(F.count(F.lit(1)).alias("events_sent")))
 

@@ -189,5 +189,5 @@ def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return result
 
 
-__all__ = ["F", "Layout", "export_topic", "land_raw", "start_raw_stream", "silver_rows",
+__all__ = ["Layout", "export_topic", "land_raw", "start_raw_stream", "silver_rows",
            "start_silver_stream", "land_and_split", "refresh_gold", "gold_frames", "table_counts"]

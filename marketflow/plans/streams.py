@@ -254,11 +254,13 @@ def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade once, at its first arrival, from the stream of raw records."""
     layout = _layout(spark, data_dir, "stream-dedup")
     finish(start_raw_stream(spark, layout))
-    out = f"{layout.root}/dedup_trades"
-    finish(G.start_dedup_trades(spark, raw_stream(spark, layout), out, layout.checkpoint("dedup")))
-    return spark.read.parquet(out).drop("batch_id")
+    staging, out = f"{layout.root}/trade_batch_firsts", f"{layout.root}/dedup_trades"
+    finish(G.start_batch_firsts(raw_stream(spark, layout), staging, layout.checkpoint("batch_firsts")))
+    finish(G.start_dedup_trades(spark, staging, out, layout.checkpoint("dedup")))
+    return spark.read.parquet(out)
 
 
 def stream_windowed_metrics_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from marketflow.streaming import gold as G
 from marketflow.streaming import incremental as I
 from marketflow.streaming.medallion import (
     GOLD_TABLES, Layout, export_topic, land_and_split, land_raw, raw_stream, read_silver, refresh_gold,
-    silver_rows, start_raw_stream, start_silver_stream, table_counts,
+    run_pipeline, silver_rows, start_raw_stream, start_silver_stream, table_counts,
 )
 from marketflow.streaming.runner import finish, rule_counts, write_stream
 from marketflow.operators.monitoring import capture_partition
@@ -74,11 +74,8 @@ def build_products_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, three silver and four gold tables in dependency order; their row counts."""
     layout = _layout(spark, data_dir, "medallion")
-    land_and_split(spark, layout)
-    gold = refresh_gold(spark, layout)
-    paths = {"raw": layout.raw, **{t: layout.silver(t) for t in ("trades", "candles", "products")},
-             **{name: gold[name] for name in GOLD_TABLES}}
-    return table_counts(spark, paths)
+    paths = run_pipeline(spark, layout)
+    return table_counts(spark, {name: paths[name] for name in ("raw", "trades", "candles", "products", *GOLD_TABLES)})
 
 
 def restart_streams_after_stop(spark: SparkSession, data_dir: str, stop_after_batches: int = 1,

@@ -51,3 +51,14 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else None
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return False
+        raise
+    return True

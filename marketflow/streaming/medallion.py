@@ -28,6 +28,7 @@ from marketflow.operators.quality import RULES_BY_TABLE, enforce
 from marketflow.operators.time_dim import time_dimension
 from marketflow.sources.broker import BROKER_SCHEMA, MAX_RECORDS_PER_BATCH, RECORD_KEY, with_raw
 from marketflow.sources.replay import export_in_order, replay_stream
+from marketflow.sources.tables import table_exists
 from marketflow.streaming.runner import StreamRun, finish, write_stream
 
 RAW_SCHEMA = BROKER_SCHEMA + ", raw string"
@@ -164,8 +165,9 @@ def gold_frames(spark: SparkSession, layout: Layout, skip: set[str] = frozenset(
 GOLD_PARTITIONS = {"trade_summary": ["trade_day"], "dim_time": ["date"]}
 
 
-def refresh_gold(spark: SparkSession, layout: Layout, skip: set[str] = frozenset()) -> dict[str, str]:
-    """Replaces each gold table with a full recomputation from silver.
+def refresh_gold(spark: SparkSession, layout: Layout, skip: set[str] = frozenset(),
+                 only: set[str] | None = None) -> dict[str, str]:
+    """Replaces gold tables (all, or those in ``only``) with a recomputation from silver.
 
     Gold tables fed by a silver table in ``skip`` (one whose stream failed) keep
     their previous state.
@@ -173,12 +175,30 @@ def refresh_gold(spark: SparkSession, layout: Layout, skip: set[str] = frozenset
     use_utc(spark)
     paths = {}
     for name, frame in gold_frames(spark, layout, skip).items():
+        if only is not None and name not in only:
+            paths[name] = layout.gold(name)
+            continue
         path = layout.gold(name)
         frame.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
 
 
+def run_pipeline(spark: SparkSession, layout: Layout, strict: bool = True) -> dict[str, str]:
+    """Raw, then the three silver streams, then the gold tables whose inputs changed.
+
+    A gold table is recomputed only when one of its silver inputs committed new rows
+    in this run (or it does not exist yet), so a run without new input rewrites
+    nothing.  Returns every table's path by name.
+    """
+    runs, failures = land_and_split(spark, layout, strict=strict)
+    changed = {table for table, run in runs.items() if table != "raw" and run.batches > 0}
+    due = {name for name, inputs in GOLD_INPUTS.items()
+           if inputs & changed or not table_exists(spark, layout.gold(name))}
+    gold = refresh_gold(spark, layout, skip=set(failures), only=due)
+    return {"raw": layout.raw, **{t: layout.silver(t) for t in SILVER_TABLES}, **gold}
+
+
 def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """One row per table with its row count (table_name, row_count), computed by Spark."""
     frames = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))

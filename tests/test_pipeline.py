@@ -164,3 +164,24 @@ def test_second_run_without_input_changes_no_table(spark):
     assert {p: v for p, v in after.items() if "_checkpoints" not in p} == \
         {p: v for p, v in before.items() if "_checkpoints" not in p}
     assert spark.read.parquet(paths["market_summary"]).count() == 1
+
+
+def test_backfill_replaces_only_its_range_and_empties_vanished_days(spark, tmp_path):
+    from marketflow.operators.trades import trade_summary
+    from marketflow.streaming.incremental import backfill_trade_summary
+
+    from decimal import Decimal
+
+    schema = "product_id string, trade_timestamp timestamp, side string, price decimal(18,2), size decimal(18,10)"
+    one = Decimal(1)
+    rows = [("A", dt.datetime(2024, 1, d, 10), "BUY", one, one) for d in (1, 2, 3, 4)]
+    path = str(tmp_path / "summary")
+    trade_summary(spark.createDataFrame(rows, schema)).write.partitionBy("trade_day").parquet(path)
+    untouched = _files(f"{path}/trade_day=2024-01-01")
+    corrected = spark.createDataFrame([r for r in rows if r[1].day != 3] + [("B", dt.datetime(2024, 1, 2, 11), "SELL", Decimal(2), one)],
+                                      schema)
+    result = backfill_trade_summary(spark, path, corrected, dt.date(2024, 1, 2), dt.date(2024, 1, 3)).collect()
+    assert sorted((r.product_id, r.trade_day.day) for r in result) == [("A", 2), ("B", 2)]
+    assert _files(f"{path}/trade_day=2024-01-01") == untouched
+    days = sorted(r.trade_day.day for r in spark.read.parquet(path).select("trade_day").distinct().collect())
+    assert days == [1, 2, 4]

@@ -9,11 +9,19 @@ envelope parsing.  Double sums may differ in the last bits because of order.
 
 from __future__ import annotations
 
+# The raw tables with their zoned timestamps as naive UTC timestamps, as Spark returns them.
+_BROKER = """(SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+    "timestampType" FROM broker_records)"""
+_CAPTURE_FILES = """(SELECT file_path, timezone('UTC', file_modified) AS file_modified, sequence_number, "offset",
+    timezone('UTC', enqueued_time) AS enqueued_time, body FROM capture_files)"""
+_RESPONSES = """(SELECT event_type, product_id, timezone('UTC', fetched_at) AS fetched_at, status, body
+    FROM api_responses)"""
+
 # One row per (partition, offset), value as text, parsed JSON and the exact event type.
 _TAGGED = """
 records AS (
     SELECT "partition", "offset", "timestamp", value, try(decode(value)) AS raw
-    FROM broker_records
+    FROM {_BROKER}
     QUALIFY row_number() OVER (PARTITION BY "partition", "offset") = 1
 ),
 docs AS (
@@ -191,7 +199,7 @@ FROM tagged"""
 
 ROUTE_COUNTS_SQL = "WITH" + _TAGGED + """
 SELECT CASE WHEN event_type IN ('ticker', 'candle', 'product') THEN event_type ELSE 'unrouted' END AS route,
-       date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour,
+       date_trunc('hour', "timestamp") AS hour,
        CAST(count(*) AS BIGINT) AS messages, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes
 FROM tagged GROUP BY ALL"""
 
@@ -199,10 +207,10 @@ OFFSET_GAPS_SQL = """
 SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset,
        CAST(count(DISTINCT "offset") AS BIGINT) AS records,
        CAST(max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS BIGINT) AS missing
-FROM broker_records GROUP BY "partition" """
+FROM {_BROKER} GROUP BY "partition" """
 
 API_ERROR_SUMMARY_SQL = """
-SELECT event_type, status, date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS fetch_hour,
+SELECT event_type, status, date_trunc('hour', fetched_at) AS fetch_hour,
        CAST(count(*) AS BIGINT) AS responses,
        CAST(count(*) FILTER (WHERE status = 200 AND body_type = 'OBJECT'
              AND (event_type <> 'candle' OR coalesce(candle_count > 0, false))) AS BIGINT) AS usable
@@ -211,7 +219,7 @@ FROM (
            CASE WHEN coalesce(json_valid(body), false) THEN
                CASE WHEN json_type(body, '$.candles') = 'ARRAY' THEN json_array_length(body, '$.candles') END
            END AS candle_count
-    FROM api_responses
+    FROM {_RESPONSES}
 ) GROUP BY ALL"""
 
 
@@ -308,7 +316,8 @@ FROM day_snapshots JOIN day_quotes USING (product_id, day)"""
 PRODUCT_STATUS_HISTORY_SQL = "WITH" + _PRODUCTS_TYPED + """,
 ordered AS (
     SELECT product_id, ingested_at, status, new, post_only, watched,
-           row_number() OVER (PARTITION BY product_id ORDER BY ingested_at, price DESC NULLS LAST) AS seq
+           row_number() OVER (PARTITION BY product_id ORDER BY ingested_at, price DESC NULLS LAST,
+               status NULLS FIRST, new NULLS FIRST, post_only NULLS FIRST, watched NULLS FIRST) AS seq
     FROM typed_products WHERE product_id IS NOT NULL AND ingested_at IS NOT NULL
 ),
 flagged AS (
@@ -477,7 +486,7 @@ FROM tagged WHERE value IS NOT NULL GROUP BY value, raw HAVING count(*) > 1"""
 _LAGGED = _TAGGED + """,
 lagged AS (
     SELECT *, TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) AS ingested_at,
-           (epoch_us("timestamp") - epoch_us(TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) AT TIME ZONE 'UTC'))
+           (epoch_us("timestamp") - epoch_us(TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP)))
                / 1000000.0 AS lag
     FROM tagged WHERE j IS NOT NULL AND TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) IS NOT NULL
 )"""
@@ -488,7 +497,7 @@ SELECT event_type, CAST(ingested_at AS DATE) AS ingest_day, CAST(count(*) AS BIG
 FROM lagged GROUP BY ALL"""
 
 MESSAGES_PER_PRODUCT_HOUR_SQL = "WITH" + _TAGGED + """
-SELECT j ->> '$.product_id' AS product_id, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour,
+SELECT j ->> '$.product_id' AS product_id, date_trunc('hour', "timestamp") AS hour,
        CAST(count(*) FILTER (WHERE event_type = 'ticker') AS BIGINT) AS tickers,
        CAST(count(*) FILTER (WHERE event_type = 'candle') AS BIGINT) AS candles,
        CAST(count(*) FILTER (WHERE event_type = 'product') AS BIGINT) AS products,
@@ -510,7 +519,7 @@ FROM quotes WHERE bid IS NOT NULL AND ask IS NOT NULL GROUP BY ALL"""
 
 _CAPTURE = """
 captured AS (
-    SELECT *, TRY_CAST(split_part(file_path, '/', 3) AS INTEGER) AS "partition" FROM capture_files
+    SELECT *, TRY_CAST(split_part(file_path, '/', 3) AS INTEGER) AS "partition" FROM {_CAPTURE_FILES}
 )"""
 
 DEDUPED_CAPTURE_SQL = "WITH" + _CAPTURE + """
@@ -535,7 +544,7 @@ FROM judged GROUP BY file_path"""
 
 RESPONSE_BARS_SQL = """
 WITH usable AS (
-    SELECT product_id, fetched_at, body FROM api_responses
+    SELECT product_id, fetched_at, body FROM {_RESPONSES}
     WHERE event_type = 'candle' AND status = 200
       AND CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END
 ),
@@ -578,17 +587,17 @@ CANDLES_SILVER_SQL = "WITH" + _CANDLES + "\nSELECT * FROM candles"
 
 RAW_TABLE_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType", try(decode(value)) AS raw
-FROM broker_records
+FROM {_BROKER}
 QUALIFY row_number() OVER (PARTITION BY "partition", "offset") = 1"""
 
 DECODED_RECORDS_SQL = """
 SELECT try(decode(key)) AS key, try(decode(value)) AS value, topic, "partition", "offset"
-FROM broker_records
+FROM {_BROKER}
 QUALIFY row_number() OVER (PARTITION BY "partition", "offset") = 1"""
 
 MULTIPLEXED_FEEDS_SQL = "WITH" + _TAGGED + """,
 captured AS (
-    SELECT file_modified, try(decode(body)) AS raw FROM capture_files
+    SELECT file_modified, try(decode(body)) AS raw FROM {_CAPTURE_FILES}
 ),
 captured_tagged AS (
     SELECT file_modified, raw,
@@ -671,11 +680,11 @@ FROM candle_hours c FULL OUTER JOIN trade_hours t ON c.product_id = t.product_id
 LANDED_CAPTURE_SQL = """
 SELECT file_path, file_modified, TRY_CAST(split_part(file_path, '/', 3) AS INTEGER) AS "partition",
        sequence_number, enqueued_time, body, try(decode(body)) AS raw
-FROM capture_files"""
+FROM {_CAPTURE_FILES}"""
 
 LANDED_RESPONSES_SQL = """
-SELECT event_type, product_id, fetched_at, status, body, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_day
-FROM api_responses"""
+SELECT event_type, product_id, fetched_at, status, body, CAST(fetched_at AS DATE) AS fetch_day
+FROM {_RESPONSES}"""
 
 
 def _trades_from(bodies: str, ingested: str) -> str:
@@ -698,7 +707,7 @@ trades AS (
 
 
 CAPTURED_TRADES_SQL = "WITH" + _trades_from("""
-captured AS (SELECT try(decode(body)) AS raw FROM capture_files),
+captured AS (SELECT try(decode(body)) AS raw FROM {_CAPTURE_FILES}),
 envelopes AS (
     SELECT CASE WHEN coalesce(json_valid(raw), false) THEN
                CASE WHEN json_type(raw) = 'OBJECT' THEN CAST(raw AS JSON) END END AS j
@@ -713,15 +722,15 @@ SELECT * FROM trades WHERE product_id IS NOT NULL AND price IS NOT NULL AND coal
 RESPONSE_TRADE_SUMMARY_SQL = "WITH" + _trades_from("""
 bodies AS (
     SELECT CAST(body AS JSON) AS doc, fetched_at FROM (
-        SELECT * FROM api_responses WHERE event_type = 'ticker' AND status = 200
+        SELECT * FROM {_RESPONSES} WHERE event_type = 'ticker' AND status = 200
           AND CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END)
-)""", "CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP)") + """,
+)""", "CAST(fetched_at AS TIMESTAMP)") + """,
 kept AS (SELECT * FROM trades WHERE product_id IS NOT NULL AND price IS NOT NULL AND coalesce(size > 0, false))
 """ + _summary("kept", "CAST(trade_timestamp AS DATE) AS trade_day", "product_id")
 
 PUBLISHED_PER_TYPE_SQL = """
 WITH usable AS (
-    SELECT event_type, body FROM api_responses
+    SELECT event_type, body FROM {_RESPONSES}
     WHERE status = 200 AND CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END
 )
 SELECT event_type, CAST(sum(CASE WHEN event_type <> 'candle' THEN 1
@@ -790,6 +799,15 @@ SELECT s.product_id, s.trade_day, n.quote_currency_id,
 FROM summary s JOIN newest_products n ON s.product_id = n.product_id
 LEFT JOIN chains c ON c.f = n.quote_currency_id AND c.t = 'USD'"""
 
+def _with_sources(sql: str) -> str:
+    """Reads the raw tables through the subqueries that give naive UTC timestamps."""
+    return (sql.replace("{_BROKER}", _BROKER).replace("{_CAPTURE_FILES}", _CAPTURE_FILES)
+            .replace("{_RESPONSES}", _RESPONSES))
+
+
+for _name in [name for name in list(globals()) if name.endswith("_SQL")]:
+    globals()[_name] = _with_sources(globals()[_name])
+
 QUERIES = {
     "build_gold_trade_summary": DAILY_TRADE_SUMMARY_SQL,
     "trade_summary_dedup": DEDUPED_DAILY_TRADE_SUMMARY_SQL,

@@ -27,88 +27,109 @@ from marketflow.sources.tables import shared_dir
 # --- gold tables -----------------------------------------------------------------------
 
 def gold_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily buy and sell counts, volumes, notional values and volume shares per product."""
     return T.trade_summary(silver_trades(spark, data_dir))
 
 
 def gold_ohlc_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly open, high, low, close and volume per product from every polled minute candle."""
     return C.ohlc_hourly(silver_candles(spark, data_dir))
 
 
 def gold_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's newest snapshot with the highest best bid and ask ever quoted with its trades."""
     return P.market_summary(silver_products(spark, data_dir), silver_trades(spark, data_dir))
 
 
 def gold_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar parts (UTC) of every typed trade's timestamp, for a time dimension."""
     return time_dimension(silver_trades(spark, data_dir))
 
 
 def dim_time_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension plus the day of the week (Sunday = 1)."""
     return time_dimension(silver_trades(spark, data_dir), with_weekday=True)
 
 
 def ohlc_hourly_open_as_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bars whose close is the last candle's open, as the original pipeline computed it."""
     return C.ohlc_hourly(silver_candles(spark, data_dir), close_from="open")
 
 
 def ohlc_hourly_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bars after keeping only the newest poll of each minute candle, so volume counts every minute once."""
     return C.ohlc_hourly_dedup(silver_candles(spark, data_dir))
 
 
 def ohlc_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars per product from de-duplicated minute candles."""
     return C.ohlc_daily(silver_candles(spark, data_dir))
 
 
 def candle_minute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct candle minutes and missing minutes per product hour with any candle."""
     return C.candle_minute_gaps(silver_candles(spark, data_dir))
 
 
 def hourly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close-to-close log returns between consecutive de-duplicated hourly bars per product."""
     return C.hourly_returns(C.ohlc_hourly_dedup(silver_candles(spark, data_dir)))
 
 
 # --- trades ---------------------------------------------------------------------------
 
 def trade_summary_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily buy and sell summary after collapsing trades delivered by several polls or re-sends."""
     return T.trade_summary_dedup(silver_trades(spark, data_dir))
 
 
 def vwap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted average trade price per product and UTC day."""
     return T.vwap(silver_trades(spark, data_dir), "day")
 
 
 def vwap_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted average trade price per product and UTC hour."""
     return T.vwap(silver_trades(spark, data_dir), "hour")
 
 
 def trading_metrics_15m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary's measures, trade count and VWAP per product and 15-minute bucket."""
     return T.trading_metrics(silver_trades(spark, data_dir), "15 minutes")
 
 
 def quote_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest best bid and highest best ask per product over all typed trades."""
     return P.quote_maxima(silver_trades(spark, data_dir))
 
 
 def ohlc_from_trades_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bars built from de-duplicated individual trades instead of the exchange's candles."""
     return T.ohlc_from_trades(silver_trades(spark, data_dir), "hour")
 
 
 def buy_sell_imbalance_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly buy, sell and other volume and the order-flow imbalance per product."""
     return T.buy_sell_imbalance(silver_trades(spark, data_dir), "hour")
 
 
 def top_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products with the highest traded notional on each UTC day."""
     return T.top_products_daily(T.trade_summary(silver_trades(spark, data_dir)))
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of numeric trade ids never captured, per product: trades missed between polls."""
     return T.trade_id_gaps(silver_trades(spark, data_dir))
 
 
 def approx_distinct_trades_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct trades per product and day without de-duplicating the trade set."""
     return T.approx_distinct_trades(silver_trades(spark, data_dir))
 
 
 def approx_price_quantiles_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price quartiles per product and hour."""
     return T.approx_price_quantiles(silver_trades(spark, data_dir))
 
 
@@ -146,30 +167,37 @@ def trade_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- products and rates ---------------------------------------------------------------
 
 def latest_product_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's newest snapshot: the current state of the catalogue."""
     return P.latest_snapshot(silver_products(spark, data_dir))
 
 
 def market_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and day, the day's last snapshot with that day's quote maxima."""
     return P.market_summary_daily(silver_products(spark, data_dir), silver_trades(spark, data_dir))
 
 
 def product_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last snapshot time, snapshot count and latest currencies per product."""
     return P.product_first_seen(silver_products(spark, data_dir))
 
 
 def product_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of each product's trading state built from its snapshots."""
     return P.product_status_history(silver_products(spark, data_dir))
 
 
 def cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rates between currencies of products that share a base or a quote currency."""
     return P.cross_rates(silver_products(spark, data_dir))
 
 
 def cross_rates_transitive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rates between all connected currencies along the shortest chain of products."""
     return P.cross_rates_transitive(silver_products(spark, data_dir), checkpoint=_eager_checkpoint)
 
 
 def notional_usd_daily(spark: SparkSession, data_dir: str, target: str = "USD") -> DataFrame:
+    """Daily notional per product in its quote currency and converted into ``target``."""
     products = silver_products(spark, data_dir)
     summary = T.trade_summary(silver_trades(spark, data_dir))
     rates = P.cross_rates_transitive(products, checkpoint=_eager_checkpoint)
@@ -185,6 +213,7 @@ def _eager_checkpoint(frame: DataFrame) -> DataFrame:
 # --- raw records ----------------------------------------------------------------------
 
 def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of each quality rule over the parsed trades, candles and products, with its action."""
     tagged = tagged_records(spark, data_dir)
     return (rule_report(parsed_trades(tagged), "trades", TRADE_RULES)
             .unionByName(rule_report(parsed_candles(tagged), "candles", CANDLE_RULES))
@@ -192,86 +221,105 @@ def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker records with key and value as text beside topic, partition and offset, for inspection."""
     use_utc(spark)
     return decode_broker(read_broker_records(spark, broker_path(data_dir)))
 
 
 def tag_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's event type and the route it takes in the fan-out."""
     return E.tag_event_type(tagged_records(spark, data_dir, distinct=True))
 
 
 def route_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and bytes per route and hour of broker arrival: the mix of the multiplexed stream."""
     return E.route_counts_hourly(tagged_records(spark, data_dir, distinct=True))
 
 
 def quarantine_unrouted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that reach no typed table, with the reason, so they stay visible outside the raw table."""
     return E.quarantine_unrouted(tagged_records(spark, data_dir, distinct=True).drop("doc", "event_type", "route"))
 
 
 def sample_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One example record per event type (lowest partition, then offset)."""
     return E.sample_per_type(tagged_records(spark, data_dir))
 
 
 def discover_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON field path per event type with the JSON types seen there and how many messages hold it."""
     records = tagged_records(spark, data_dir, distinct=True).drop("doc", "event_type", "route")
     return E.discover_schemas(records, checkpoint=_eager_checkpoint)
 
 
 def messages_per_product_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of each type and trades per product and hour: load and skew across products."""
     return E.messages_per_product_hour(tagged_records(spark, data_dir, distinct=True))
 
 
 def multiplex_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker records and captured files as one stream of envelopes, duplicates kept."""
     use_utc(spark)
     broker = read_broker_records(spark, broker_path(data_dir)).dropDuplicates(["partition", "offset"])
     return R.multiplex_feeds(broker, capture_rows(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset range, distinct offsets and missing offsets per broker partition: the sign of lost data."""
     use_utc(spark)
     return M.offset_gaps(read_broker_records(spark, broker_path(data_dir)))
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message texts the broker received on more than one offset, i.e. re-sent messages."""
     use_utc(spark)
     return M.duplicate_messages(read_broker_records(spark, broker_path(data_dir)))
 
 
 def late_arrivals_daily(spark: SparkSession, data_dir: str, threshold_seconds: float = 600.0) -> DataFrame:
+    """Messages, late messages and the greatest arrival lag per event type and day."""
     return M.late_arrivals_daily(tagged_records(spark, data_dir, distinct=True), threshold_seconds)
 
 
 def ingest_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of broker arrival lag per event type."""
     return M.ingest_lag_quantiles(tagged_records(spark, data_dir, distinct=True))
 
 
 def spread_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bid-ask spread statistics per product and hour from every ticker poll."""
     return M.spread_hourly(tagged_records(spark, data_dir, distinct=True))
 
 
 # --- captured files and responses -----------------------------------------------------
 
 def dedupe_capture_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One captured record per hub partition and sequence number, from the earliest-landed file."""
     return M.dedupe_capture_records(capture_rows(spark, data_dir))
 
 
 def capture_file_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per captured file: records, landing delay and whether it only repeats an earlier file."""
     return M.capture_file_latency(capture_rows(spark, data_dir))
 
 
 def api_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured responses and usable responses per feed, status and hour."""
     return M.api_error_summary(api_responses(spark, data_dir))
 
 
 def responses_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured exchange responses as event envelopes: one per ticker or product, one per candle."""
     return R.responses_to_events(api_responses(spark, data_dir))
 
 
 def wrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product snapshot bodies of captured responses wrapped into the event envelope text."""
     return R.wrap_envelope(api_responses(spark, data_dir), "product")
 
 
 def responses_ohlc_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bars straight from captured candle responses, latest fetch of each candle."""
     return R.responses_ohlc_hourly(api_responses(spark, data_dir))
 
 

@@ -60,14 +60,17 @@ def _silver_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def build_trades_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trades from ticker messages of the raw table, with the five trade rules, as a stream."""
     return _silver_job(spark, data_dir, "trades")
 
 
 def build_candles_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed one-minute candles from the raw table with their four warning rules, as a stream."""
     return _silver_job(spark, data_dir, "candles")
 
 
 def build_products_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed product snapshots (25 of 50 fields) from the raw table with their rules, as a stream."""
     return _silver_job(spark, data_dir, "products")
 
 
@@ -235,18 +238,22 @@ def _gold_stream(spark: SparkSession, data_dir: str, job: str, build) -> DataFra
 
 
 def stream_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily buy and sell summary maintained continuously as ticker messages stream in."""
     return _gold_stream(spark, data_dir, "stream-trade-summary", G.trade_summary_stream)
 
 
 def stream_ohlc_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly bars maintained continuously; late and re-polled candles correct their hour."""
     return _gold_stream(spark, data_dir, "stream-ohlc", G.ohlc_hourly_stream)
 
 
 def stream_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest snapshot and all-time quote maxima per product, kept current as the stream arrives."""
     return _gold_stream(spark, data_dir, "stream-market-summary", G.market_summary_stream)
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest best bid and ask per product from every ticker poll, kept current as the stream arrives."""
     return _gold_stream(spark, data_dir, "stream-latest-quote", G.latest_quote_stream)
 
 
@@ -261,6 +268,7 @@ def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_windowed_metrics_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15-minute trade metrics emitted once per window after an event-time watermark."""
     layout = _layout(spark, data_dir, "stream-windowed")
     finish(start_raw_stream(spark, layout))
     out = f"{layout.root}/windowed"

@@ -224,7 +224,7 @@ def responses_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     if "trades" in failures:
         raise failures["trades"]
     gold = refresh_gold(spark, layout, skip=set(failures))
-    return spark.read.parquet(gold["trade_summary"])
+    return spark.read.parquet(gold["trade_summary"]).select("product_id", "trade_day", *T.SUMMARY_COLUMNS)
 
 
 # --- continuously maintained gold ------------------------------------------------------

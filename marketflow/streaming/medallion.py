@@ -114,15 +114,35 @@ def silver_rows(raw: DataFrame, table: str, observe: bool = True) -> DataFrame:
     return enforce(typed, RULES_BY_TABLE[table], observe_as=f"{table}_rules" if observe else None)
 
 
+# Each silver table is partitioned by the UTC day of its own clock, so jobs that need
+# some days (incremental refresh, backfills, daily reports) read only those folders.
+SILVER_DAY = {"trades": ("trade_day", "trade_timestamp"), "candles": ("start_day", "start"),
+              "products": ("ingest_day", "ingested_at")}
+
+
+def with_day(rows: DataFrame, table: str) -> DataFrame:
+    """Adds the silver table's day partition column."""
+    day, clock = SILVER_DAY[table]
+    return rows.withColumn(day, F.to_date(clock))
+
+
 def start_silver_stream(spark: SparkSession, layout: Layout, table: str, raw: DataFrame | None = None):
     use_utc(spark)
     source = raw if raw is not None else raw_stream(spark, layout)
-    return write_stream(silver_rows(source, table), layout.silver(table),
-                        layout.checkpoint(f"silver_{table}"), f"silver_{table}")
+    return write_stream(with_day(silver_rows(source, table), table), layout.silver(table),
+                        layout.checkpoint(f"silver_{table}"), f"silver_{table}",
+                        partition_by=[SILVER_DAY[table][0]])
 
 
-def read_silver(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
-    return spark.read.parquet(layout.silver(table))
+def read_silver(spark: SparkSession, layout: Layout, table: str, days: list | None = None) -> DataFrame:
+    """A silver table with its own columns; ``days`` reads only those day partitions."""
+    day = SILVER_DAY[table][0]
+    rows = spark.read.parquet(layout.silver(table))
+    if days is not None:
+        known = [d for d in days if d is not None]
+        keep = F.col(day).isin(known) if known else F.lit(False)
+        rows = rows.where(keep | F.col(day).isNull() if None in days else keep)
+    return rows.drop(day, "batch_id")
 
 
 def land_and_split(spark: SparkSession, layout: Layout, tables=SILVER_TABLES,
@@ -162,6 +182,7 @@ def gold_frames(spark: SparkSession, layout: Layout, skip: set[str] = frozenset(
     return {name: build() for name, build in builders.items() if not (GOLD_INPUTS[name] & set(skip))}
 
 
+# Time-bucketed gold tables are partitioned by day, like the incremental refresh writes them.
 GOLD_PARTITIONS = {"trade_summary": ["trade_day"], "dim_time": ["date"]}
 
 
@@ -179,7 +200,7 @@ def refresh_gold(spark: SparkSession, layout: Layout, skip: set[str] = frozenset
             paths[name] = layout.gold(name)
             continue
         path = layout.gold(name)
-        frame.write.mode("overwrite").parquet(path)
+        frame.write.mode("overwrite").partitionBy(*GOLD_PARTITIONS.get(name, [])).parquet(path)
         paths[name] = path
     return paths
 

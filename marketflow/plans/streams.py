@@ -127,13 +127,17 @@ CAPTURE_SCHEMA = ("file_path string, file_modified timestamp, sequence_number bi
                   "enqueued_time timestamp, body binary")
 
 
-def export_capture_files(spark: SparkSession, captured: DataFrame, folder: str) -> str:
-    """Writes each captured file as its own file in a folder, stamped with its landing time."""
-    files = captured.withColumn("file_key", F.sha2(F.col("file_path"), 256))
-    times = {f"file_key={r.file_key}": r.landed.timestamp()
-             for r in files.groupBy("file_key").agg(F.max("file_modified").alias("landed")).collect()}
-    export_in_order(files, folder, ["file_key", "sequence_number"], 1 << 30,
-                    partition_by=["file_key"], arrival_times=times)
+def export_capture_files(captured: DataFrame, folder: str) -> str:
+    """Writes each captured file as its own file, in the order the files landed.
+
+    Each file goes to a folder named by its landing time and a hash of its path, so
+    folder order is landing order and the replay takes files oldest first; no
+    per-file information passes through the driver.
+    """
+    landing = F.concat(F.date_format("file_modified", "yyyyMMddHHmmssSSSSSS"), F.lit("_"),
+                       F.substring(F.sha2(F.col("file_path"), 256), 1, 16))
+    files = captured.withColumn("landing", landing)
+    export_in_order(files, folder, ["landing", "sequence_number"], 1 << 30, partition_by=["landing"])
     return folder
 
 
@@ -147,8 +151,8 @@ def land_capture_stream(captured_stream: DataFrame) -> DataFrame:
 def _land_capture(spark: SparkSession, data_dir: str, job: str) -> tuple[Layout, str]:
     use_utc(spark)
     layout = Layout(new_workspace(spark, job))
-    export_capture_files(spark, capture_rows(spark, data_dir), f"{layout.root}/capture")
-    source = (spark.readStream.schema(CAPTURE_SCHEMA + ", file_key string")
+    export_capture_files(capture_rows(spark, data_dir), f"{layout.root}/capture")
+    source = (spark.readStream.schema(CAPTURE_SCHEMA + ", landing string")
               .option("maxFilesPerTrigger", 50).option("maxFileAge", REPLAY_MAX_FILE_AGE)
               .parquet(f"{layout.root}/capture"))
     landed = f"{layout.root}/capture_raw"

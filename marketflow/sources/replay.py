@@ -24,14 +24,14 @@ _PART = re.compile(r"part-(\d+)-.*?(?:-c(\d+))?\.[a-z]+(?:\.parquet)?$")
 
 
 def export_in_order(rows: DataFrame, folder: str, order: list[str], records_per_file: int,
-                    partition_by: list[str] | None = None, arrival_times: dict[str, float] | None = None,
+                    partition_by: list[str] | None = None,
                     tasks: int | None = None, mode: str = "error") -> str:
     """Writes ``rows`` sorted by ``order`` into files of at most ``records_per_file`` rows.
 
     Rows are range-partitioned on ``order`` so each task writes one contiguous slice,
     in order.  On a local or mounted file system the files' modification times are
-    then set to follow that order (or ``arrival_times``, keyed by a partition value),
-    because a file stream takes files oldest first.
+    then set to follow that order (partition folders in name order, then task and
+    file number), because a file stream takes files oldest first.
     """
     n = tasks or max(1, rows.sparkSession.sparkContext.defaultParallelism)
     writer = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -39,11 +39,11 @@ def export_in_order(rows: DataFrame, folder: str, order: list[str], records_per_
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
-    _order_modification_times(folder, arrival_times)
+    _order_modification_times(folder)
     return folder
 
 
-def _order_modification_times(folder: str, arrival_times: dict[str, float] | None) -> None:
+def _order_modification_times(folder: str) -> None:
     root = local_path(folder)
     if root is None:
         return
@@ -58,8 +58,6 @@ def _order_modification_times(folder: str, arrival_times: dict[str, float] | Non
     base = time.time() - len(files) - 10
     for i, (part_dir, _, _, path) in enumerate(files):
         stamp = base + i
-        if arrival_times is not None:
-            stamp = arrival_times.get(part_dir, stamp)
         os.utime(path, (stamp, stamp))
 
 

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 @dataclass
 class StreamRun:
-    """A finished (or stopped) query's name and the metrics it observed per micro-batch."""
+    """A finished (or stopped) query's name, input rows and observed metrics per micro-batch."""
     name: str
     batches: int = 0
+    input_rows: list[int] = field(default_factory=list)
     observed: list[dict] = field(default_factory=list)
 
 
@@ -37,6 +38,7 @@ def finish(query: StreamingQuery) -> StreamRun:
     for progress in query.recentProgress:
         if progress.numInputRows or progress.observedMetrics:
             run.batches += 1
+            run.input_rows.append(progress.numInputRows)
         if progress.observedMetrics:
             run.observed.append({"batch": progress.batchId,
                                  **{k: v.asDict() for k, v in progress.observedMetrics.items()}})

@@ -55,3 +55,17 @@ def test_watermarked_windows_are_a_subset_of_batch_metrics(spark, sf_tiny):
         whole = full[(row.product_id, row.window_start)]
         assert row.trade_count <= whole.trade_count
         assert row.window_end == whole.window_end
+
+
+def test_landing_batches_hold_at_most_4500_records(spark, sf_small):
+    from marketflow.plans.silver import broker_path
+    from marketflow.sources.broker import MAX_RECORDS_PER_BATCH, read_broker_records
+    from marketflow.sources.tables import new_workspace
+    from marketflow.streaming.medallion import Layout, export_topic, start_raw_stream
+    from marketflow.streaming.runner import finish
+
+    layout = Layout(new_workspace(spark, "test-cap"))
+    export_topic(read_broker_records(spark, broker_path(sf_small)), layout.topic)
+    run = finish(start_raw_stream(spark, layout))
+    assert run.batches >= 3 and max(run.input_rows) <= MAX_RECORDS_PER_BATCH
+    assert sum(run.input_rows) == spark.read.parquet(layout.raw).count()

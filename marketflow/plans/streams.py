@@ -54,7 +54,7 @@ def _silver_job(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """
     layout = _layout(spark, data_dir, f"silver-{table}")
     finish(start_raw_stream(spark, layout))
-    run = finish(start_silver_stream(spark, layout, table))
+    run = finish(start_silver_stream(spark, layout, table), spark)
     rule_counts(spark, run, table).write.mode("overwrite").json(f"{layout.root}/_metrics/{table}")
     return read_silver(spark, layout, table)
 

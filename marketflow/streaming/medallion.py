@@ -29,7 +29,7 @@ from marketflow.operators.time_dim import time_dimension
 from marketflow.sources.broker import BROKER_SCHEMA, MAX_RECORDS_PER_BATCH, RECORD_KEY, with_raw
 from marketflow.sources.replay import export_in_order, replay_stream
 from marketflow.sources.tables import table_exists
-from marketflow.streaming.runner import StreamRun, finish, write_stream
+from marketflow.streaming.runner import StreamRun, finish, progress_log, write_stream
 
 RAW_SCHEMA = BROKER_SCHEMA + ", raw string"
 SILVER_TABLES = ("trades", "candles", "products")
@@ -85,6 +85,7 @@ def start_raw_stream(spark: SparkSession, layout: Layout, source: DataFrame | No
                      dedupe: bool = False):
     """Starts the landing stream from the exported topic (or ``source``) into ``raw/``."""
     use_utc(spark)
+    progress_log(spark)
     records = source if source is not None else replay_stream(spark, layout.topic, BROKER_SCHEMA)
     return write_stream(land_raw(records, dedupe), layout.raw, layout.checkpoint("raw"), "raw")
 
@@ -128,6 +129,7 @@ def with_day(rows: DataFrame, table: str) -> DataFrame:
 
 def start_silver_stream(spark: SparkSession, layout: Layout, table: str, raw: DataFrame | None = None):
     use_utc(spark)
+    progress_log(spark)
     source = raw if raw is not None else raw_stream(spark, layout)
     return write_stream(with_day(silver_rows(source, table), table), layout.silver(table),
                         layout.checkpoint(f"silver_{table}"), f"silver_{table}",
@@ -153,11 +155,11 @@ def land_and_split(spark: SparkSession, layout: Layout, tables=SILVER_TABLES,
     the first failure is re-raised after all of them finished; otherwise the
     failures are returned next to the finished runs.
     """
-    runs = {"raw": finish(start_raw_stream(spark, layout))}
+    runs = {"raw": finish(start_raw_stream(spark, layout), spark)}
     failures: dict[str, Exception] = {}
     for table in tables:
         try:
-            runs[table] = finish(start_silver_stream(spark, layout, table))
+            runs[table] = finish(start_silver_stream(spark, layout, table), spark)
         except Exception as error:
             failures[table] = error
     if strict and failures:

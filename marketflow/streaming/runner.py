@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
 @dataclass
@@ -28,14 +30,66 @@ def write_stream(frame: DataFrame, path: str, checkpoint: str, name: str,
     return writer.start()
 
 
-def finish(query: StreamingQuery) -> StreamRun:
+class ProgressLog(StreamingQueryListener):
+    """Keeps every progress event per query id (``recentProgress`` keeps only the last 100)."""
+
+    def __init__(self) -> None:
+        self.events: dict[str, list] = {}
+        self.lock = threading.Lock()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        with self.lock:
+            self.events.setdefault(str(event.progress.id), []).append(event.progress)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def take(self, query_id: str) -> list:
+        with self.lock:
+            return self.events.pop(query_id, [])
+
+
+_LOGS: dict[int, ProgressLog] = {}
+
+
+def progress_log(spark) -> ProgressLog:
+    """The session's progress log, registered on first use."""
+    key = id(spark)
+    if key not in _LOGS:
+        _LOGS[key] = ProgressLog()
+        spark.streams.addListener(_LOGS[key])
+    return _LOGS[key]
+
+
+def finish(query: StreamingQuery, spark=None, wait_seconds: float = 10.0) -> StreamRun:
     """Waits for an available-now query to drain its input and gathers its metrics.
 
     A failed batch (for instance a fail rule) raises here; the sink never committed it.
+    With ``spark``, progress comes from the session's listener, so runs of any length
+    are complete; otherwise from the query's recent progress (its last 100 batches).
     """
     query.awaitTermination()
+    progresses = list(query.recentProgress)
+    if spark is not None and progresses:
+        last = progresses[-1].batchId
+        log = progress_log(spark)
+        deadline = time.time() + wait_seconds
+        seen: list = []
+        while time.time() < deadline:
+            seen.extend(log.take(str(query.id)))
+            if any(p.batchId == last for p in seen):
+                break
+            time.sleep(0.05)
+        if any(p.batchId == last for p in seen):
+            progresses = sorted(seen, key=lambda p: p.batchId)
     run = StreamRun(query.name or query.id)
-    for progress in query.recentProgress:
+    for progress in progresses:
         if progress.numInputRows or progress.observedMetrics:
             run.batches += 1
             run.input_rows.append(progress.numInputRows)

@@ -185,3 +185,22 @@ def test_backfill_replaces_only_its_range_and_empties_vanished_days(spark, tmp_p
     assert _files(f"{path}/trade_day=2024-01-01") == untouched
     days = sorted(r.trade_day.day for r in spark.read.parquet(path).select("trade_day").distinct().collect())
     assert days == [1, 2, 4]
+
+
+def test_progress_of_long_runs_is_complete(spark):
+    envelopes = [_ticker([_trade(str(i), "0" if i % 10 == 0 else "1")]) for i in range(104)]
+    stamp = dt.datetime(2024, 1, 1, 10)
+    rows = [(None, json.dumps(e).encode(), "feed", 0, i, stamp + dt.timedelta(seconds=i), 0)
+            for i, e in enumerate(envelopes)]
+    layout = Layout(new_workspace(spark, "test-long"))
+    export_topic(spark.createDataFrame(rows, BROKER_SCHEMA), layout.topic, records_per_file=1)
+    raw = finish(start_raw_stream(spark, layout), spark)
+    assert raw.batches == 104 and sum(raw.input_rows) == 104
+    run = finish(start_silver_stream(spark, layout, "trades", raw=_raw_one_file_per_batch(spark, layout)), spark)
+    counts = rule_counts(spark, run, "trades").where("rule = 'size_value'").agg(F.sum("violations")).first()[0]
+    assert run.batches == 104 and counts == 11
+
+
+def _raw_one_file_per_batch(spark, layout):
+    from marketflow.streaming.medallion import raw_stream
+    return raw_stream(spark, layout, files_per_batch=1)

@@ -146,3 +146,23 @@ def forecast_next_hour(bars: DataFrame, volume: str = "hourly_volume") -> DataFr
             .select("product_id", (F.col("last_hour") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
                     "last_hour", "last_volume", F.greatest(predicted, F.lit(0.0)).alias("forecast_volume"),
                     "training_pairs", "slope", "intercept"))
+
+
+def evaluate_forecast(bars: DataFrame, volume: str = "hourly_volume") -> DataFrame:
+    """Held-out check of :func:`forecast_next_hour`: each product's latest bar is hidden.
+
+    The model is fitted on the other bars and forecasts the hidden hour when it directly
+    follows the previous bar.  Returns per product the actual volume, the forecast,
+    the naive forecast (the previous hour's volume) and both absolute errors.
+    """
+    latest = F.max("time_hour").over(Window.partitionBy("product_id"))
+    marked = bars.where(F.col("time_hour").isNotNull() & (F.col(volume) >= 0)).withColumn("held_out", F.col("time_hour") == latest)
+    training = marked.where(~F.col("held_out")).drop("held_out")
+    held = marked.where(F.col("held_out")).select("product_id", F.col("time_hour").alias("forecast_hour"),
+                                                  F.col(volume).alias("actual_volume"))
+    forecast = forecast_next_hour(training, volume)
+    return (forecast.join(held, ["product_id", "forecast_hour"], "inner")
+            .select("product_id", "forecast_hour", "actual_volume", "forecast_volume",
+                    F.col("last_volume").alias("naive_volume"),
+                    F.abs(F.col("forecast_volume") - F.col("actual_volume")).alias("model_error"),
+                    F.abs(F.col("last_volume") - F.col("actual_volume")).alias("naive_error")))

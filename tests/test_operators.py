@@ -259,3 +259,21 @@ def test_status_history_does_not_depend_on_bucket(spark, sf_small):
     fine = P.product_status_history(products, bucket="minute").collect()
     coarse = P.product_status_history(products, bucket="year").collect()
     assert_same_rows(fine, coarse, "status history")
+
+
+def test_forecast_evaluation_hides_each_products_last_hour(spark):
+    import math
+
+    volumes = {"A": [5.0, 7.0, 6.0, 9.0, 8.0, 11.0], "B": [1.0, 2.0, 4.0, 8.0]}
+    rows = [(p, TS(2024, 1, 1, h), v) for p, vs in volumes.items() for h, v in enumerate(vs)]
+    bars = spark.createDataFrame(rows, "product_id string, time_hour timestamp, hourly_volume double")
+    result = {r.product_id: r for r in C.evaluate_forecast(bars).collect()}
+    for product, series in volumes.items():
+        training = spark.createDataFrame([(product, TS(2024, 1, 1, h), v) for h, v in enumerate(series[:-1])],
+                                         "product_id string, time_hour timestamp, hourly_volume double")
+        expected = C.forecast_next_hour(training).first().forecast_volume
+        row = result[product]
+        assert row.forecast_hour == TS(2024, 1, 1, len(series) - 1)
+        assert row.forecast_volume == pytest.approx(expected)
+        assert row.actual_volume == series[-1] and row.naive_volume == series[-2]
+        assert math.isclose(row.model_error, abs(expected - series[-1]))

@@ -28,8 +28,8 @@ def ohlc(candles: DataFrame, unit: str = "hour", close_from: str = "close",
          bucket: str = "time_hour", volume: str = "hourly_volume") -> DataFrame:
     """Open, high, low, close and volume per product and ``unit`` bucket of ``start``.
 
-    ``close_from="open"`` takes the last candle's open as the close, which reproduces
-    the original pipeline's bars.  High, low and volume skip NULLs; a NULL in the
+    ``close_from="open"`` takes the last candle's open as the close, matching tables
+    built under that convention.  High, low and volume skip NULLs; a NULL in the
     winning candle stays NULL.  Repeated candles all count.
     """
     return (candles

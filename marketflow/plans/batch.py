@@ -52,7 +52,7 @@ def dim_time_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ohlc_hourly_open_as_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly bars whose close is the last candle's open, as the original pipeline computed it."""
+    """Hourly bars whose close is the last candle's open, for tables kept under that convention."""
     return C.ohlc_hourly(silver_candles(spark, data_dir), close_from="open")
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected results of several jobs, stated as SQL (DuckDB dialect).
 
 Each constant is written independently of the Spark code, straight from the raw
 tables registered as views under their own names (``broker_records``,

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from marketflow.plans import batch, streams
-from marketflow.plans import reference_sql as R
+from marketflow.plans import expected_sql as R
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -77,7 +77,7 @@ STREAM_CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, scale):
+def test_matches_expected_sql(spark, data_root, job, sql, scale):
     data_dir = f"{data_root}/{scale}"
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {scale} tables")
@@ -87,20 +87,20 @@ def test_matches_reference_sql(spark, data_root, job, sql, scale):
 
 
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[job.__name__ for job, _ in STREAM_CASES])
-def test_stream_matches_reference_sql(spark, sf_tiny, job, sql):
+def test_stream_matches_expected_sql(spark, sf_tiny, job, sql):
     frame = job(spark, sf_tiny)
     expected = duckdb_rows(sf_tiny, sql, frame.columns)
     assert_same_rows(frame.collect(), expected, job.__name__)
 
 
-def test_products_silver_matches_reference_sql(spark, sf_small):
+def test_products_silver_matches_expected_sql(spark, sf_small):
     from marketflow.plans.silver import silver_products
     frame = silver_products(spark, sf_small)
     expected = duckdb_rows(sf_small, R.PRODUCTS_SILVER_SQL, frame.columns)
     assert_same_rows(frame.collect(), expected, "products")
 
 
-def test_first_arrival_stream_matches_reference_sql(spark, sf_small):
+def test_first_arrival_stream_matches_expected_sql(spark, sf_small):
     from marketflow.plans import streams
     frame = streams.stream_dedup_trades(spark, sf_small)
     expected = duckdb_rows(sf_small, R.FIRST_ARRIVAL_TRADES_SQL, frame.columns)

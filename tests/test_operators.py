@@ -28,7 +28,7 @@ def trades_frame(spark, price_type="double", size_type="double"):
 
 
 @pytest.mark.parametrize("price_type,size_type", [("double", "double"), ("decimal(18,2)", "decimal(18,10)")])
-def test_trade_summary_matches_original_unit_case(spark, price_type, size_type):
+def test_trade_summary_of_three_trades(spark, price_type, size_type):
     row = T.trade_summary(trades_frame(spark, price_type, size_type)).collect()[0]
     assert (row.buy_trades_count, row.sell_trades_count) == (2, 1)
     assert float(row.total_volume) == 6.0
@@ -52,7 +52,7 @@ def test_day_with_only_buys_has_null_sell_side(spark):
     assert row.sell_volume is None and row.sell_trade_value is None and row.sell_percentage is None
 
 
-def test_vwap_of_original_rows(spark):
+def test_vwap_of_three_trades(spark):
     row = T.vwap(trades_frame(spark), "day").collect()[0]
     assert row.vwap == pytest.approx(670 / 6)
 
@@ -65,7 +65,7 @@ def test_fifteen_minute_buckets_are_half_open(spark):
     assert starts == [TS(2024, 1, 1, 10, 0), TS(2024, 1, 1, 10, 15)]
 
 
-def test_market_summary_matches_original_unit_case(spark):
+def test_market_summary_of_three_snapshots(spark):
     products = spark.createDataFrame(
         [("BTC-USD", TS(2026, 7, 3, 10, 0), 60000.0), ("BTC-USD", TS(2026, 7, 3, 10, 5), 60500.0),
          ("ETH-USD", TS(2026, 7, 3, 10, 6), 2000.0)], "product_id string, ingested_at timestamp, price double")
@@ -78,7 +78,7 @@ def test_market_summary_matches_original_unit_case(spark):
     assert (rows["BTC-USD"].price, rows["BTC-USD"].max_bid, rows["BTC-USD"].max_ask) == (60500.0, 60500.0, 60520.0)
 
 
-def test_time_dimension_matches_original_unit_case(spark):
+def test_time_dimension_calendar_parts(spark):
     frame = spark.createDataFrame([("1049502707", TS(2026, 7, 3, 10, 0)), ("1", TS(2024, 1, 7, 9, 30))],
                                   "trade_id string, trade_timestamp timestamp")
     rows = {r.trade_id: r for r in time_dimension(frame, with_weekday=True).collect()}
@@ -95,7 +95,7 @@ def candles_frame(spark, extra=()):
                                        "high double, low double, close double, volume double")
 
 
-def test_hourly_bar_and_original_close(spark):
+def test_hourly_bar_and_open_as_close(spark):
     bars = {r.time_hour: r for r in C.ohlc_hourly(candles_frame(spark)).collect()}
     ten = bars[TS(2024, 1, 1, 10)]
     assert (ten.open_price, ten.high_price, ten.low_price, ten.close_price, ten.hourly_volume) == (10, 15, 9, 14, 3)

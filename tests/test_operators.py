@@ -135,6 +135,8 @@ def parsed(spark, texts):
 
 
 def test_trade_parsing_edges(spark):
+    # made-up envelopes: a large size, a price to round, an empty list, a deliberately
+    # truncated text and a wrongly cased type
     rows = parsed(spark, [envelope([trade(size="150"), trade(trade_id="8", price="1.005")]),
                           envelope([]), envelope([trade()])[:40], envelope([trade()], event_type="Ticker")]).collect()
     assert len(rows) == 2

@@ -13,6 +13,7 @@ from marketflow.streaming.runner import finish, rule_counts
 
 
 def test_kafka_options_bound_batches_and_fail_on_loss():
+    # host, topic and secret are made up for the test
     options = kafka_options("broker:9093", "feed", secret="made-up-secret")
     assert options["maxOffsetsPerTrigger"] == "4500"
     assert options["startingOffsets"] == "earliest"

@@ -23,7 +23,7 @@ from marketflow.streaming import gold as G
 from marketflow.streaming import incremental as I
 from marketflow.streaming.medallion import (
     GOLD_TABLES, Layout, export_topic, land_and_split, land_raw, raw_stream, read_silver, refresh_gold,
-    run_pipeline, silver_rows, start_raw_stream, start_silver_stream, table_counts,
+    run_medallion_layers, silver_rows, start_raw_stream, start_silver_stream, table_counts,
 )
 from marketflow.streaming.runner import finish, rule_counts, write_stream
 from marketflow.operators.monitoring import capture_partition
@@ -77,7 +77,7 @@ def build_products_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, three silver and four gold tables in dependency order; their row counts."""
     layout = _layout(spark, data_dir, "medallion")
-    paths = run_pipeline(spark, layout)
+    paths = run_medallion_layers(spark, layout)
     return table_counts(spark, {name: paths[name] for name in ("raw", "trades", "candles", "products", *GOLD_TABLES)})
 
 

@@ -207,7 +207,7 @@ def refresh_gold(spark: SparkSession, layout: Layout, skip: set[str] = frozenset
     return paths
 
 
-def run_pipeline(spark: SparkSession, layout: Layout, strict: bool = True) -> dict[str, str]:
+def run_medallion_layers(spark: SparkSession, layout: Layout, strict: bool = True) -> dict[str, str]:
     """Raw, then the three silver streams, then the gold tables whose inputs changed.
 
     A gold table is recomputed only when one of its silver inputs committed new rows

@@ -150,17 +150,17 @@ def test_late_trade_rewrites_only_its_day(spark):
 
 
 def test_second_run_without_input_changes_no_table(spark):
-    from marketflow.streaming.medallion import run_pipeline
+    from marketflow.streaming.medallion import run_medallion_layers
 
     layout = _topic(spark, [_ticker([_trade("1", "0.5")]), _product("5"),
                             {"event_type": "candle", "product_id": "ETH-USD", "ingested_at": "2024-01-01T10:00:05",
                              "payload": {"start": "1704103200", "open": "1", "high": "2", "low": "1", "close": "2",
                                          "volume": "3"}}])
-    paths = run_pipeline(spark, layout)
+    paths = run_medallion_layers(spark, layout)
     assert set(paths) == {"raw", "trades", "candles", "products", "trade_summary", "ohlc_hourly",
                           "market_summary", "dim_time"}
     before = _files(layout.root)
-    run_pipeline(spark, layout)
+    run_medallion_layers(spark, layout)
     after = _files(layout.root)
     assert {p: v for p, v in after.items() if "_checkpoints" not in p} == \
         {p: v for p, v in before.items() if "_checkpoints" not in p}

@@ -279,3 +279,43 @@ def test_forecast_evaluation_hides_each_products_last_hour(spark):
         assert row.forecast_volume == pytest.approx(expected)
         assert row.actual_volume == series[-1] and row.naive_volume == series[-2]
         assert math.isclose(row.model_error, abs(expected - series[-1]))
+
+
+def _strict_json(text):
+    def reject(token):
+        raise ValueError(token)
+    return json.loads(text, parse_constant=reject)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_discover_schemas_on_real_records_matches_brute_force(spark, data_root, scale):
+    import os
+
+    import duckdb
+
+    from marketflow.plans import batch
+
+    data_dir = f"{data_root}/{scale}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables")
+    records = duckdb.sql(f"""SELECT DISTINCT "partition", "offset", value
+                             FROM read_parquet('{data_dir}/broker_records.parquet')""").fetchall()
+    expected = {}
+    for _, _, value in records:
+        if value is None:
+            continue
+        try:
+            doc = _strict_json(bytes(value).decode("utf-8"))
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        group = doc.get("event_type") if isinstance(doc.get("event_type"), str) else "<none>"
+        paths = {}
+        _walk(doc, None, paths)
+        for path, kinds in paths.items():
+            types, count = expected.get((group, path), (set(), 0))
+            expected[(group, path)] = (types | kinds, count + 1)
+    actual = {(r.event_type, r.field_path): (set(r.json_types), r.messages)
+              for r in batch.discover_schemas(spark, data_dir).collect()}
+    assert actual == expected

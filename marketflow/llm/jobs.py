@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marketflow.llm.importance import Models, fit_models, resample
 from marketflow.llm.phrase_index import build_index, find_phrases
 from marketflow.llm.repeated_passages import remove_repeated_passages
 
@@ -12,6 +13,19 @@ def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFr
     return spark.read.parquet(f"{folder}/{name}.parquet").select(*columns)
 
 
+def quality_models(spark: SparkSession, folder: str, docs: DataFrame) -> Models:
+    """Models of labelled documents; the target is good quality without toxic language."""
+    labels = _table(spark, folder, "labels", "doc_id", "quality", "toxic")
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    return fit_models(docs, labels.select("doc_id", kind.alias("kind")), "good")
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each document for a corpus of good, non-toxic texts, and whether resampling takes it."""
+    docs = _table(spark, folder, "documents", "doc_id", "text")
+    return resample(docs, quality_models(spark, folder, docs)).select("doc_id", "log_importance", "sampled")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words each document loses because an earlier one has the same 50-word passage, and a digest of the rest."""
     docs = _table(spark, folder, "documents", "doc_id", "text")

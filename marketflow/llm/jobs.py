@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marketflow.llm.importance import Models, fit_models, resample
 from marketflow.llm.phrase_index import build_index, find_phrases
 from marketflow.llm.repeated_passages import remove_repeated_passages
+from marketflow.llm.url_rules import judge_urls, mine_rules
+from marketflow.llm.vector_neighbours import vector_neighbours
+
+#: Host, path and verdict of the fixed URL rules.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -42,3 +47,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.col("rank").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the fixed rules, else by rules mined from labelled pages."""
+    pages = _table(spark, folder, "pages", "page_id", "url")
+    labels = _table(spark, folder, "labels", "doc_id", "quality", "toxic")
+    rejected = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    mined = mine_rules(pages, labels.select(F.col("doc_id").alias("page_id"), rejected.alias("rejected")))
+    return judge_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string"), mined)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many others each embedding is nearly equal to, and which one stands for its group."""
+    return vector_neighbours(_table(spark, folder, "embeddings", "vec_id", "embedding")).select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"),
+    )

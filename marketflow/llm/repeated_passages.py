@@ -156,14 +156,14 @@ def remove_repeated_passages(
         runs.join(shared.select("anchor"), "anchor")
         .groupBy("rank", "text_key").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     )
-    windows = (
+    windows = (  # takes the same columns of rows as the last join does, so that both read one exchange
         rows.join(stretches, ["rank", "text_key"], "left")
-        .select("rank", "text_key", F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs")
+        .select("rank", "text_key", F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs", "others")
         .mapInArrow(_window_rows(size), "window long, rank long, text_key int, place int")
     )
-    origin = windows.groupBy("window").agg(F.min("rank").alias("origin"), F.max("rank").alias("last")).where("origin < last")
+    origin = windows.groupBy("window").agg(F.min("rank").alias("origin"))
     places = (
-        windows.join(origin.select("window", "origin"), "window").where("rank > origin")
+        windows.join(origin, "window").where("rank > origin")
         .groupBy("rank", "text_key").agg(F.collect_list("place").alias("places"))
     )
     cut = with_arrays(

@@ -19,7 +19,7 @@ from marketflow.llm.rows import lists, ranges, row_rank
 from marketflow.llm.words import LOWER, NOT_ALPHANUMERIC, split, text_chunks, window_starts, word_hashes
 
 #: Bytes of text in one row of the index; a longer text has a row of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 _INDEX = """ranks array<long>, text_keys array<int>, first_word array<int>,
     terms binary, term_counts binary, positions binary"""

@@ -9,8 +9,8 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach, from a table of links between longs `a` and `b`.
 
     Returns `id` and `component` for every id that has a link to another one. Large-star and small-star steps take
-    turns until nothing changes; their number grows with the logarithm of the longest chain. Every step is
-    checkpointed, so that lost executors cost one step at most and the plan stays short. The table never holds more
+    turns until nothing changes; their number grows with the logarithm of the longest chain. Every pair of steps is
+    checkpointed, so that lost executors cost one pair at most and the plan stays short. The table never holds more
     rows than the given links plus one for each id.
     """
     def tidy(pairs: DataFrame) -> DataFrame:
@@ -25,15 +25,13 @@ def components(links: DataFrame) -> DataFrame:
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first())
 
-    pairs = tidy(links).checkpoint()
-    before = None
+    pairs, before = tidy(links).checkpoint(), None
     while (now := state(pairs)) != before:
         before = now
         both = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        pairs = star(both.where("b > a"), least).checkpoint()
-        least = pairs.groupBy("a").agg(F.min("b").alias("least"))
-        pairs = star(pairs, least).checkpoint()
+        pairs = star(both.where("b > a"), least)
+        pairs = star(pairs, pairs.groupBy("a").agg(F.min("b").alias("least"))).checkpoint()
     return pairs.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(
         pairs.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marketflow.llm.importance import Models, fit_models, resample
 from marketflow.llm.phrase_index import build_index, find_phrases
 from marketflow.llm.repeated_passages import remove_repeated_passages
+from marketflow.llm.shingle_join import similar_documents
 from marketflow.llm.url_rules import judge_urls, mine_rules
 from marketflow.llm.vector_neighbours import vector_neighbours
 
@@ -63,3 +64,10 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_neighbours(_table(spark, folder, "embeddings", "vec_id", "embedding")).select(
         F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each document's set of five-word sequences, and the group of near copies that it belongs to."""
+    return similar_documents(_table(spark, folder, "documents", "doc_id", "text")).select(
+        F.col("rank").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+    )

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from marketflow.llm.rows import fresh, with_arrays
+from marketflow.llm.rows import fresh, lists, with_arrays
 from marketflow.llm.words import SPACES, split, text_chunks, word_hashes
 
 #: Hash buckets of the models.
@@ -44,6 +44,7 @@ class Models:
     log_probability: np.ndarray
     log_share: np.ndarray
     target: int
+    kinds: list[str]
 
 
 def fit_models(
@@ -95,7 +96,7 @@ def fit_models(
     least = max(SIGNIFICANT, CORRELATED * np.sqrt(size.sum()))
     departs = np.abs(having - expected) > least * np.sqrt(expected * (1 - share) + 0.5)
     own = (words + PRIOR_WORDS * common) / (words.sum(axis=1, keepdims=True) + PRIOR_WORDS)
-    return Models(np.log(np.where(departs, own, common)).astype(np.float32), np.log(share[:, 0]), kinds.index(target))
+    return Models(np.log(np.where(departs, own, common)).astype(np.float32), np.log(share[:, 0]), kinds.index(target), kinds)
 
 
 def with_log_importance(docs: DataFrame, models: Models, name: str, text_column: str = "text") -> DataFrame:
@@ -115,6 +116,24 @@ def with_log_importance(docs: DataFrame, models: Models, name: str, text_column:
     return with_arrays(docs, work, f"`{name}` double")
 
 
+def with_kind_probabilities(docs: DataFrame, models: Models, name: str, count: str, text_column: str = "text") -> DataFrame:
+    """Add each text's probability of every kind, as an array in the order of models.kinds, and its number of words."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def work(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        m, shares, words = shared.value, [np.zeros((0, len(models.kinds)))], [np.zeros(0, dtype=np.int64)]
+        for _, _, data, offsets in text_chunks(batch.column(text_column)):
+            buckets, at = _features(data, offsets)
+            sums = np.concatenate([np.zeros((len(m.kinds), 1)), np.cumsum(m.log_probability[:, buckets], axis=1, dtype=np.float64)], axis=1)
+            raw = (sums[:, at[1:]] - sums[:, at[:-1]] + m.log_share[:, None]).T
+            shares.append(np.exp(raw - np.logaddexp.reduce(raw, axis=1, keepdims=True)))
+            words.append(split(data, offsets, SPACES).counts())
+        table = np.concatenate(shares)
+        return {name: lists(np.full(len(table), table.shape[1]), pa.array(table.ravel())), count: pa.array(np.concatenate(words))}
+
+    return with_arrays(docs, work, f"`{name}` array<double>, `{count}` long")
+
+
 def gumbel(*ids: str | Column, seed: int = 0) -> Column:
     """Standard Gumbel noise that depends on the ids and the seed alone, so that a repeated task draws it again."""
     uniform = (F.shiftrightunsigned(F.xxhash64(*ids, F.lit(seed)), 11) + 0.5) / float(1 << 53)

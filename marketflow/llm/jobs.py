@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketflow.llm.importance import Models, fit_models, resample
+from marketflow.llm.mixing import mix
+from marketflow.llm.page_text import extract_page_text
 from marketflow.llm.phrase_index import build_index, find_phrases
 from marketflow.llm.repeated_passages import remove_repeated_passages
 from marketflow.llm.shingle_join import similar_documents
@@ -14,6 +16,9 @@ from marketflow.llm.vector_neighbours import vector_neighbours
 #: Host, path and verdict of the fixed URL rules.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
+#: Share of the mixture's words by language.
+LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
+
 
 def _table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet").select(*columns)
@@ -71,3 +76,14 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents(_table(spark, folder, "documents", "doc_id", "text")).select(
         F.col("rank").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page."""
+    return extract_page_text(_table(spark, folder, "pages", "page_id", "url", "html"))
+
+
+def language_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to take each document so that languages reach their shares of all words."""
+    docs = _table(spark, folder, "documents", "doc_id", "text", "lang")
+    return mix(docs, docs.select("doc_id", F.col("lang").alias("kind")), LANGUAGE_TARGETS).select("doc_id", "lang", "n_tokens", "rate")

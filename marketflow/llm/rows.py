@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 #: Stands for a missing id: smaller than any other.
@@ -62,3 +63,14 @@ def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     total = int(length.sum())
     jump = np.repeat(start - np.concatenate([[0], np.cumsum(length)[:-1]]), length) if len(length) else np.zeros(0, int)
     return jump.astype(np.int64) + np.arange(total)
+
+
+def compressed(texts: pa.Array) -> pa.Array:
+    """Each text as Zstandard bytes, so that whole texts take less room on their way between tasks."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([None if t is None else pack(t.encode()) for t in texts.to_pylist()], pa.binary())
+
+
+def uncompressed(packed: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([None if p is None else unpack(p).decode() for p in packed.to_pylist()], pa.string())

@@ -10,6 +10,7 @@ from marketflow.llm.page_text import extract_page_text
 from marketflow.llm.phrase_index import build_index, find_phrases
 from marketflow.llm.repeated_passages import remove_repeated_passages
 from marketflow.llm.shingle_join import similar_documents
+from marketflow.llm.suffix_repeats import remove_repeated_strings
 from marketflow.llm.url_rules import judge_urls, mine_rules
 from marketflow.llm.vector_neighbours import vector_neighbours
 
@@ -87,3 +88,10 @@ def language_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often to take each document so that languages reach their shares of all words."""
     docs = _table(spark, folder, "documents", "doc_id", "text", "lang")
     return mix(docs, docs.select("doc_id", F.col("lang").alias("kind")), LANGUAGE_TARGETS).select("doc_id", "lang", "n_tokens", "rate")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes each document loses because a 200-byte string around them occurs elsewhere, and a digest of the rest."""
+    return remove_repeated_strings(_table(spark, folder, "documents", "doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -17,14 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from marketflow.llm.components import components
-from marketflow.llm.rows import ranges, row_rank
+from marketflow.llm.rows import compressed, ranges, row_rank, uncompressed, with_arrays
 from marketflow.llm.words import LOWER, SPACES, mix, split, text_chunks, window_hashes, window_starts, word_hashes
 from marketflow.sources.tables import new_workspace
 
 #: Global orders that must all bring a pair together.
 ORDERS = 3
-#: Share of the hash range whose n-grams come first in every order; their frequencies are counted.
-COUNTED = 0.25
+#: Two ranges of hashes, [0, COUNTED) and [COUNTED, 2 * COUNTED), hold the n-grams that come first in every order.
+#: Only their frequencies are counted. Each has a quarter of all n-grams.
+COUNTED = np.uint64(1 << 62)
 #: Times that each bucket compares its members with one of them, before the pairs left between groups are compared.
 PIVOTS = 3
 
@@ -51,41 +52,37 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndar
         yield first, end, text[new], shingles[new]
 
 
-def _prefix_length(n, percent: int):
-    """How many n-grams of a set of n may come before the first shared one, and that one."""
-    return n - -(-n * percent // 100) + 1
-
-
-def _measure(size: int, percent: int, counted: int):
-    """Size and fingerprint of each set, and how many of its n-grams are counted."""
+def _measure(size: int):
+    """Size and fingerprint of each set, and how many of its n-grams lie in either counted range."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, text, shingles in shingle_sets(batch.column("text"), size):
                 at = np.searchsorted(text, np.arange(end - first + 1))
-                total = [np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + np.uint64(k)), dtype=np.uint64)]) for k in (1, 2)]
-                below = np.concatenate([[0], np.cumsum(shingles < counted)])
+                sums = [mix(shingles + np.uint64(k)) for k in (1, 2)] + [shingles < COUNTED, (shingles >= COUNTED) & (shingles < 2 * COUNTED)]
+                total = [np.concatenate([[0], np.cumsum(x.astype(np.uint64), dtype=np.uint64)]).astype(np.uint64) for x in sums]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("rank")[first:end], pa.array(np.diff(at))]
-                    + [pa.array((t[at[1:]] - t[at[:-1]]).view(np.int64)) for t in total] + [pa.array(below[at[1:]] - below[at[:-1]])],
-                    ["rank", "n", "h1", "h2", "n_counted"],
+                    [batch.column("rank")[first:end], pa.array(np.diff(at))] + [pa.array((t[at[1:]] - t[at[:-1]]).view(np.int64)) for t in total],
+                    ["rank", "n", "h1", "h2", "n_low", "n_high"],
                 )
 
     return work
 
 
-def _first_shingles(size: int, percent: int, counted: int):
-    """The n-grams of each set in the counted range, and more where the prefix is longer."""
+def _shingles(size: int, percent: int, low: bool):
+    """Each set's n-grams in the low or the high counted range; with the low ones more where the prefix is longer."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, text, shingles in shingle_sets(batch.column("text"), size):
+            texts = batch.column("text") if "text" in batch.schema.names else uncompressed(batch.column("packed"))
+            for first, end, text, shingles in shingle_sets(texts, size):
                 at = np.searchsorted(text, np.arange(end - first + 1))
-                n = np.diff(at)
-                below = np.concatenate([[0], np.cumsum(shingles < counted)])
-                take = np.where(n > 0, np.maximum(below[at[1:]] - below[at[:-1]], _prefix_length(n, percent)), 0)
+                n, below, twice = np.diff(at), *(np.concatenate([[0], np.cumsum(shingles < k * COUNTED)]) for k in (1, 2))
+                below, twice = below[at[1:]] - below[at[:-1]], twice[at[1:]] - twice[at[:-1]]
+                prefix = n - -(-n * percent // 100) + 1
+                start, take = (at[:-1], np.where(n > 0, np.maximum(below, prefix), 0)) if low else (at[:-1] + below, twice - below)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(shingles[ranges(at[:-1], take)].view(np.int64)),
+                    pa.array(shingles[ranges(start, take)].view(np.int64)),
                     pa.array(np.repeat(batch.column("rank")[first:end].to_numpy(), take)),
                 ], ["shingle", "rank"])
 
@@ -106,7 +103,7 @@ def _similar(size: int, percent: int):
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                (row_a, a), (row_b, b) = counts(batch.column("text_a")), counts(batch.column("text_b"))
+                (row_a, a), (row_b, b) = counts(uncompressed(batch.column("packed_a"))), counts(uncompressed(batch.column("packed_b")))
                 row, both = np.concatenate([row_a, row_b]), np.concatenate([a, b])
                 order = np.lexsort((both, row))
                 row, both = row[order], both[order]
@@ -134,35 +131,48 @@ def similar_documents(
     compared with one member, the pivot, so a group of thousands of near copies needs thousands of comparisons, not
     millions. Pairs of a bucket that are then still in different groups are all compared, so no link is lost.
     """
-    spark = docs.sparkSession
-    counted = int(COUNTED * (1 << 64))
+    spark, workspace = docs.sparkSession, new_workspace(docs.sparkSession, "similar_documents")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{workspace}/{name}")
+        return spark.read.parquet(f"{workspace}/{name}")
+
     texts = docs.select(row_rank(id_column).alias("rank"), F.col(text_column).alias("text"))
-    sets = texts.mapInArrow(_measure(size, percent, counted), "rank long, n long, h1 long, h2 long, n_counted long").checkpoint()
+    sets = texts.mapInArrow(_measure(size), "rank long, n long, h1 long, h2 long, n_low long, n_high long").checkpoint()
     classes = sets.where("n > 0").groupBy("h1", "h2").agg(F.min("rank").alias("first"))
-
-    first = texts.mapInArrow(_first_shingles(size, percent, counted), "shingle long, rank long")
-    frequency = first.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    # hashes are unsigned, so the counted range is [0, counted)
-    is_counted = F.col("shingle").between(0, counted - 1)
-    shared = first.join(frequency, "shingle").groupBy("rank").agg(
-        F.collect_list(F.when(is_counted, F.struct("frequency", "shingle"))).alias("counted"),
-        F.collect_list(F.when(~is_counted, F.col("shingle"))).alias("later"),
+    members = sets.join(classes.select(F.col("first").alias("rank")), "rank", "left_semi").dropDuplicates(["rank"])
+    #: N-grams that may come before the first shared one.
+    spare = F.col("n") - F.ceil(F.col("n") * percent / 100)
+
+    def shared(shingles: DataFrame) -> DataFrame:
+        return shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"), "shingle")
+
+    # documents stay while the n-grams that no other has, which come first in every order, leave room in the prefix
+    high = shared(texts.mapInArrow(_shingles(size, percent, low=False), "shingle long, rank long")).groupBy("rank").agg(F.count("*").alias("matched"))
+    alone = F.col("n_high") - F.coalesce("matched", F.lit(0))
+    staying = members.join(high, "rank", "left").select("rank", "n", "n_low", alone.alias("alone")).where(F.col("alone") <= spare)
+    packed = with_arrays(texts, lambda batch: {"packed": compressed(batch.column("text"))}, "packed binary", drop=("text",))
+    likely = stored(packed.join(staying, "rank"), "likely")
+
+    is_low = F.col("shingle").between(0, int(COUNTED) - 1)
+    low = shared(likely.select("rank", "packed").mapInArrow(_shingles(size, percent, low=True), "shingle long, rank long")).groupBy("rank").agg(
+        F.collect_list(F.when(is_low, F.struct("frequency", "shingle"))).alias("counted"),
+        F.collect_list(F.when(~is_low, F.col("shingle"))).alias("later"),
     )
-    room = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n_counted") - F.size("counted"))
+    room = F.greatest(spare + 1 - F.col("alone") - (F.col("n_low") - F.size("counted")), F.lit(0)).cast("int")
 
     def prefix(k: int) -> Column:
         keyed = F.transform("counted", lambda x: F.struct(x["frequency"], F.xxhash64(x["shingle"], F.lit(k)).alias("tie"), x["shingle"].alias("shingle")))
-        start = F.transform(F.slice(F.array_sort(keyed), F.lit(1), F.greatest(room, F.lit(0)).cast("int")), lambda x: x["shingle"])
-        return F.concat(start, "later")
+        return F.concat(F.transform(F.slice(F.array_sort(keyed), F.lit(1), room), lambda x: x["shingle"]), "later")
 
-    workspace = new_workspace(spark, "similar_documents")
-    chosen = (
-        shared.join(sets.join(classes.select(F.col("first").alias("rank")).distinct(), "rank", "left_semi").dropDuplicates(["rank"]), "rank")
-        .select("rank", "n", *(prefix(k).alias(f"prefix_{k}") for k in range(ORDERS))).where(F.size("prefix_0") > 0)
-    )
-    chosen.join(texts, "rank").write.parquet(f"{workspace}/candidates")
-    candidates = spark.read.parquet(f"{workspace}/candidates")
-    buckets = candidates.select("rank", "n", F.explode("prefix_0").alias("shingle"))
+    prefixes = [prefix(0).alias("prefix_0")] + [F.transform(prefix(k), lambda x: F.hash(x)).alias(f"prefix_{k}") for k in range(1, ORDERS)]
+    chosen = stored(likely.join(low, "rank").select("rank", "n", "packed", *prefixes).where(F.size("prefix_0") > 0), "chosen")
+    candidates = chosen.drop("prefix_0")
+    # of n-grams that the same documents have in their prefixes, one makes a bucket
+    entries = chosen.select("rank", F.explode("prefix_0").alias("shingle"))
+    alike = entries.groupBy("shingle").agg(F.count("*").alias("size"), *(F.sum(F.xxhash64("rank", F.lit(k)) % (1 << 40)).alias(f"sum_{k}") for k in (0, 1)))
+    kept = alike.where("size > 1").groupBy("size", "sum_0", "sum_1").agg(F.min("shingle").alias("shingle"))
+    buckets = stored(entries.join(kept.select("shingle"), "shingle"), "buckets")
 
     def compared(pairs: DataFrame) -> DataFrame:
         """Links among pairs that pass the size filter and all orders."""
@@ -172,7 +182,7 @@ def similar_documents(
         near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
         for condition in (near, *overlap):
             joined = joined.where(condition)
-        return joined.select("a", "b", "text_a", "text_b").mapInArrow(_similar(size, percent), "a long, b long")
+        return joined.select("a", "b", "packed_a", "packed_b").mapInArrow(_similar(size, percent), "a long, b long")
 
     def placed(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Members of buckets with several groups, and of them those outside their bucket's largest group."""

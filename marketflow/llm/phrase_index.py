@@ -100,7 +100,7 @@ def _search(phrases: Phrases | None, slop: int):
         at = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
         postings = np.repeat(np.arange(len(terms), dtype=np.int64) << 32, counts) | positions
         term = np.minimum(np.searchsorted(terms, phrases.words), max(0, len(terms) - 1))
-        frequency = np.where(terms[term] == phrases.words, counts[term], 0) if len(terms) else np.zeros(len(phrases.words), int)
+        frequency = np.where(terms[term] == phrases.words, counts[term].astype(np.int64), 0) if len(terms) else np.zeros(len(phrases.words), int)
         # frequencies of each phrase's words, padded behind its end so that padding sorts last
         place = np.arange(phrases.length.max(initial=1))
         inside = place < phrases.length[:, None]

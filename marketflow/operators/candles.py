@@ -135,17 +135,21 @@ def fit_volume_autoregression(pairs: DataFrame) -> DataFrame:
 
 
 def forecast_next_hour(bars: DataFrame, volume: str = "hourly_volume") -> DataFrame:
-    """Each product's volume forecast for the hour after its latest bar."""
+    """Each product's volume forecast for the hour after its latest bar.
+
+    A product without two consecutive hours has nothing to learn from: its latest volume is the forecast.
+    """
     model = fit_volume_autoregression(volume_lag_pairs(bars, volume))
     last = (bars.where(F.col("time_hour").isNotNull() & (F.col(volume) >= 0))
             .groupBy("product_id")
             .agg(F.max_by(F.struct("time_hour", volume), "time_hour").alias("b"))
             .select("product_id", F.col("b.time_hour").alias("last_hour"), F.col(f"b.{volume}").alias("last_volume")))
     predicted = F.expm1(F.col("intercept") + F.col("slope") * F.log1p(F.col("last_volume")))
-    return (last.join(model, "product_id", "inner")
+    predicted = F.coalesce(predicted, F.col("last_volume"))
+    return (last.join(model, "product_id", "left")
             .select("product_id", (F.col("last_hour") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
                     "last_hour", "last_volume", F.greatest(predicted, F.lit(0.0)).alias("forecast_volume"),
-                    "training_pairs", "slope", "intercept"))
+                    F.coalesce("training_pairs", F.lit(0)).alias("training_pairs"), "slope", "intercept"))
 
 
 def evaluate_forecast(bars: DataFrame, volume: str = "hourly_volume") -> DataFrame:

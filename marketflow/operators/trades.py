@@ -137,7 +137,9 @@ def buy_sell_imbalance(trades: DataFrame, unit: str = "hour") -> DataFrame:
 
 def top_products_daily(summary: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products with the highest notional per day (ties by product id)."""
-    notional = (F.coalesce("buy_trade_value", F.lit(0)) + F.coalesce("sell_trade_value", F.lit(0)))
+    # one digit less than the result, so that adding keeps all twelve decimals
+    buy, sell = (F.coalesce(side, F.lit(0)).cast("decimal(37,12)") for side in ("buy_trade_value", "sell_trade_value"))
+    notional = buy + sell
     ranked = Window.partitionBy("trade_day").orderBy(F.col("notional").desc(), F.col("product_id").asc())
     return (summary.where(F.col("trade_day").isNotNull())
             .select("trade_day", "product_id", notional.cast(VALUE_TYPE).alias("notional"), "total_volume")

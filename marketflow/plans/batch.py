@@ -156,8 +156,8 @@ def trade_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
                .where(F.col("low").isNotNull() & F.col("high").isNotNull())
                .select("product_id", "start", "low", "high"))
     price = F.col("price").cast("double")
-    deviation = (F.when(price < F.col("low"), (F.col("low") - price) / F.col("low"))
-                 .otherwise((price - F.col("high")) / F.col("high")))
+    deviation = (F.when(price < F.col("low"), F.try_divide(F.col("low") - price, F.col("low")))
+                 .otherwise(F.try_divide(price - F.col("high"), F.col("high"))))
     return (trades.join(candles, ["product_id", "start"], "inner")
             .where((price < F.col("low")) | (price > F.col("high")))
             .select("product_id", "trade_id", "trade_timestamp", price.alias("price"), "low", "high",

@@ -22,7 +22,7 @@ from marketflow.sources.tables import new_workspace
 from marketflow.streaming import gold as G
 from marketflow.streaming import incremental as I
 from marketflow.streaming.medallion import (
-    GOLD_TABLES, Layout, export_topic, land_and_split, land_raw, raw_stream, read_silver, refresh_gold,
+    GOLD_TABLES, SILVER_TABLES, Layout, export_topic, land_and_split, raw_stream, read_silver, refresh_gold,
     run_medallion_layers, silver_rows, start_raw_stream, start_silver_stream, table_counts,
 )
 from marketflow.streaming.runner import finish, rule_counts, write_stream
@@ -89,28 +89,24 @@ def restart_streams_after_stop(spark: SparkSession, data_dir: str, stop_after_ba
     has reported ``stop_after_batches`` progress updates — possibly in the middle of
     the next batch; the silver streams read the raw table ``raw_files_per_batch``
     files at a time so that they have several batches to interrupt.  The restart,
-    from the same checkpoint, drains the rest.  The final tables must equal an
-    uninterrupted run.
+    from the same checkpoint, drains the rest.  The final tables equal those of an
+    uninterrupted run.  A silver stream that fails is raised after the others ended.
     """
     layout = _layout(spark, data_dir, "restart")
-    _stop_part_way(_continuous(spark, layout, "raw", raw_files_per_batch), stop_after_batches)
+    _stop_part_way(start_raw_stream(spark, layout, continuous=True), stop_after_batches)
     finish(start_raw_stream(spark, layout))
-    for table in ("trades", "candles", "products"):
-        _stop_part_way(_continuous(spark, layout, table, raw_files_per_batch), stop_after_batches)
-        finish(start_silver_stream(spark, layout, table))
-    return table_counts(spark, {"raw": layout.raw, **{t: layout.silver(t) for t in ("trades", "candles", "products")}})
-
-
-def _continuous(spark: SparkSession, layout: Layout, table: str, raw_files_per_batch: int):
-    """The same query as the available-now run, on a processing-time trigger."""
-    if table == "raw":
-        frame = land_raw(replay_stream(spark, layout.topic, BROKER_SCHEMA))
-        path, checkpoint = layout.raw, layout.checkpoint("raw")
-    else:
-        frame = silver_rows(raw_stream(spark, layout, raw_files_per_batch), table)
-        path, checkpoint = layout.silver(table), layout.checkpoint(f"silver_{table}")
-    return (frame.writeStream.format("parquet").outputMode("append").option("path", path)
-            .option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start())
+    failures = []
+    for table in SILVER_TABLES:
+        def silver(continuous: bool, table=table):
+            return start_silver_stream(spark, layout, table, raw_stream(spark, layout, raw_files_per_batch), continuous)
+        try:
+            _stop_part_way(silver(continuous=True), stop_after_batches)
+            finish(silver(continuous=False))
+        except Exception as error:
+            failures.append(error)
+    if failures:
+        raise failures[0]
+    return table_counts(spark, {"raw": layout.raw, **{t: layout.silver(t) for t in SILVER_TABLES}})
 
 
 def _stop_part_way(query, batches: int) -> None:

@@ -82,12 +82,13 @@ def land_raw(records: DataFrame, dedupe: bool = False) -> DataFrame:
 
 
 def start_raw_stream(spark: SparkSession, layout: Layout, source: DataFrame | None = None,
-                     dedupe: bool = False):
+                     dedupe: bool = False, continuous: bool = False):
     """Starts the landing stream from the exported topic (or ``source``) into ``raw/``."""
     use_utc(spark)
     progress_log(spark)
     records = source if source is not None else replay_stream(spark, layout.topic, BROKER_SCHEMA)
-    return write_stream(land_raw(records, dedupe), layout.raw, layout.checkpoint("raw"), "raw")
+    return write_stream(land_raw(records, dedupe), layout.raw, layout.checkpoint("raw"), "raw",
+                        continuous=continuous)
 
 
 def raw_stream(spark: SparkSession, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
@@ -127,13 +128,14 @@ def with_day(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumn(day, F.to_date(clock))
 
 
-def start_silver_stream(spark: SparkSession, layout: Layout, table: str, raw: DataFrame | None = None):
+def start_silver_stream(spark: SparkSession, layout: Layout, table: str, raw: DataFrame | None = None,
+                        continuous: bool = False):
     use_utc(spark)
     progress_log(spark)
     source = raw if raw is not None else raw_stream(spark, layout)
     return write_stream(with_day(silver_rows(source, table), table), layout.silver(table),
                         layout.checkpoint(f"silver_{table}"), f"silver_{table}",
-                        partition_by=[SILVER_DAY[table][0]])
+                        partition_by=[SILVER_DAY[table][0]], continuous=continuous)
 
 
 def read_silver(spark: SparkSession, layout: Layout, table: str, days: list | None = None) -> DataFrame:

@@ -20,11 +20,15 @@ class StreamRun:
 
 
 def write_stream(frame: DataFrame, path: str, checkpoint: str, name: str,
-                 partition_by: list[str] | None = None) -> StreamingQuery:
-    """Appends ``frame`` to a Parquet table at ``path`` and processes all available input."""
+                 partition_by: list[str] | None = None, continuous: bool = False) -> StreamingQuery:
+    """Appends ``frame`` to a Parquet table at ``path``.
+
+    It ends after all available input, or with ``continuous`` goes on until it is stopped.
+    """
     writer = (frame.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint)
-              .queryName(name).trigger(availableNow=True))
+              .queryName(name))
+    writer = writer.trigger(processingTime="0 seconds") if continuous else writer.trigger(availableNow=True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer.start()

@@ -2,7 +2,7 @@
 
 from marketflow.operators import trades as T
 from marketflow.plans import batch, streams
-from marketflow.plans.silver import silver_trades
+from marketflow.plans.silver import silver_candles, silver_products, silver_trades
 from tests.compare import assert_same_rows
 
 
@@ -35,6 +35,14 @@ def test_restart_gives_uninterrupted_counts(spark, sf_tiny):
     assert counts["trades"] == silver_trades(spark, sf_tiny).count()
 
 
+def test_restart_between_several_batches_loses_nothing(spark, sf_small):
+    counts = {r.table_name: r.row_count for r in
+              streams.restart_streams_after_stop(spark, sf_small, raw_files_per_batch=1).collect()}
+    assert counts["raw"] == batch.decode_records(spark, sf_small).count()
+    for table, rows in (("trades", silver_trades), ("candles", silver_candles), ("products", silver_products)):
+        assert counts[table] == rows(spark, sf_small).count(), table
+
+
 def test_incremental_refresh_equals_full(spark, sf_tiny):
     incremental = streams.refresh_gold_incremental(spark, sf_tiny, increments=2)
     full = T.trade_summary(silver_trades(spark, sf_tiny))

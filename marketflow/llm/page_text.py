@@ -193,9 +193,8 @@ def extract_page_text(pages: DataFrame, url_column: str = "url", html_column: st
         pages.withColumn("_host", url_host(url_column)).withColumn("_hash", F.when(F.length(html_column) > 0, F.xxhash64(html_column))),
         lambda batch: {"_page": compressed(batch.column(html_column))}, "_page binary", drop=(html_column,),
     )
-    ends = packed.where("_hash is not null").groupBy("_host").agg(F.min("_hash").alias("_low"), F.max("_hash").alias("_high"))
-    marked = packed.select("_host", "_hash", "_page").join(ends, "_host").where("_hash = _low or _hash = _high")
-    models = marked.groupBy("_host").agg(F.min_by("_page", "_hash").alias("_a"), F.max_by("_page", "_hash").alias("_b"))
+    # stored, so that the join below has an exchange on both sides and Spark can split a host with many pages
+    models = packed.where("_hash is not null").groupBy("_host").agg(F.min_by("_page", "_hash").alias("_a"), F.max_by("_page", "_hash").alias("_b")).checkpoint()
 
     def work(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         tree = lru_cache(maxsize=64)(lambda packed: parse(uncompressed(pa.array([packed], pa.binary()))[0].as_py()))

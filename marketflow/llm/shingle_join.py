@@ -27,7 +27,7 @@ ORDERS = 3
 #: Only their frequencies are counted. Each has a quarter of all n-grams.
 COUNTED = np.uint64(1 << 62)
 #: Times that each bucket compares its members with one of them, before the pairs left between groups are compared.
-PIVOTS = 3
+PIVOTS = 2
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -89,6 +89,23 @@ def _shingles(size: int, percent: int, low: bool):
     return work
 
 
+def _all_shingles(size: int):
+    """All n-grams of each set."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, text, shingles in shingle_sets(uncompressed(batch.column("packed")), size):
+                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), batch.column("rank")[first:end].take(pa.array(text))], ["shingle", "rank"])
+
+    return work
+
+
+def _own(shingles: DataFrame) -> DataFrame:
+    """How many n-grams each document has that no other has; documents without any are left out."""
+    single = shingles.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("rank").alias("rank")).where("frequency = 1")
+    return single.groupBy("rank").agg(F.count("*").alias("own"))
+
+
 def _similar(size: int, percent: int):
     """Of pairs of texts, those whose sets reach the similarity."""
 
@@ -129,7 +146,10 @@ def similar_documents(
 
     Equal sets are joined by their fingerprints. Within a bucket of documents that share an n-gram, all are first
     compared with one member, the pivot, so a group of thousands of near copies needs thousands of comparisons, not
-    millions. Pairs of a bucket that are then still in different groups are all compared, so no link is lost.
+    millions. The first pivot is the member with the fewest n-grams of its own, which is the closest to an original that
+    all others were made from. Documents of a bucket that are then still in different groups count all n-grams that no
+    other such document has. These can't be in common, so most pairs turn out too different without a look at the texts.
+    All other pairs are compared, so no link is lost.
     """
     spark, workspace = docs.sparkSession, new_workspace(docs.sparkSession, "similar_documents")
 
@@ -148,9 +168,8 @@ def similar_documents(
         return shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"), "shingle")
 
     # documents stay while the n-grams that no other has, which come first in every order, leave room in the prefix
-    high = shared(texts.mapInArrow(_shingles(size, percent, low=False), "shingle long, rank long")).groupBy("rank").agg(F.count("*").alias("matched"))
-    alone = F.col("n_high") - F.coalesce("matched", F.lit(0))
-    staying = members.join(high, "rank", "left").select("rank", "n", "n_low", alone.alias("alone")).where(F.col("alone") <= spare)
+    high = _own(texts.mapInArrow(_shingles(size, percent, low=False), "shingle long, rank long"))
+    staying = members.join(high, "rank", "left").select("rank", "n", "n_low", F.coalesce("own", F.lit(0)).alias("alone")).where(F.col("alone") <= spare)
     packed = with_arrays(texts, lambda batch: {"packed": compressed(batch.column("text"))}, "packed binary", drop=("text",))
     likely = stored(packed.join(staying, "rank"), "likely")
 
@@ -159,17 +178,18 @@ def similar_documents(
         F.collect_list(F.when(is_low, F.struct("frequency", "shingle"))).alias("counted"),
         F.collect_list(F.when(~is_low, F.col("shingle"))).alias("later"),
     )
-    room = F.greatest(spare + 1 - F.col("alone") - (F.col("n_low") - F.size("counted")), F.lit(0)).cast("int")
+    own = F.col("alone") + F.col("n_low") - F.size("counted")
+    room = F.greatest(spare + 1 - own, F.lit(0)).cast("int")
 
     def prefix(k: int) -> Column:
         keyed = F.transform("counted", lambda x: F.struct(x["frequency"], F.xxhash64(x["shingle"], F.lit(k)).alias("tie"), x["shingle"].alias("shingle")))
         return F.concat(F.transform(F.slice(F.array_sort(keyed), F.lit(1), room), lambda x: x["shingle"]), "later")
 
     prefixes = [prefix(0).alias("prefix_0")] + [F.transform(prefix(k), lambda x: F.hash(x)).alias(f"prefix_{k}") for k in range(1, ORDERS)]
-    chosen = stored(likely.join(low, "rank").select("rank", "n", "packed", *prefixes).where(F.size("prefix_0") > 0), "chosen")
-    candidates = chosen.drop("prefix_0")
+    chosen = stored(likely.join(low, "rank").select("rank", "n", own.alias("own"), "packed", *prefixes).where(F.size("prefix_0") > 0), "chosen")
+    candidates, packed_texts = chosen.drop("prefix_0", "own", "packed"), chosen.select("rank", "packed")
     # of n-grams that the same documents have in their prefixes, one makes a bucket
-    entries = chosen.select("rank", F.explode("prefix_0").alias("shingle"))
+    entries = chosen.select("rank", "own", F.explode("prefix_0").alias("shingle"))
     alike = entries.groupBy("shingle").agg(F.count("*").alias("size"), *(F.sum(F.xxhash64("rank", F.lit(k)) % (1 << 40)).alias(f"sum_{k}") for k in (0, 1)))
     kept = alike.where("size > 1").groupBy("size", "sum_0", "sum_1").agg(F.min("shingle").alias("shingle"))
     buckets = stored(entries.join(kept.select("shingle"), "shingle"), "buckets")
@@ -182,27 +202,47 @@ def similar_documents(
         near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
         for condition in (near, *overlap):
             joined = joined.where(condition)
+        for side in "ab":
+            joined = joined.join(packed_texts.select(F.col("rank").alias(side), F.col("packed").alias(f"packed_{side}")), side)
         return joined.select("a", "b", "packed_a", "packed_b").mapInArrow(_similar(size, percent), "a long, b long")
 
     def placed(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Members of buckets with several groups, and of them those outside their bucket's largest group."""
-        now = buckets.join(groups, F.col("rank") == F.col("id"), "left").select("shingle", "rank", F.coalesce("component", "rank").alias("group"))
-        by_group = now.groupBy("shingle", "group").agg(F.count("*").alias("size"), F.min_by("rank", F.xxhash64("rank", F.lit(tried))).alias("pivot"))
+        now = buckets.join(groups, F.col("rank") == F.col("id"), "left").select("shingle", "rank", "own", F.coalesce("component", "rank").alias("group"))
+        order = (F.lit(0) if tried else F.col("own")).cast("long").alias("own"), F.xxhash64("rank", F.lit(tried)).alias("chance"), "rank"
+        by_group = now.groupBy("shingle", "group").agg(F.count("*").alias("size"), F.min(F.struct(*order)).alias("pivot"))
         several = by_group.groupBy("shingle").agg(
-            F.count("*").alias("groups"), F.max_by(F.struct("group", "pivot"), F.struct("size", "group")).alias("largest"),
+            F.count("*").alias("groups"),
+            F.max_by(F.struct("group", F.col("pivot.rank").alias("pivot")), F.struct("size", -F.col("pivot.own"), "group")).alias("largest"),
         ).where("groups > 1")
         members = now.join(several, "shingle")
         return members, members.where(F.col("group") != F.col("largest.group"))
 
+    def left_over(members: DataFrame) -> DataFrame:
+        """Pairs of a bucket's members in different groups that may have enough n-grams in common."""
+        open_texts = packed_texts.join(members.select("rank").distinct(), "rank", "left_semi")
+        sizes = candidates.select("rank", "n").join(_own(open_texts.mapInArrow(_all_shingles(size), "shingle long, rank long")), "rank", "left")
+        sized = members.select("shingle", "rank", "group", (F.col("group") != F.col("largest.group")).alias("outside")).join(
+            sizes.select("rank", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")), "rank",
+        )
+        # those too different from even the smallest member go before pairs are formed
+        smallest = sized.groupBy("shingle").agg(F.min("n").alias("smallest"))
+        able = sized.join(smallest, "shingle").where((100 + percent) * F.col("common") >= percent * (F.col("n") + F.col("smallest"))).drop("smallest").checkpoint()
+        one, other = (able.select([F.col(c).alias(f"{c}_{side}") for c in able.columns]) for side in "ab")
+        both = F.col("n_a") + F.col("n_b")
+        return one.where("outside_a").join(other, (
+            (F.col("shingle_a") == F.col("shingle_b")) & (F.col("group_a") != F.col("group_b"))
+            & (~F.col("outside_b") | (F.col("rank_a") < F.col("rank_b")))
+            & ((100 + percent) * F.least("common_a", "common_b") >= percent * both)
+        )).select(F.col("rank_a").alias("a"), F.col("rank_b").alias("b"))
+
     links, groups = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "id long, component long")
     tried, more = 0, True
     while more:
         members, outside = placed(groups)
         last = tried == PIVOTS
         if last:
-            pairs = outside.select("shingle", F.col("rank").alias("a"), F.col("group").alias("group_a")).join(
-                members.select("shingle", F.col("rank").alias("b"), F.col("group").alias("group_b")), "shingle",
-            ).where("group_a <> group_b")
+            pairs = left_over(members)
         else:
             pairs = outside.select(F.col("rank").alias("a"), F.col("largest.pivot").alias("b"))
         new = compared(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).checkpoint()

@@ -20,9 +20,20 @@ def decode_utf8(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
+#: Follows the text when it is parsed, to show that the parser has read all of it.
+END_OF_TEXT = "end of text"
+
+
 def parse_json(raw: Column) -> Column:
-    """The text as a VARIANT, or NULL when it is not complete, valid JSON."""
-    return F.try_parse_json(raw)
+    """The text as a VARIANT, or NULL when it is not exactly one complete, valid JSON value.
+
+    The parser ignores whatever follows the first value.  So it gets the text as the
+    first element of an array whose second and last element is a marker.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{END_OF_TEXT}"]')))
+    whole = F.filter(F.array(listed), lambda a: (F.try_variant_get(a, "$[1]", "string") == END_OF_TEXT)
+                     & F.try_variant_get(a, "$[2]", "variant").isNull())
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
 
 
 def is_json_object(raw: Column, doc: Column) -> Column:

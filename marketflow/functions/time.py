@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session settings that results depend on, above all the time zone: UTC.
 
     Dates, hour truncation and zone-less timestamp text all depend on the session
     zone, and Spark binds it when a plan is analysed, so call this before building one.
+    JSON objects may repeat a key; the last one counts.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 

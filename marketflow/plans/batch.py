@@ -21,29 +21,29 @@ from marketflow.sources.broker import decode_records as decode_broker
 from marketflow.sources.broker import read_broker_records
 from marketflow.plans.silver import broker_path
 from marketflow.functions.time import use_utc
-from marketflow.sources.tables import shared_dir
+from marketflow.sources.tables import refreshed, shared_dir
 
 
 # --- gold tables -----------------------------------------------------------------------
 
 def gold_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily buy and sell counts, volumes, notional values and volume shares per product."""
-    return T.trade_summary(silver_trades(spark, data_dir))
+    """Daily buy and sell counts, volumes, notional values and volume shares per product; stored as gold_trade_summary."""
+    return refreshed(T.trade_summary(silver_trades(spark, data_dir)), "gold_trade_summary")
 
 
 def gold_ohlc_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly open, high, low, close and volume per product from every polled minute candle."""
-    return C.ohlc_hourly(silver_candles(spark, data_dir))
+    """Hourly open, high, low, close and volume per product from every polled minute candle; stored as gold_ohlc_hourly."""
+    return refreshed(C.ohlc_hourly(silver_candles(spark, data_dir)), "gold_ohlc_hourly")
 
 
 def gold_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's newest snapshot with the highest best bid and ask ever quoted with its trades."""
-    return P.market_summary(silver_products(spark, data_dir), silver_trades(spark, data_dir))
+    """Each product's newest snapshot with its highest best bid and ask ever quoted; stored as gold_market_summary."""
+    return refreshed(P.market_summary(silver_products(spark, data_dir), silver_trades(spark, data_dir)), "gold_market_summary")
 
 
 def gold_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar parts (UTC) of every typed trade's timestamp, for a time dimension."""
-    return time_dimension(silver_trades(spark, data_dir))
+    """Calendar parts (UTC) of every typed trade's timestamp, for a time dimension; stored as gold_dim_time."""
+    return refreshed(time_dimension(silver_trades(spark, data_dir)), "gold_dim_time")
 
 
 def dim_time_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,8 +237,9 @@ def route_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_unrouted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that reach no typed table, with the reason, so they stay visible outside the raw table."""
-    return E.quarantine_unrouted(tagged_records(spark, data_dir, distinct=True).drop("doc", "event_type", "route"))
+    """Records that reach no typed table, with the reason; stored as quarantine, so they stay visible outside the raw table."""
+    records = tagged_records(spark, data_dir, distinct=True).drop("doc", "event_type", "route")
+    return refreshed(E.quarantine_unrouted(records), "quarantine")
 
 
 def sample_per_type(spark: SparkSession, data_dir: str) -> DataFrame:

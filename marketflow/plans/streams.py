@@ -25,7 +25,7 @@ from marketflow.streaming.medallion import (
     GOLD_TABLES, SILVER_TABLES, Layout, export_topic, land_and_split, raw_stream, read_silver, refresh_gold,
     run_medallion_layers, silver_rows, start_raw_stream, start_silver_stream, table_counts,
 )
-from marketflow.streaming.runner import finish, rule_counts, write_stream
+from marketflow.streaming.runner import finish, progress_log, rule_counts, write_stream
 from marketflow.operators.monitoring import capture_partition
 from marketflow.functions.json import decode_utf8, event_type_of, parse_json
 
@@ -163,11 +163,13 @@ def land_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_trades_silver_from_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades table fed from captured files, with the same parsing and rules."""
+    """The trades table fed from captured files, with the same parsing, rules and stored rule counts."""
+    progress_log(spark)
     layout, landed = _land_capture(spark, data_dir, "capture-trades")
     source = spark.readStream.schema(spark.read.parquet(landed).schema).parquet(landed)
     out = layout.silver("trades")
-    finish(write_stream(silver_rows(source, "trades"), out, layout.checkpoint("capture_trades"), "capture_trades"))
+    run = finish(write_stream(silver_rows(source, "trades"), out, layout.checkpoint("capture_trades"), "capture_trades"), spark)
+    rule_counts(spark, run, "trades").write.json(f"{layout.root}/_metrics/trades")
     return spark.read.parquet(out)
 
 

@@ -44,6 +44,21 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def refreshed(rows: DataFrame, name: str) -> DataFrame:
+    """Store the rows as the new state of a table, and return the stored table.
+
+    Each refresh has a folder of its own.  When all rows are there, the session's view
+    ``name`` turns to it: readers never see half a table, and a failed refresh leaves
+    the one before in place.
+    """
+    spark = rows.sparkSession
+    path = new_workspace(spark, name)
+    rows.write.parquet(path)
+    stored = spark.read.parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None for remote storage."""
     if path.startswith("file:"):

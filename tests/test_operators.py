@@ -19,22 +19,23 @@ TS = dt.datetime
 
 
 def trades_frame(spark, price_type="double", size_type="double"):
-    rows = [("BTC-USD", TS(2026, 7, 3, 10, 0), "BUY", 100.0, 2.0),
-            ("BTC-USD", TS(2026, 7, 3, 10, 2), "SELL", 110.0, 1.0),
-            ("BTC-USD", TS(2026, 7, 3, 10, 4), "BUY", 120.0, 3.0)]
+    rows = [("QNT-EUR", TS(2025, 2, 11, 8, 15), "SELL", 25.0, 4.0),
+            ("QNT-EUR", TS(2025, 2, 11, 19, 40), "BUY", 40.0, 1.5),
+            ("QNT-EUR", TS(2025, 2, 11, 23, 59), "SELL", 30.0, 2.0),
+            ("QNT-EUR", TS(2025, 2, 11, 23, 59), "UNKNOWN", 10.0, 0.5)]
     frame = spark.createDataFrame(rows, "product_id string, trade_timestamp timestamp, side string, price double, size double")
     return frame.select("product_id", "trade_timestamp", "side", F.col("price").cast(price_type).alias("price"),
                         F.col("size").cast(size_type).alias("size"))
 
 
 @pytest.mark.parametrize("price_type,size_type", [("double", "double"), ("decimal(18,2)", "decimal(18,10)")])
-def test_trade_summary_of_three_trades(spark, price_type, size_type):
+def test_trade_summary_counts_other_sides_only_in_the_total(spark, price_type, size_type):
     row = T.trade_summary(trades_frame(spark, price_type, size_type)).collect()[0]
-    assert (row.buy_trades_count, row.sell_trades_count) == (2, 1)
-    assert float(row.total_volume) == 6.0
-    assert (float(row.buy_volume), float(row.sell_volume)) == (5.0, 1.0)
-    assert (float(row.buy_trade_value), float(row.sell_trade_value)) == (560.0, 110.0)
-    assert round(row.buy_percentage, 4) == 0.8333 and round(row.sell_percentage, 4) == 0.1667
+    assert (row.buy_trades_count, row.sell_trades_count) == (1, 2)
+    assert float(row.total_volume) == 8.0
+    assert (float(row.buy_volume), float(row.sell_volume)) == (1.5, 6.0)
+    assert (float(row.buy_trade_value), float(row.sell_trade_value)) == (60.0, 160.0)
+    assert (row.buy_percentage, row.sell_percentage) == (0.1875, 0.75)
 
 
 def test_decimal_summary_types(spark):
@@ -52,9 +53,9 @@ def test_day_with_only_buys_has_null_sell_side(spark):
     assert row.sell_volume is None and row.sell_trade_value is None and row.sell_percentage is None
 
 
-def test_vwap_of_three_trades(spark):
+def test_vwap_covers_all_sides(spark):
     row = T.vwap(trades_frame(spark), "day").collect()[0]
-    assert row.vwap == pytest.approx(670 / 6)
+    assert row.vwap == pytest.approx(28.125)
 
 
 def test_fifteen_minute_buckets_are_half_open(spark):
@@ -65,26 +66,27 @@ def test_fifteen_minute_buckets_are_half_open(spark):
     assert starts == [TS(2024, 1, 1, 10, 0), TS(2024, 1, 1, 10, 15)]
 
 
-def test_market_summary_of_three_snapshots(spark):
+def test_market_summary_joins_newest_snapshot_with_highest_quotes(spark):
     products = spark.createDataFrame(
-        [("BTC-USD", TS(2026, 7, 3, 10, 0), 60000.0), ("BTC-USD", TS(2026, 7, 3, 10, 5), 60500.0),
-         ("ETH-USD", TS(2026, 7, 3, 10, 6), 2000.0)], "product_id string, ingested_at timestamp, price double")
+        [("QNT-EUR", TS(2025, 2, 12, 7, 0), 28.5), ("QNT-EUR", TS(2025, 2, 11, 7, 0), 31.0),
+         ("LIM-EUR", TS(2025, 2, 9, 1, 30), 4.0), ("OFF-EUR", TS(2025, 2, 9, 1, 30), 1.0)],
+        "product_id string, ingested_at timestamp, price double")
     quotes = spark.createDataFrame(
-        [("BTC-USD", 60490.0, 60510.0), ("BTC-USD", 60500.0, 60520.0), ("ETH-USD", 1995.0, 2005.0)],
+        [("QNT-EUR", 33.0, 33.5), ("QNT-EUR", 28.0, 34.0), ("LIM-EUR", 3.9, 4.2)],
         "product_id string, best_bid double, best_ask double")
     latest = P.latest_per_key(products, ["product_id"]).withColumnRenamed("ingested_at", "updated_at")
     rows = {r.product_id: r for r in latest.join(P.quote_maxima(quotes), "product_id").collect()}
-    assert len(rows) == 2
-    assert (rows["BTC-USD"].price, rows["BTC-USD"].max_bid, rows["BTC-USD"].max_ask) == (60500.0, 60500.0, 60520.0)
+    assert set(rows) == {"QNT-EUR", "LIM-EUR"}
+    assert (rows["QNT-EUR"].price, rows["QNT-EUR"].max_bid, rows["QNT-EUR"].max_ask) == (28.5, 33.0, 34.0)
 
 
 def test_time_dimension_calendar_parts(spark):
-    frame = spark.createDataFrame([("1049502707", TS(2026, 7, 3, 10, 0)), ("1", TS(2024, 1, 7, 9, 30))],
+    frame = spark.createDataFrame([("new year's eve", TS(2023, 12, 31, 23, 45)), ("leap day", TS(2024, 2, 29, 0, 0))],
                                   "trade_id string, trade_timestamp timestamp")
     rows = {r.trade_id: r for r in time_dimension(frame, with_weekday=True).collect()}
-    first = rows["1049502707"]
-    assert (first.date, first.year, first.month, first.day, first.hour) == (dt.date(2026, 7, 3), 2026, 7, 3, 10)
-    assert rows["1"].weekday == 1  # 2024-01-07 is a Sunday
+    eve = rows["new year's eve"]
+    assert (eve.date, eve.year, eve.month, eve.day, eve.hour) == (dt.date(2023, 12, 31), 2023, 12, 31, 23)
+    assert (eve.weekday, rows["leap day"].weekday) == (1, 5)  # a Sunday and a Thursday
 
 
 def candles_frame(spark, extra=()):

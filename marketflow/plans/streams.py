@@ -30,6 +30,10 @@ from marketflow.operators.monitoring import capture_partition
 from marketflow.functions.json import decode_utf8, event_type_of, parse_json
 
 
+#: Raw files per micro-batch of streams whose result depends on the order of arrival. Each holds one landed batch at most.
+FILES_PER_BATCH = 1
+
+
 def _layout(spark: SparkSession, data_dir: str, job: str) -> Layout:
     use_utc(spark)
     layout = Layout(new_workspace(spark, job))
@@ -264,17 +268,17 @@ def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = _layout(spark, data_dir, "stream-dedup")
     finish(start_raw_stream(spark, layout))
     staging, out = f"{layout.root}/trade_batch_firsts", f"{layout.root}/dedup_trades"
-    finish(G.start_batch_firsts(raw_stream(spark, layout), staging, layout.checkpoint("batch_firsts")))
+    finish(G.start_batch_firsts(raw_stream(spark, layout, FILES_PER_BATCH), staging, layout.checkpoint("batch_firsts")))
     finish(G.start_dedup_trades(spark, staging, out, layout.checkpoint("dedup")))
     return spark.read.parquet(out)
 
 
 def stream_windowed_metrics_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """15-minute trade metrics emitted once per window after an event-time watermark."""
+    """15-minute trade metrics emitted once per window; trades that arrive after the watermark are left out."""
     layout = _layout(spark, data_dir, "stream-windowed")
     finish(start_raw_stream(spark, layout))
     out = f"{layout.root}/windowed"
-    finish(write_stream(G.windowed_metrics_stream(raw_stream(spark, layout)), out,
+    finish(write_stream(G.windowed_metrics_stream(raw_stream(spark, layout, FILES_PER_BATCH)), out,
                         layout.checkpoint("windowed"), "windowed"))
     return spark.read.parquet(out)
 

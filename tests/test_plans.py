@@ -13,6 +13,12 @@ BATCH_JOBS = [name for name in dir(batch) if not name.startswith("_") and callab
               and getattr(getattr(batch, name), "__module__", "") == batch.__name__]
 
 
+@pytest.fixture(autouse=True)
+def plans_before_storing(monkeypatch):
+    """Jobs that store their result hand out the rows themselves, so that the tests see how these are computed."""
+    monkeypatch.setattr(batch, "refreshed", lambda rows, name: rows)
+
+
 def plan_text(frame, mode: str = "formatted") -> str:
     """The plan as ``explain`` prints it; after an action it is the final adaptive plan."""
     out = io.StringIO()

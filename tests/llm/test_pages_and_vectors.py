@@ -1,6 +1,7 @@
 """Page, URL, vector, token and sampling operators on small inputs. All inputs are made up for these tests."""
 
 import numpy as np
+import pytest
 
 from marketflow.llm.importance import fit_models, largest, resample
 from marketflow.llm.mixing import mix
@@ -94,3 +95,21 @@ def test_mixture_reaches_targets(spark):
     assert len(rows) == 402 and all(r.rate >= 0 for r in rows)
     tokens = {k: sum(r.rate * r.n_tokens for r in rows if r.doc_id < 400 and kinds[r.doc_id] == k) for k in ("good", "poor")}
     assert abs(tokens["good"] / sum(tokens.values()) - 0.5) < 0.02
+
+
+def test_mixture_raises_a_rare_domain_to_its_target(spark):
+    rng = np.random.default_rng(6)
+    words = {"common": ["sun", "tree", "river"], "other": ["xx", "yy", "zz"], "rare": ["oo", "uu", "ii"]}
+    kinds = ["rare" if i % 250 == 0 else "other" if i % 6 == 0 else "common" for i in range(1500)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words[k], 30))) for i, k in enumerate(kinds)], "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(kinds)), "doc_id long, kind string")
+    rows = mix(docs, labels, {"common": 0.45, "other": 0.4, "rare": 0.15}).collect()
+    rare = sum(r.rate * r.n_tokens for r in rows if kinds[r.doc_id] == "rare")
+    assert abs(rare / sum(r.rate * r.n_tokens for r in rows) - 0.15) < 0.01
+
+
+def test_mixture_tells_which_targets_it_misses(spark):
+    docs = spark.createDataFrame([(i, "the same words") for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(40)], "doc_id long, kind string")
+    with pytest.warns(RuntimeWarning, match="a 0.5000 instead of 0.9000"):
+        assert len(mix(docs, labels, {"a": 0.9, "b": 0.1}).collect()) == 40

@@ -1,20 +1,22 @@
 """Main text of web pages, by comparing pages of the same host.
 
-Pages of one host share a template. Two other pages of the host are aligned with each page by simple tree matching: the
-largest set of node pairs that keeps order and ancestry. Nodes that are the same in aligned pages are template, the
-others are slots that each page fills with content. Elements that HTML or their class names mark as menus, adverts,
-comments and the like are never content, and an article element, where a page has one, is content throughout.
+Pages of one host share a template. It is mined from a few of them, aligned by simple tree matching: the
+largest set of node pairs that keeps order and ancestry. Text that is the same in pages with different content is
+template, the rest are slots that each page fills with content. Every page is then aligned with the page that stands for
+its host. Elements that HTML or their class names mark as menus, adverts, comments and the like are never content.
+Where a page has an article element, only text in there is content, and it takes more pages to call such text template.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from marketflow.llm.rows import compressed, uncompressed, with_arrays
 from marketflow.llm.url_rules import url_host
@@ -35,15 +37,17 @@ _ASIDE_NAMES = frozenset(
 )
 #: Elements that a new one of the same kind ends.
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+#: A host's template is mined from the pages with the smallest and the largest hash in each of so many classes.
+CLASSES = 8
 
 
 class Node:
     """An element, or a piece of text if it has no tag."""
 
-    __slots__ = ("tag", "aside", "text", "children", "size")
+    __slots__ = ("tag", "aside", "text", "children")
 
     def __init__(self, tag: str, aside: bool = False, text: str = "") -> None:
-        self.tag, self.aside, self.text, self.children, self.size = tag, aside, text, [], 1
+        self.tag, self.aside, self.text, self.children = tag, aside, text, []
 
 
 def parse(html: str) -> Node:
@@ -84,8 +88,8 @@ def _same(a: Node, b: Node) -> bool:
     return a.tag == b.tag and a.text == b.text and len(a.children) == len(b.children) and all(map(_same, a.children, b.children))
 
 
-def constant_nodes(page: Node, other: Node) -> set[int]:
-    """Ids of text nodes that simple tree matching pairs with equal ones of another page."""
+def constant_nodes(page: Node, other: Node) -> dict[int, int]:
+    """Ids of text nodes that simple tree matching pairs with equal ones of another page, and the ids of those."""
     memo: dict[tuple[int, int], tuple[int, list]] = {}
 
     def match(a: Node, b: Node) -> tuple[int, list]:
@@ -125,11 +129,11 @@ def constant_nodes(page: Node, other: Node) -> set[int]:
         memo[id(a), id(b)] = total, pairs
         return total, pairs
 
-    found, stack = set(), [(page, other)]
+    found, stack = {}, [(page, other)]
     while stack:
         a, b = stack.pop()
         if not a.tag and a.text == b.text:
-            found.add(id(a))
+            found[id(a)] = id(b)
         stack.extend(match(a, b)[1])
     return found
 
@@ -149,6 +153,48 @@ def _articles(node: Node) -> list[Node]:
     return []
 
 
+def _texts(nodes: Iterable[Node]) -> list[Node]:
+    """Text nodes below nodes in the order of the page, without those of menus and the like."""
+    found, stack = [], list(nodes)[::-1]
+    while stack:
+        node = stack.pop()
+        if not node.tag:
+            found.append(node)
+        elif not node.aside:
+            stack.extend(reversed(node.children))
+    return found
+
+
+def _different(pages: list[Node]) -> list[Node]:
+    """Pages without those whose own text, which most pages don't have, is for the most part that of an earlier one."""
+    texts = [[n.text for n in _texts(_articles(p) or [p])] for p in pages]
+    having = Counter(t for page in texts for t in set(page))
+    kept: list[tuple[Node, set]] = []
+    for page, own in zip(pages, texts, strict=True):
+        words = " ".join(t for t in own if 2 * having[t] <= len(pages)).split()
+        phrases = {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))}
+        if all(2 * len(phrases & other) <= min(len(phrases), len(other)) for _, other in kept):
+            kept.append((page, phrases))
+    return [page for page, _ in kept]
+
+
+def mine_template(pages: list[Node]) -> tuple[Node, list[int]]:
+    """The page that stands for a host, and the places of its template among its text nodes.
+
+    Copies count as one page, since what they share tells nothing. Text is template if two other pages have it too, or the
+    other one of only two. In an article, where many stories may begin with one line, three quarters of the others must
+    have it, and two at least.
+    """
+    pages = _different(pages)
+    having = Counter(t for page in pages for t in {n.text for n in _texts([page])})
+    model = max(pages, key=lambda page: sum(having[t] > 1 for t in {n.text for n in _texts([page])}))
+    others = [page for page in pages if page is not model]
+    shared = Counter(node for other in others for node in constant_nodes(model, other))
+    inside = {id(n) for n in _texts(_articles(model))}
+    least, least_inside = max(1, min(2, len(others))), max(2, -(-3 * len(others) // 4))
+    return model, [i for i, n in enumerate(_texts([model])) if shared[id(n)] >= (least_inside if id(n) in inside else least)]
+
+
 def main_text(page: Node, template: set[int]) -> str:
     """Text blocks outside the template, separated by empty lines."""
     articles = _articles(page)
@@ -166,7 +212,7 @@ def main_text(page: Node, template: set[int]) -> str:
         if node is None:
             end_block()
         elif not node.tag:
-            if articles or id(node) not in template:
+            if id(node) not in template:
                 parts.append(node.text)
         elif not node.aside:
             if node.tag == "br":
@@ -181,31 +227,56 @@ def main_text(page: Node, template: set[int]) -> str:
     return "\n\n".join(blocks)
 
 
+def _unpacked(page: bytes) -> Node:
+    return parse(uncompressed(pa.array([page], pa.binary()))[0].as_py())
+
+
+def _some(page: str, order: str) -> Column:
+    """Up to two different pages of each class of hashes in a group, so that a group of any size is never gathered."""
+    in_class = [F.when(F.pmod(order, F.lit(CLASSES)) == i, F.col(order)) for i in range(CLASSES)]
+    return F.array_distinct(F.array_compact(F.array(*[pick(page, c) for c in in_class for pick in (F.min_by, F.max_by)])))
+
+
 def extract_page_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Add the main text of each page, and its length, as `text` and `n_chars`; the html column is dropped.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by two line
-    ends. A null or empty page has empty text. A host with a single page has no template to compare with, so only
-    element and class names tell what is content. The two pages that stand for a host are those with the smallest and
-    the largest hash, so a host of any size is compared with two pages and never gathered in one task.
+    ends. A null or empty page has empty text. Each host's template is mined from a few pages that hashes choose. A host
+    with a single page has no template, so only element and class names tell what is content.
     """
     packed = with_arrays(
         pages.withColumn("_host", url_host(url_column)).withColumn("_hash", F.when(F.length(html_column) > 0, F.xxhash64(html_column))),
         lambda batch: {"_page": compressed(batch.column(html_column))}, "_page binary", drop=(html_column,),
     )
+    chosen = packed.where("_hash is not null").groupBy("_host").agg(_some("_page", "_hash").alias("_some"))
+
+    def mine(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        models, places = [], []
+        for some in batch.column("_some").to_pylist():
+            trees = [_unpacked(page) for page in some]
+            model, template = mine_template(trees)
+            models.append(next(page for page, tree in zip(some, trees) if tree is model))
+            places.append(template)
+        return {"_model": pa.array(models, pa.binary()), "_template": pa.array(places, pa.list_(pa.int32()))}
+
     # stored, so that the join below has an exchange on both sides and Spark can split a host with many pages
-    models = packed.where("_hash is not null").groupBy("_host").agg(F.min_by("_page", "_hash").alias("_a"), F.max_by("_page", "_hash").alias("_b")).checkpoint()
+    models = with_arrays(chosen, mine, "_model binary, _template array<int>", drop=("_some",)).checkpoint()
 
     def work(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        tree = lru_cache(maxsize=64)(lambda packed: parse(uncompressed(pa.array([packed], pa.binary()))[0].as_py()))
+        @lru_cache(maxsize=64)
+        def template_of(model: bytes, places: tuple[int, ...]) -> tuple[Node, set[int]]:
+            tree = _unpacked(model)
+            texts = _texts([tree])
+            return tree, {id(texts[i]) for i in places}
+
         texts = []
-        for page, a, b in zip(*(batch.column(c).to_pylist() for c in ("_page", "_a", "_b")), strict=True):
-            if page is None:
+        for page, model, places in zip(*(batch.column(c).to_pylist() for c in ("_page", "_model", "_template")), strict=True):
+            if page is None or not model:
                 texts.append("")
                 continue
-            own = parse(uncompressed(pa.array([page], pa.binary()))[0].as_py())
-            constant = [constant_nodes(own, tree(m)) for m in {a, b} - {page, None}]
-            texts.append(main_text(own, set.intersection(*constant) if constant else set()))
+            own, (tree, template) = _unpacked(page), template_of(model, tuple(places))
+            same = constant_nodes(own, tree) if template else {}
+            texts.append(main_text(own, {node for node, other in same.items() if other in template}))
         return {"text": pa.array(texts, pa.string()), "n_chars": pa.array([len(t) for t in texts], pa.int64())}
 
-    return with_arrays(packed.join(models, "_host", "left"), work, "text string, n_chars long", drop=("_host", "_hash", "_page", "_a", "_b"))
+    return with_arrays(packed.join(models, "_host", "left"), work, "text string, n_chars long", drop=("_host", "_hash", "_page", "_model", "_template"))

@@ -30,6 +30,23 @@ def test_page_text(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def texts_of(spark, bodies: list[str]) -> list[str]:
+    rows = [(i, f"http://a.org/{i}", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    found = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+NUMBERS = "one two three four five six seven eight nine ten eleven twelve".split()
+
+
+def test_notices_inside_articles_are_left_out_and_copied_text_is_kept(spark):
+    own = [f"{a} boats sail past {b} harbours\n\n{b} gulls watch {a} crabs" for a, b in zip(NUMBERS, NUMBERS[::-1])]
+    own += ["A story that several pages copy word for word\n\nand its second part"] * 8
+    articles = ["<p>" + text.replace("\n\n", "</p><p>") + "</p>" for text in own]
+    bodies = [f"<article>{a}<p>Tell your friends about this page</p></article><footer>{i}</footer>" for i, a in enumerate(articles)]
+    assert texts_of(spark, bodies) == own
+
+
 def test_urls(spark):
     urls = ["http://Sub.Example.NET/en/x?q", "http://net/", "http://net", "https://example.com/de/#a", "http://bad.org/spam/1", None, "no scheme", "http://a.org/fr/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)] + [(i, f"http://{'bad' if i % 2 else 'good'}.org/{i}") for i in range(100, 200)], "page_id long, url string")

@@ -1,9 +1,9 @@
 """Main text of web pages, by comparing pages of the same host.
 
-Pages of one host share a template. It is mined from a few of them, aligned by simple tree matching: the
+Pages of one host and layout share a template. It is mined from a few of them, aligned by simple tree matching: the
 largest set of node pairs that keeps order and ancestry. Text that is the same in pages with different content is
 template, the rest are slots that each page fills with content. Every page is then aligned with the page that stands for
-its host. Elements that HTML or their class names mark as menus, adverts, comments and the like are never content.
+its layout. Elements that HTML or their class names mark as menus, adverts, comments and the like are never content.
 Where a page has an article element, only text in there is content, and it takes more pages to call such text template.
 """
 
@@ -37,17 +37,19 @@ _ASIDE_NAMES = frozenset(
 )
 #: Elements that a new one of the same kind ends.
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
-#: A host's template is mined from the pages with the smallest and the largest hash in each of so many classes.
+#: Elements that lay out a page, and how deep below the body they tell layouts apart.
+_FRAMES, _FRAME_DEPTH = frozenset("div section article main table center".split()), 3
+#: A layout's template is mined from the pages with the smallest and the largest hash in each of so many classes.
 CLASSES = 8
 
 
 class Node:
     """An element, or a piece of text if it has no tag."""
 
-    __slots__ = ("tag", "aside", "text", "children")
+    __slots__ = ("tag", "aside", "text", "children", "names")
 
-    def __init__(self, tag: str, aside: bool = False, text: str = "") -> None:
-        self.tag, self.aside, self.text, self.children = tag, aside, text, []
+    def __init__(self, tag: str, aside: bool = False, text: str = "", names: Iterable[str] = ()) -> None:
+        self.tag, self.aside, self.text, self.children, self.names = tag, aside, text, [], names
 
 
 def parse(html: str) -> Node:
@@ -74,7 +76,7 @@ def parse(html: str) -> Node:
         while len(open_nodes) > 1 and (open_nodes[-1].tag in ends or (open_nodes[-1].tag in _INLINE and any(n.tag == "p" for n in open_nodes[-4:]) and "p" in ends)):
             open_nodes.pop()
         names = {part for value in _NAMES.findall(match[3]) for part in re.split(r"[^a-z0-9]+", value.lower())} if match[3] else ()
-        node = Node(tag, tag in _ASIDE or not _ASIDE_NAMES.isdisjoint(names))
+        node = Node(tag, tag in _ASIDE or not _ASIDE_NAMES.isdisjoint(names), names=names)
         open_nodes[-1].children.append(node)
         if tag in _RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
@@ -153,6 +155,25 @@ def _articles(node: Node) -> list[Node]:
     return []
 
 
+def layout(page: Node) -> str:
+    """The elements near the root that frame a page's content; how often one repeats in a row doesn't matter."""
+    parts: list[str] = []
+
+    def add(node: Node, depth: int) -> None:
+        for child in node.children:
+            if child.tag in ("html", "body"):
+                add(child, depth)
+            elif child.tag in _FRAMES and not child.aside:
+                part = f"{depth}{child.tag} {' '.join(sorted(n for n in child.names if n.isalpha()))}"
+                if part not in parts[-1:]:
+                    parts.append(part)
+                if depth < _FRAME_DEPTH and child.tag not in ("article", "main"):
+                    add(child, depth + 1)
+
+    add(page, 1)
+    return "\n".join(parts)
+
+
 def _texts(nodes: Iterable[Node]) -> list[Node]:
     """Text nodes below nodes in the order of the page, without those of menus and the like."""
     found, stack = [], list(nodes)[::-1]
@@ -179,7 +200,7 @@ def _different(pages: list[Node]) -> list[Node]:
 
 
 def mine_template(pages: list[Node]) -> tuple[Node, list[int]]:
-    """The page that stands for a host, and the places of its template among its text nodes.
+    """The page that stands for a layout, and the places of its template among its text nodes.
 
     Copies count as one page, since what they share tells nothing. Text is template if two other pages have it too, or the
     other one of only two. In an article, where many stories may begin with one line, three quarters of the others must
@@ -241,14 +262,21 @@ def extract_page_text(pages: DataFrame, url_column: str = "url", html_column: st
     """Add the main text of each page, and its length, as `text` and `n_chars`; the html column is dropped.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by two line
-    ends. A null or empty page has empty text. Each host's template is mined from a few pages that hashes choose. A host
-    with a single page has no template, so only element and class names tell what is content.
+    ends. A null or empty page has empty text. Each layout of a host has its own template, mined from a few pages that
+    hashes choose; a page whose layout no other has is compared with pages of the host's other layouts. A host with a
+    single page has no template, so only element and class names tell what is content.
     """
+    def pack(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        html = batch.column(html_column)
+        return {"_page": compressed(html), "_layout": pa.array([layout(parse(h)) if h else None for h in html.to_pylist()], pa.string())}
+
     packed = with_arrays(
         pages.withColumn("_host", url_host(url_column)).withColumn("_hash", F.when(F.length(html_column) > 0, F.xxhash64(html_column))),
-        lambda batch: {"_page": compressed(batch.column(html_column))}, "_page binary", drop=(html_column,),
-    )
-    chosen = packed.where("_hash is not null").groupBy("_host").agg(_some("_page", "_hash").alias("_some"))
+        pack, "_page binary, _layout string", drop=(html_column,),
+    ).withColumn("_layout", F.xxhash64("_layout"))
+    chosen = packed.where("_hash is not null").groupBy("_host", "_layout").agg(_some("_page", "_hash").alias("_some")).checkpoint()
+    of_host = chosen.select("_host", F.explode("_some").alias("_page")).withColumn("_hash", F.xxhash64("_page")).groupBy("_host").agg(_some("_page", "_hash").alias("_all"))
+    alone = chosen.where(F.size("_some") == 1).join(of_host, "_host").select("_host", "_layout", F.array_union("_some", "_all").alias("_some"))
 
     def mine(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         models, places = [], []
@@ -260,7 +288,7 @@ def extract_page_text(pages: DataFrame, url_column: str = "url", html_column: st
         return {"_model": pa.array(models, pa.binary()), "_template": pa.array(places, pa.list_(pa.int32()))}
 
     # stored, so that the join below has an exchange on both sides and Spark can split a host with many pages
-    models = with_arrays(chosen, mine, "_model binary, _template array<int>", drop=("_some",)).checkpoint()
+    models = with_arrays(chosen.where(F.size("_some") > 1).unionByName(alone), mine, "_model binary, _template array<int>", drop=("_some",)).checkpoint()
 
     def work(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         @lru_cache(maxsize=64)
@@ -271,7 +299,7 @@ def extract_page_text(pages: DataFrame, url_column: str = "url", html_column: st
 
         texts = []
         for page, model, places in zip(*(batch.column(c).to_pylist() for c in ("_page", "_model", "_template")), strict=True):
-            if page is None or not model:
+            if not model:
                 texts.append("")
                 continue
             own, (tree, template) = _unpacked(page), template_of(model, tuple(places))
@@ -279,4 +307,4 @@ def extract_page_text(pages: DataFrame, url_column: str = "url", html_column: st
             texts.append(main_text(own, {node for node, other in same.items() if other in template}))
         return {"text": pa.array(texts, pa.string()), "n_chars": pa.array([len(t) for t in texts], pa.int64())}
 
-    return with_arrays(packed.join(models, "_host", "left"), work, "text string, n_chars long", drop=("_host", "_hash", "_page", "_model", "_template"))
+    return with_arrays(packed.join(models, ["_host", "_layout"], "left"), work, "text string, n_chars long", drop=("_host", "_hash", "_layout", "_page", "_model", "_template"))

@@ -47,6 +47,16 @@ def test_notices_inside_articles_are_left_out_and_copied_text_is_kept(spark):
     assert texts_of(spark, bodies) == own
 
 
+def test_each_layout_of_a_host_has_its_own_template(spark):
+    story = [f"{a} boats sail past {b} harbours" for a, b in zip(NUMBERS, NUMBERS[::-1])]
+    layouts = [
+        "<div class='shop'><div>All our goods</div><p>{}</p></div>",
+        "<section><p>{}</p><div>Ask the editors</div></section>",
+        "<table><tr><td>Board index</td><td>{}</td></tr></table>",
+    ]
+    assert texts_of(spark, [layouts[i % 3].format(text) for i, text in enumerate(story)]) == story
+
+
 def test_urls(spark):
     urls = ["http://Sub.Example.NET/en/x?q", "http://net/", "http://net", "https://example.com/de/#a", "http://bad.org/spam/1", None, "no scheme", "http://a.org/fr/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)] + [(i, f"http://{'bad' if i % 2 else 'good'}.org/{i}") for i in range(100, 200)], "page_id long, url string")

@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 from marketflow.llm.rows import fresh, lists, with_arrays
 from marketflow.llm.words import SPACES, split, text_chunks, word_hashes
 
-#: Hash buckets of the models.
-BUCKETS = 1 << 17
+#: Hash buckets of the models: the first half for words, the other for pairs of neighbours.
+BUCKETS = 1 << 18
+#: Odd factor that tells the first word of a pair from the second.
+PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: A kind's model departs from the common one for a bucket only where kind and bucket clearly go together: the share of
 #: the kind's documents that have the bucket lies at least so many standard deviations from the share of all documents,
 #: and the correlation is at least so large. The second rule keeps weak effects out when there are many labels.
@@ -27,14 +29,16 @@ PRIOR_WORDS = 1000.0
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each word, and of each pair that repeats one word (all in bucket 0); first feature of each text."""
+    """Buckets of each word and of each pair of neighbours, and bucket 0 for a word said twice; first feature of each text."""
     words = split(data, offsets, SPACES)
     hashes = word_hashes(data, words)
-    buckets = (hashes % np.uint64(BUCKETS - 1)).astype(np.int64) + 1
-    again = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
-    again = again[~np.isin(again, words.first)]
-    at = np.sort(np.concatenate([np.arange(len(buckets)) * 2, again * 2 + 1]))
-    return np.where(at % 2, 0, buckets[at // 2]), np.searchsorted(at, words.first * 2)
+    buckets, used = np.zeros((len(hashes), 3), dtype=np.int64), np.ones((len(hashes), 3), dtype=bool)
+    pairs = (hashes[:-1] * PAIR) ^ hashes[1:]
+    buckets[:, 0] = hashes % np.uint64(BUCKETS // 2 - 1) + np.uint64(1)
+    buckets[1:, 1] = (pairs ^ (pairs >> np.uint64(32))) % np.uint64(BUCKETS // 2) + np.uint64(BUCKETS // 2)
+    used[1:, 2] = hashes[1:] == hashes[:-1]
+    used[words.first[words.first < len(hashes)], 1:] = False
+    return buckets[used], np.concatenate([[0], np.cumsum(used.sum(axis=1))])[words.first]
 
 
 @dataclass
@@ -83,7 +87,7 @@ def fit_models(
 
     counts = (
         labelled.select("kind", "text").mapInArrow(count, "kind string, bucket long, words long, documents long")
-        .groupBy("kind", "bucket").agg(F.sum("words").alias("words"), F.sum("documents").alias("documents")).toPandas()
+        .groupBy("kind", "bucket").agg(F.sum("words").alias("words"), F.sum("documents").alias("documents")).toArrow().to_pandas()
     )
     kinds = sorted({target, *counts["kind"]})
     table = np.zeros((2, len(kinds), BUCKETS + 1))

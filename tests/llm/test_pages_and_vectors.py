@@ -110,6 +110,18 @@ def test_resampling_takes_good_held_out_texts(spark):
     assert len(got) == 402 and taken("good") > 0.95 and taken("poor") < 0.05
 
 
+def test_resampling_tells_texts_apart_by_word_order(spark):
+    rng = np.random.default_rng(7)
+    kinds = [("good", "poor")[i % 4 == 0] for i in range(400)]
+    phrase = {"good": "red boat", "poor": "boat red"}
+    rows = [(i, " ".join(f"{w} {phrase[k]}" for w in rng.choice(["and", "the", "one"], 10))) for i, k in enumerate(kinds)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(kinds[:200])), "doc_id long, kind string")
+    got = {r.doc_id: r.sampled for r in resample(docs, fit_models(docs, labels, "good")).collect()}
+    taken = lambda kind: np.mean([got[i] for i in range(200, 400) if kinds[i] == kind])
+    assert taken("good") > 0.95 and taken("poor") < 0.05
+
+
 def test_largest(spark):
     values = spark.createDataFrame([(float(x),) for x in [5, 5, 1, -2, 8, 3]], "x double")
     assert [largest(values, k, bins=2) for k in (1, 2, 3, 4, 6)] == [8, 5, 5, 3, -2]

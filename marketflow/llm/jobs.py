@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marketflow.llm.centroids import cluster_vectors
+from marketflow.llm.common_lines import common_line_bitmaps, keep_lines
 from marketflow.llm.importance import Models, fit_models, resample
 from marketflow.llm.mixing import mix
 from marketflow.llm.page_text import extract_page_text
@@ -11,6 +13,7 @@ from marketflow.llm.phrase_index import build_index, find_phrases
 from marketflow.llm.repeated_passages import remove_repeated_passages
 from marketflow.llm.shingle_join import similar_documents
 from marketflow.llm.suffix_repeats import remove_repeated_strings
+from marketflow.llm.target_draw import draw_like_target
 from marketflow.llm.url_rules import judge_urls, mine_rules
 from marketflow.llm.vector_neighbours import vector_neighbours
 
@@ -95,3 +98,24 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_strings(_table(spark, folder, "documents", "doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn with better chances the more their words resemble those of the benchmark."""
+    return draw_like_target(_table(spark, folder, "documents", "doc_id", "text"), _table(spark, folder, "benchmark", "text"))
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines each document loses because five or more documents share them, and a digest of the rest."""
+    docs = _table(spark, folder, "documents", "doc_id", "text")
+    return keep_lines(docs, common_line_bitmaps(docs)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each embedding, how far it is from the centroid, and how tight the clusters are."""
+    centroid = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return cluster_vectors(_table(spark, folder, "embeddings", "vec_id", "embedding")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256"),
+    )

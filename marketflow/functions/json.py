@@ -8,6 +8,8 @@ event type and reach no typed table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ def decode_utf8(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
-#: Follows the text when it is parsed, to show that the parser has read all of it.
-END_OF_TEXT = "end of text"
+#: Follows the text when it is parsed, to show that the parser has read all of it. No text can hold it by chance or design.
+END_OF_TEXT = uuid.uuid4().hex
 
 
 def parse_json(raw: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketflow.functions.json import (
     ROUTES, event_type_of, field, is_json_object, parse_json, route_of,
 )
+from marketflow.functions.time import utc_timestamp
 
 
 def tag_events(records: DataFrame, raw: str = "raw") -> DataFrame:
@@ -147,5 +148,22 @@ def discover_schemas(records: DataFrame, max_depth: int = 64, checkpoint=None) -
         "messages")
 
 
-def _node_ddl() -> str:
-    return "struct<path:string,node:variant,done:boolean>"
+def schema_variants(tagged: DataFrame) -> DataFrame:
+    """Every set of payload field names that each routed event type arrives in, with its messages and period.
+
+    ``fields`` is NULL for messages whose payload is missing or not an object.  ``lacks`` names
+    the fields that other variants of the type have and this one does not.
+    """
+    doc = F.col("doc")
+    layout = F.array_sort(F.map_keys(field(doc, "$.payload", "map<string,variant>")))
+    records = (tagged.where(F.col("route").isin(*ROUTES))
+               .select("partition", "offset", "event_type", layout.alias("fields"),
+                       utc_timestamp(field(doc, "$.ingested_at")).alias("seen"))
+               .dropDuplicates(["partition", "offset"]))
+    variants = (records.groupBy("event_type", "fields")
+                .agg(F.count(F.lit(1)).alias("messages"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")))
+    every = (variants.select("event_type", F.explode("fields").alias("name"))
+             .groupBy("event_type").agg(F.array_sort(F.collect_set("name")).alias("known")))
+    return (variants.join(every, "event_type", "left")
+            .select("event_type", "fields", F.array_except("known", "fields").alias("lacks"),
+                    "messages", "first_seen", "last_seen"))

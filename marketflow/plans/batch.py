@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from marketflow.operators import candles as C
 from marketflow.operators import envelope as E
+from marketflow.operators import indicators as I
 from marketflow.operators import monitoring as M
 from marketflow.operators import products as P
 from marketflow.operators import responses as R
 from marketflow.operators import trades as T
+from marketflow.operators.history import trade_facts
+from marketflow.operators.parse import ticker_messages
 from marketflow.operators.quality import CANDLE_RULES, PRODUCT_RULES, TRADE_RULES, rule_report
 from marketflow.operators.time_dim import time_dimension
 from marketflow.plans.silver import (
@@ -46,6 +49,14 @@ def gold_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshed(time_dimension(silver_trades(spark, data_dir)), "gold_dim_time")
 
 
+def fact_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade once, with the product state and quote last known before it happened; stored as fact_trades."""
+    polls = ticker_messages(tagged_records(spark, data_dir), keep=("partition", "offset")).drop("event_type", "trades")
+    quotes = polls.withColumnRenamed("envelope_product_id", "product_id")
+    trades = T.dedupe_trades(silver_trades(spark, data_dir))
+    return refreshed(trade_facts(trades, silver_products(spark, data_dir), quotes, _eager_checkpoint), "fact_trades")
+
+
 def dim_time_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension plus the day of the week (Sunday = 1)."""
     return time_dimension(silver_trades(spark, data_dir), with_weekday=True)
@@ -76,6 +87,16 @@ def hourly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.hourly_returns(C.ohlc_hourly_dedup(silver_candles(spark, data_dir)))
 
 
+def chart_indicators_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-hour moving average with Bollinger bands and the 14-hour relative strength index of each hourly bar."""
+    return I.chart_indicators(C.ohlc_hourly_dedup(silver_candles(spark, data_dir)))
+
+
+def daily_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the daily returns of each pair of products move together."""
+    return I.return_correlations(C.ohlc_daily(silver_candles(spark, data_dir)))
+
+
 # --- trades ---------------------------------------------------------------------------
 
 def trade_summary_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +274,11 @@ def discover_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.discover_schemas(records, checkpoint=_eager_checkpoint)
 
 
+def register_schema_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payload layout of each event type, with its volume and period, to catch changes of the exchange's API."""
+    return E.schema_variants(tagged_records(spark, data_dir))
+
+
 def messages_per_product_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of each type and trades per product and hour: load and skew across products."""
     return E.messages_per_product_hour(tagged_records(spark, data_dir, distinct=True))

@@ -799,6 +799,42 @@ SELECT s.product_id, s.trade_day, n.quote_currency_id,
 FROM summary s JOIN newest_products n ON s.product_id = n.product_id
 LEFT JOIN chains c ON c.f = n.quote_currency_id AND c.t = 'USD'"""
 
+TRADE_FACTS_SQL = "WITH" + _DEDUPED_TRADES + _also(_PRODUCTS_TYPED) + """,
+snapshots AS (
+    SELECT product_id, ingested_at, base_currency_id, quote_currency_id, status FROM typed_products
+    WHERE product_id IS NOT NULL AND ingested_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY product_id, ingested_at ORDER BY price DESC NULLS LAST,
+        status DESC NULLS LAST, quote_currency_id DESC NULLS LAST, base_currency_id DESC NULLS LAST) = 1
+),
+quotes AS (
+    SELECT j ->> '$.product_id' AS product_id, TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) AS ingested_at,
+           TRY_CAST(j ->> '$.payload.best_bid' AS DOUBLE) AS best_bid, TRY_CAST(j ->> '$.payload.best_ask' AS DOUBLE) AS best_ask
+    FROM tagged WHERE event_type = 'ticker'
+),
+last_quotes AS (
+    SELECT * FROM quotes WHERE product_id IS NOT NULL AND ingested_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY product_id, ingested_at ORDER BY best_bid DESC NULLS LAST, best_ask DESC NULLS LAST) = 1
+)
+SELECT t.product_id, t.trade_id, t.trade_timestamp, t.side, t.price, t.size, CAST(t.price AS DECIMAL(20,2)) * t.size AS notional,
+       s.ingested_at AS snapshot_at, s.base_currency_id, s.quote_currency_id, s.status,
+       q.ingested_at AS quote_at, q.best_bid, q.best_ask
+FROM deduped t
+ASOF LEFT JOIN snapshots s ON t.product_id = s.product_id AND t.trade_timestamp >= s.ingested_at
+ASOF LEFT JOIN last_quotes q ON t.product_id = q.product_id AND t.trade_timestamp >= q.ingested_at"""
+
+SCHEMA_VARIANTS_SQL = "WITH" + _TAGGED + """,
+layouts AS (
+    SELECT event_type, TRY_CAST(j ->> '$.ingested_at' AS TIMESTAMP) AS seen,
+           CASE WHEN json_type(j, '$.payload') = 'OBJECT'
+                THEN list_sort(list_distinct(json_keys(j, '$.payload'))) END AS fields
+    FROM tagged WHERE event_type IN ('ticker', 'candle', 'product')
+),
+variants AS (SELECT event_type, fields, count(*) AS messages, min(seen) AS first_seen, max(seen) AS last_seen FROM layouts GROUP BY ALL),
+known AS (SELECT event_type, list_sort(list_distinct(flatten(list(fields)))) AS names FROM variants WHERE fields IS NOT NULL GROUP BY event_type)
+SELECT v.event_type, fields, CASE WHEN fields IS NOT NULL THEN list_filter(names, lambda x: NOT list_contains(fields, x)) END AS lacks,
+       messages, first_seen, last_seen
+FROM variants v LEFT JOIN known k ON v.event_type = k.event_type"""
+
 def _with_sources(sql: str) -> str:
     """Reads the raw tables through the subqueries that give naive UTC timestamps."""
     return (sql.replace("{_BROKER}", _BROKER).replace("{_CAPTURE_FILES}", _CAPTURE_FILES)
@@ -871,4 +907,6 @@ QUERIES = {
     "run_medallion": MEDALLION_TABLE_COUNTS_SQL,
     "cross_rates_transitive": TRANSITIVE_RATES_SQL,
     "notional_usd_daily": NOTIONAL_USD_SQL,
+    "build_fact_trades": TRADE_FACTS_SQL,
+    "register_schema_variants": SCHEMA_VARIANTS_SQL,
 }

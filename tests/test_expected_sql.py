@@ -53,6 +53,8 @@ CASES = [
     (batch.multiplex_feeds, R.MULTIPLEXED_FEEDS_SQL),
     (batch.cross_rates_transitive, R.TRANSITIVE_RATES_SQL),
     (batch.notional_usd_daily, R.NOTIONAL_USD_SQL),
+    (batch.fact_trades, R.TRADE_FACTS_SQL),
+    (batch.register_schema_variants, R.SCHEMA_VARIANTS_SQL),
 ]
 
 STREAM_CASES = [

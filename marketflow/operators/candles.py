@@ -45,6 +45,27 @@ def ohlc_hourly(candles: DataFrame, close_from: str = "close") -> DataFrame:
     return ohlc(candles, "hour", close_from).select(*OHLC_COLUMNS)
 
 
+def hour_ends(candles: DataFrame) -> DataFrame:
+    """What hourly bars are made of: each hour's first and last candle, extremes and volume."""
+    first = F.struct((-F.unix_micros("start")).alias("earliness"), "ingested_at", F.col("open").alias("price"))
+    last = F.struct("start", "ingested_at", F.col("close").alias("price"))
+    return (candles.groupBy(F.date_trunc("hour", "start").alias("time_hour"), "product_id")
+            .agg(F.max(first).alias("first"), F.max("high").alias("high_price"), F.min("low").alias("low_price"),
+                 F.max(last).alias("last"), F.sum("volume").alias("hourly_volume")))
+
+
+def merged_hour_ends(ends: DataFrame) -> DataFrame:
+    """One row per hour and product from :func:`hour_ends` of several parts of the candles."""
+    return (ends.groupBy("time_hour", "product_id")
+            .agg(F.max("first").alias("first"), F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"),
+                 F.max("last").alias("last"), F.sum("hourly_volume").alias("hourly_volume")))
+
+
+def bars_of_hour_ends(ends: DataFrame) -> DataFrame:
+    return (ends.withColumn("open_price", F.col("first.price")).withColumn("close_price", F.col("last.price"))
+            .select(*OHLC_COLUMNS))
+
+
 def dedupe_candles(candles: DataFrame) -> DataFrame:
     """One candle per (product_id, start): the newest poll's version.
 

@@ -46,15 +46,30 @@ def with_shares(summary: DataFrame) -> DataFrame:
             .withColumn("sell_percentage", _ratio(F.col("sell_volume"), F.col("total_volume"))))
 
 
+def trade_sums(trades: DataFrame) -> DataFrame:
+    """Counts, volumes and values of the daily summary; sums of parts of the trades can be added up."""
+    return (trades
+            .groupBy("product_id", F.to_date("trade_timestamp").alias("trade_day"))
+            .agg(*side_measures()))
+
+
+def added_trade_sums(sums: DataFrame) -> DataFrame:
+    """One row per product and day from the sums of several parts of the trades, with the same types."""
+    measures = [c for c in sums.columns if c not in ("product_id", "trade_day")]
+    return (sums.groupBy("product_id", "trade_day")
+            .agg(*[F.sum(c).cast(sums.schema[c].dataType).alias(c) for c in measures]))
+
+
+def summary_of_sums(sums: DataFrame) -> DataFrame:
+    return with_shares(sums).select("product_id", "trade_day", *SUMMARY_COLUMNS)
+
+
 def trade_summary(trades: DataFrame) -> DataFrame:
     """Per product and UTC trade day: buy and sell counts, volumes, values and shares.
 
     Rows with a NULL trade_timestamp form their own group with a NULL trade_day.
     """
-    summary = (trades
-               .groupBy("product_id", F.to_date("trade_timestamp").alias("trade_day"))
-               .agg(*side_measures()))
-    return with_shares(summary).select("product_id", "trade_day", *SUMMARY_COLUMNS)
+    return summary_of_sums(trade_sums(trades))
 
 
 def vwap(trades: DataFrame, unit: str = "day") -> DataFrame:

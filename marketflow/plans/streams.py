@@ -288,8 +288,8 @@ def stream_windowed_metrics_watermark(spark: SparkSession, data_dir: str) -> Dat
 def refresh_gold_incremental(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
     """Feeds the topic in ``increments`` slices of arrival time; gold follows each slice.
 
-    After each slice the raw stream lands the new records and each silver stream
-    refreshes only the gold partitions its new rows touch.  Returns the trade summary.
+    After each slice the raw stream lands the new records, and each silver stream stores
+    what its new rows add to gold.  Returns the trade summary.
     """
     use_utc(spark)
     layout = Layout(new_workspace(spark, "incremental"))
@@ -308,7 +308,7 @@ def refresh_gold_incremental(spark: SparkSession, data_dir: str, increments: int
                                 .drop("slice")))
         for table in ("trades", "candles", "products"):
             finish(I.start_incremental_silver(spark, layout, table))
-    return spark.read.parquet(layout.gold("trade_summary")).select("product_id", "trade_day", *T.SUMMARY_COLUMNS)
+    return I.gold_table(spark, layout, "trade_summary")
 
 
 def backfill_gold_dates(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2025, 3, 10),

@@ -117,36 +117,54 @@ def _files(path):
     return found
 
 
-def test_late_trade_rewrites_only_its_day(spark):
+def test_late_rows_reach_their_bucket_and_touch_no_other(spark):
     from marketflow.sources.replay import replay_stream
-    from marketflow.streaming.incremental import start_incremental_silver
-    from marketflow.operators.trades import trade_summary
+    from marketflow.streaming.incremental import fold_parts, gold_table, start_incremental_silver
+    from marketflow.streaming.medallion import GOLD_TABLES, gold_frames
+    from tests.compare import assert_same_rows
 
     layout = Layout(new_workspace(spark, "test-incremental"))
     stamp = dt.datetime(2024, 1, 3, 10)
 
-    def feed(slice_no, envelopes, first_offset):
-        rows = [(None, json.dumps(e).encode(), "feed", 0, first_offset + i, stamp + dt.timedelta(seconds=first_offset + i), 0)
+    def feed(slice_no, envelopes):
+        rows = [(None, json.dumps(e).encode(), "feed", 0, 10 * slice_no + i, stamp + dt.timedelta(seconds=10 * slice_no + i), 0)
                 for i, e in enumerate(envelopes)]
         export_topic(spark.createDataFrame(rows, BROKER_SCHEMA), f"{layout.topic}/slice={slice_no}")
         source = replay_stream(spark, layout.topic, BROKER_SCHEMA + ", slice int").drop("slice")
         finish(start_raw_stream(spark, layout, source))
-        for table in ("trades", "products"):
+        for table in ("trades", "candles", "products"):
             finish(start_incremental_silver(spark, layout, table))
 
-    feed(0, [_ticker([_trade_on("1", "2024-01-01"), _trade_on("2", "2024-01-02")]), _product("5")], 0)
-    gold = layout.gold("trade_summary")
-    before = _files(f"{gold}/trade_day=2024-01-02")
-    first_day_before = _files(f"{gold}/trade_day=2024-01-01")
-    feed(1, [_ticker([_trade_on("3", "2024-01-01")])], 10)
-    assert _files(f"{gold}/trade_day=2024-01-02") == before
-    assert _files(f"{gold}/trade_day=2024-01-01") != first_day_before
-    result = {r.trade_day: r.buy_trades_count for r in spark.read.parquet(gold).collect()}
-    assert result == {dt.date(2024, 1, 1): 2, dt.date(2024, 1, 2): 1}
-    full = trade_summary(spark.read.parquet(layout.silver("trades")).drop("batch_id"))
-    assert {r.trade_day: r.buy_trades_count for r in full.collect()} == result
-    market = spark.read.parquet(layout.gold("market_summary")).collect()
-    assert [r.product_id for r in market] == ["ETH-USD"]
+    def gold():
+        return {name: gold_table(spark, layout, name).collect() for name in GOLD_TABLES}
+
+    def check():
+        for name, full in gold_frames(spark, layout).items():
+            own = gold_table(spark, layout, name)
+            assert_same_rows(own.collect(), full.select(*own.columns).collect(), name)
+
+    def candle(minute, price, polled="2024-01-01T10:00:05"):
+        return {"event_type": "candle", "product_id": "ETH-USD", "ingested_at": polled,
+                "payload": {"start": str(1704103200 + 60 * minute), "open": price, "high": price, "low": price, "close": price, "volume": "3"}}
+
+    feed(0, [_ticker([_trade_on("1", "2024-01-01"), _trade_on("2", "2024-01-02")]), _product("5"), candle(5, "2"), candle(70, "4")])
+    check()
+    before, files = gold(), _files(f"{layout.root}/parts")
+    feed(1, [_ticker([_trade_on("3", "2024-01-01")]), candle(1, "7"), candle(9, "1")])  # late ones
+    check()
+    assert files.items() <= _files(f"{layout.root}/parts").items()
+    touched = spark.read.parquet(f"{layout.root}/parts/trade_sums").where("batch_id = 1").collect()
+    assert [r.trade_day for r in touched] == [dt.date(2024, 1, 1)]
+    counts = {r.trade_day: r.buy_trades_count for r in gold()["trade_summary"]}
+    assert counts == {dt.date(2024, 1, 1): 2, dt.date(2024, 1, 2): 1}
+    assert len([r for r in gold()["ohlc_hourly"] if r in before["ohlc_hourly"]]) == 1
+
+    fold_parts(spark, layout)
+    check()
+    feed(2, [_ticker([_trade_on("4", "2024-01-02")]), _product("6"), candle(2, "9")])
+    check()
+    fold_parts(spark, layout)
+    check()
 
 
 def test_second_run_without_input_changes_no_table(spark):

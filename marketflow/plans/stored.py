@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.functions.time import use_utc
 from marketflow.operators.corrections import RECORD_KEY, TARGETS, corrected_rows, judge_corrections, with_corrections
 from marketflow.operators.envelope import quarantine_unrouted
-from marketflow.plans.silver import silver_candles, silver_products, silver_trades, tagged_records
+from marketflow.operators.quality import RULES_BY_TABLE, enforce
+from marketflow.operators.time_dim import time_dimension
+from marketflow.plans.silver import (
+    parsed_candles, parsed_products, parsed_trades, silver_candles, silver_products, silver_trades, tagged_records,
+)
 from marketflow.sources.tables import new_workspace
 from marketflow.sources.versions import Versions
+from marketflow.streaming.incremental import GOLD_OF_PARTS, PARTS
 
 #: Event types that producers are known to get wrong, and what they mean.
 CORRECTIONS = {"Ticker": "ticker"}
@@ -100,3 +107,48 @@ def replay_quarantine(spark: SparkSession, data_dir: str, corrections: dict[str,
     typed = {"trades": silver_trades(spark, data_dir), "candles": silver_candles(spark, data_dir), "products": silver_products(spark, data_dir)}
     store.add(typed, quarantine_unrouted(records))
     return store.replay(corrections)
+
+
+def publish_gold(versions: Versions, new: dict[str, DataFrame], arrived: DataFrame) -> int:
+    """Publishes the gold tables as they are with new typed rows: trades, candles and products.
+
+    A version also holds the sums that its gold tables are made of.  The next one adds its new
+    rows to these, so it never reads old ones.  ``arrived`` has one row, ``arrived_until``.
+    """
+    old = bool(versions.readable())
+
+    def part(name: str) -> DataFrame:
+        own = PARTS[name].reduce(new[PARTS[name].table])
+        return PARTS[name].merge(own.unionByName(versions.read(name)) if old else own)
+
+    times = time_dimension(new["trades"])
+    return versions.publish({
+        **{name: part(name) for name in PARTS}, **GOLD_OF_PARTS,
+        "dim_time": times.unionByName(versions.read("dim_time")) if old else times, "arrived": arrived,
+    })
+
+
+def publish_gold_versions(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """Publishes the gold tables after each week of arrivals; what a new session finds: rows of each table and version."""
+    tagged = tagged_records(spark, data_dir)
+    week = F.date_trunc("week", "timestamp")
+    weeks = tagged.groupBy(week.alias("week")).agg(F.max("timestamp").alias("arrived_until")).orderBy("week").collect()
+    versions = Versions(spark, new_workspace(spark, "gold-versions"), keep)
+    parsers = {"trades": parsed_trades, "candles": parsed_candles, "products": parsed_products}
+    for row in weeks:
+        records = tagged.where(week == F.lit(row.week))
+        new = {name: enforce(parse(records), RULES_BY_TABLE[name]) for name, parse in parsers.items()}
+        publish_gold(versions, new, spark.createDataFrame([(row.arrived_until,)], "arrived_until timestamp"))
+    return readable_gold(use_utc(spark.newSession()), versions.root, keep)
+
+
+def readable_gold(spark: SparkSession, root: str, keep: int = 3) -> DataFrame:
+    """One row per readable version and gold table: version, table_name, row_count, arrived_until, is_current."""
+    versions = Versions(spark, root, keep)
+    found = versions.readable()
+    return reduce(DataFrame.unionAll, [
+        versions.read(name, number).agg(F.count("*").alias("row_count")).crossJoin(versions.read("arrived", number)).select(
+            F.lit(number).alias("version"), F.lit(name).alias("table_name"), "row_count", "arrived_until",
+            F.lit(number == max(found)).alias("is_current"))
+        for number in found for name in (*GOLD_OF_PARTS, "dim_time")
+    ], spark.createDataFrame([], "version int, table_name string, row_count long, arrived_until timestamp, is_current boolean"))

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketflow.sources.versions import Versions
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``data_dir``."""
@@ -44,19 +46,27 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _stored(spark: SparkSession, name: str) -> Versions:
+    return Versions(spark, f"{shared_dir(spark)}/tables/{name}")
+
+
 def refreshed(rows: DataFrame, name: str) -> DataFrame:
     """Store the rows as the new state of a table, and return the stored table.
 
-    Each refresh has a folder of its own.  When all rows are there, the session's view
-    ``name`` turns to it: readers never see half a table, and a failed refresh leaves
-    the one before in place.
+    The state is found by any session with the same shared folder, through
+    :func:`current_table`, and by this one as the view ``name``.  Readers never see half a
+    table, and a failed refresh leaves the one before in place.
     """
-    spark = rows.sparkSession
-    path = new_workspace(spark, name)
-    rows.write.parquet(path)
-    stored = spark.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
+    stored = _stored(rows.sparkSession, name)
+    stored.publish({name: rows})
+    return current_table(rows.sparkSession, name)
+
+
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """The newest refresh of a stored table, whichever session wrote it; also put under the view ``name``."""
+    rows = _stored(spark, name).read(name)
+    rows.createOrReplaceTempView(name)
+    return rows
 
 
 def local_path(path: str) -> str | None:

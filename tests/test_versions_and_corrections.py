@@ -9,9 +9,10 @@ from marketflow.functions.time import use_utc
 from marketflow.operators.envelope import quarantine_unrouted
 from marketflow.plans import batch, stored
 from marketflow.plans.stored import SilverStore
-from marketflow.sources.tables import new_workspace
+from marketflow.sources.tables import current_table, new_workspace, refreshed
 from marketflow.sources.versions import Versions
 from marketflow.streaming.medallion import SILVER_TABLES, silver_rows
+from tests.compare import assert_same_rows
 
 
 def numbers(spark, n):
@@ -112,3 +113,22 @@ def test_replay_of_a_topic_reports_every_quarantined_record(spark, sf_tiny):
     report = stored.replay_quarantine(spark, sf_tiny)
     assert report.count() == batch.quarantine_unrouted(spark, sf_tiny).count()
     assert {r.event_type for r in report.where("outcome = 'replayed'").collect()} <= {"Ticker"}
+
+
+def test_gold_is_published_whole_each_week(spark, sf_tiny, monkeypatch):
+    roots = []
+    monkeypatch.setattr(stored, "new_workspace", lambda *a: roots.append(new_workspace(*a)) or roots[-1])
+    found = stored.publish_gold_versions(spark, sf_tiny, keep=2).collect()
+    last = max(r.version for r in found)
+    assert {(r.version, r.is_current) for r in found} == {(last - 1, False), (last, True)} and len(found) == 8
+    assert max(r.arrived_until for r in found) == batch.read_broker_records(spark, batch.broker_path(sf_tiny)).agg(F.max("timestamp")).first()[0]
+    gold = {"trade_summary": batch.gold_trade_summary, "ohlc_hourly": batch.gold_ohlc_hourly, "market_summary": batch.gold_market_summary, "dim_time": batch.gold_dim_time}
+    for name, build in gold.items():
+        whole, own = build(spark, sf_tiny), Versions(spark, roots[0]).read(name)
+        assert_same_rows(own.select(*whole.columns).collect(), whole.collect(), name)
+
+
+def test_another_session_reads_the_newest_refresh(spark):
+    for n in (3, 5):
+        refreshed(numbers(spark, n), "made_up_table")
+        assert current_table(spark.newSession(), "made_up_table").count() == n

@@ -21,6 +21,8 @@ from marketflow.llm.rows import compressed, ranges, row_rank, uncompressed, with
 from marketflow.llm.words import LOWER, SPACES, mix, split, text_chunks, window_hashes, window_starts, word_hashes
 from marketflow.sources.tables import new_workspace
 
+#: Bytes of text whose n-grams are sorted at a time; a task needs about thirty times as much memory.
+SORTED_BYTES = 1 << 20
 #: Global orders that must all bring a pair together.
 ORDERS = 3
 #: Two ranges of hashes, [0, COUNTED) and [COUNTED, 2 * COUNTED), hold the n-grams that come first in every order.
@@ -32,7 +34,7 @@ PIVOTS = 2
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For slices of texts: first row, end row, and the sorted distinct shingles as (row in slice, hash)."""
-    for first, end, data, offsets in text_chunks(texts):
+    for first, end, data, offsets in text_chunks(texts, SORTED_BYTES):
         lower = LOWER[data]
         words = split(lower, offsets, SPACES)
         hashes = word_hashes(lower, words)

@@ -97,7 +97,7 @@ def _json_type_bit(node):
             .otherwise(F.lit(_TYPE_BIT["number"])))
 
 
-def discover_schemas(records: DataFrame, max_depth: int = 64, checkpoint=None) -> DataFrame:
+def discover_schemas(records: DataFrame, checkpoint=None) -> DataFrame:
     """Every field path of every event type with the JSON types seen there.
 
     Paths start at the root object; object fields join with '.', array elements add
@@ -116,7 +116,7 @@ def discover_schemas(records: DataFrame, max_depth: int = 64, checkpoint=None) -
                                  F.lit(None).cast("string").alias("path"), F.col("doc").alias("node"),
                                  _json_type_bit(F.col("doc")).alias("bit")))
     found = []
-    for _ in range(max_depth):
+    while True:
         containers = level.where(F.col("bit").isin(_TYPE_BIT["object"], _TYPE_BIT["array"]))
         if containers.isEmpty():
             break
@@ -132,8 +132,8 @@ def discover_schemas(records: DataFrame, max_depth: int = 64, checkpoint=None) -
                             _json_type_bit(F.col("c.node")).alias("bit")))
         level = store(children)
         found.append(level.drop("node"))
-    else:
-        raise ValueError(f"JSON nesting deeper than {max_depth} levels")
+    if not found:
+        found.append(level.drop("node"))  # no objects at all
     paths = found[0]
     for more in found[1:]:
         paths = paths.unionByName(more)

@@ -71,12 +71,13 @@ def progress_log(spark) -> ProgressLog:
     return _LOGS[key]
 
 
-def finish(query: StreamingQuery, spark=None, wait_seconds: float = 10.0) -> StreamRun:
+def finish(query: StreamingQuery, spark=None, wait_seconds: float = 60.0) -> StreamRun:
     """Waits for an available-now query to drain its input and gathers its metrics.
 
     A failed batch (for instance a fail rule) raises here; the sink never committed it.
     With ``spark``, progress comes from the session's listener, so runs of any length
-    are complete; otherwise from the query's recent progress (its last 100 batches).
+    are complete; if it doesn't arrive, that is an error.  Otherwise it comes from the query's
+    recent progress, which holds its last 100 batches.
     """
     query.awaitTermination()
     progresses = list(query.recentProgress)
@@ -92,6 +93,8 @@ def finish(query: StreamingQuery, spark=None, wait_seconds: float = 10.0) -> Str
             time.sleep(0.05)
         if any(p.batchId == last for p in seen):
             progresses = sorted(seen, key=lambda p: p.batchId)
+        elif len(progresses) >= 100:
+            raise TimeoutError(f"the progress of {query.name or query.id} did not arrive within {wait_seconds} s")
     run = StreamRun(query.name or query.id)
     for progress in progresses:
         if progress.numInputRows or progress.observedMetrics:

@@ -835,6 +835,10 @@ SELECT v.event_type, fields, CASE WHEN fields IS NOT NULL THEN list_filter(names
        messages, first_seen, last_seen
 FROM variants v LEFT JOIN known k ON v.event_type = k.event_type"""
 
+READ_POSITIONS_SQL = """
+SELECT topic, "partition", count(DISTINCT "offset") AS records, max("offset") + 1 AS next_offset, max("timestamp") AS latest_at
+FROM {_BROKER} GROUP BY topic, "partition\""""
+
 def _with_sources(sql: str) -> str:
     """Reads the raw tables through the subqueries that give naive UTC timestamps."""
     return (sql.replace("{_BROKER}", _BROKER).replace("{_CAPTURE_FILES}", _CAPTURE_FILES)
@@ -907,6 +911,7 @@ QUERIES = {
     "run_medallion": MEDALLION_TABLE_COUNTS_SQL,
     "cross_rates_transitive": TRANSITIVE_RATES_SQL,
     "notional_usd_daily": NOTIONAL_USD_SQL,
+    "land_live_topic": READ_POSITIONS_SQL,
     "build_fact_trades": TRADE_FACTS_SQL,
     "register_schema_variants": SCHEMA_VARIANTS_SQL,
 }

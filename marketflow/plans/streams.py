@@ -8,6 +8,7 @@ query live there, so a lost executor or a restarted query resumes from storage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from marketflow.functions.time import use_utc
 from marketflow.operators import trades as T
 from marketflow.operators.responses import responses_to_events
 from marketflow.plans.silver import api_responses, broker_path, capture_rows, silver_trades
-from marketflow.sources.broker import BROKER_SCHEMA, read_broker_records
+from marketflow.sources.broker import BROKER_SCHEMA, read_broker_records, topic_stream
 from marketflow.sources.replay import REPLAY_MAX_FILE_AGE, export_in_order, replay_stream
 from marketflow.sources.tables import new_workspace
 from marketflow.streaming import gold as G
@@ -26,7 +27,7 @@ from marketflow.streaming.medallion import (
     run_medallion_layers, silver_rows, start_raw_stream, start_silver_stream, table_counts,
 )
 from marketflow.streaming.runner import finish, progress_log, rule_counts, write_stream
-from marketflow.operators.monitoring import capture_partition
+from marketflow.operators.monitoring import capture_partition, read_positions
 from marketflow.functions.json import decode_utf8, event_type_of, parse_json
 
 
@@ -285,6 +286,17 @@ def stream_windowed_metrics_watermark(spark: SparkSession, data_dir: str) -> Dat
 
 # --- incremental refresh and backfill --------------------------------------------------
 
+def _growing_topic(spark: SparkSession, data_dir: str, layout: Layout, portions: int) -> Iterator[DataFrame]:
+    """Exports the topic in slices of arrival time; after each one, a stream over all slices so far."""
+    records = read_broker_records(spark, broker_path(data_dir))
+    arrival = F.unix_micros("timestamp")
+    cuts = records.agg(F.percentile_approx(arrival, [i / portions for i in range(1, portions)], 1000)).first()[0] or []
+    portion = sum((F.when(arrival >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    for i in range(portions):
+        export_topic(records.where(portion == i), f"{layout.topic}/slice={i}")
+        yield replay_stream(spark, layout.topic, BROKER_SCHEMA + ", slice int").drop("slice")
+
+
 def refresh_gold_incremental(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
     """Feeds the topic in ``increments`` slices of arrival time; gold follows each slice.
 
@@ -293,24 +305,28 @@ def refresh_gold_incremental(spark: SparkSession, data_dir: str, increments: int
     """
     use_utc(spark)
     layout = Layout(new_workspace(spark, "incremental"))
-    records = read_broker_records(spark, broker_path(data_dir))
-    cuts = records.agg(F.percentile_approx(F.unix_micros("timestamp"),
-                                           [i / increments for i in range(1, increments)], 1000)).first()[0]
-    bounds = [None, *cuts, None]
-    for i in range(increments):
-        slice_ = records
-        if bounds[i] is not None:
-            slice_ = slice_.where(F.unix_micros("timestamp") >= bounds[i])
-        if bounds[i + 1] is not None:
-            slice_ = slice_.where(F.unix_micros("timestamp") < bounds[i + 1])
-        export_topic(slice_, f"{layout.topic}/slice={i}")
-        finish(start_raw_stream(spark, layout, replay_stream(spark, layout.topic, BROKER_SCHEMA + ", slice int")
-                                .drop("slice")))
-        for table in ("trades", "candles", "products"):
+    for topic in _growing_topic(spark, data_dir, layout, increments):
+        finish(start_raw_stream(spark, layout, topic))
+        for table in SILVER_TABLES:
             finish(I.start_incremental_silver(spark, layout, table))
     return I.gold_table(spark, layout, "trade_summary")
 
 
+def land_live_topic(spark: SparkSession, data_dir: str, portions: int = 3) -> DataFrame:
+    """Lands a topic while it grows; how far each partition has been read.
+
+    The records come from the live topic that the session's settings name
+    (:func:`marketflow.sources.broker.topic_stream`).  Without one, the exported topic becomes
+    readable in ``portions``, each after the one before has landed.  A record that comes again
+    later lands once.
+    """
+    use_utc(spark)
+    layout = Layout(new_workspace(spark, "live-topic"))
+    for files in _growing_topic(spark, data_dir, layout, portions):
+        finish(start_raw_stream(spark, layout, topic_stream(spark, files), dedupe=True))
+    return read_positions(spark.read.parquet(layout.raw))
+
+
 def backfill_gold_dates(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2025, 3, 10),
                         last_day: dt.date = dt.date(2025, 3, 12)) -> DataFrame:
     """Builds the daily summary, then recomputes and replaces only ``first_day``..``last_day``."""

@@ -59,6 +59,23 @@ def kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     return spark.readStream.format("kafka").options(**options).load()
 
 
+#: Session settings that name a live topic; the secret is its connection string.
+TOPIC_SETTINGS = ("marketflow.topic.servers", "marketflow.topic.name", "marketflow.topic.secret")
+
+
+def topic_stream(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The topic that the session's settings name, as a live stream; without one, ``files``.
+
+    ``files`` is any stream in the broker layout, such as a replayed export.
+    """
+    servers, name, secret = (spark.conf.get(setting, None) for setting in TOPIC_SETTINGS)
+    if servers is None:
+        return files
+    if name is None:
+        raise ValueError(f"{TOPIC_SETTINGS[0]} is set, but not {TOPIC_SETTINGS[1]}")
+    return kafka_stream(spark, kafka_options(servers, name, secret))
+
+
 def read_broker_records(spark: SparkSession, path: str) -> DataFrame:
     """An exported topic (Parquet in the broker layout) as a batch DataFrame.
 

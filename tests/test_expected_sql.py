@@ -73,6 +73,7 @@ STREAM_CASES = [
     (streams.responses_to_gold, R.RESPONSE_TRADE_SUMMARY_SQL),
     (streams.publish_events, R.PUBLISHED_PER_TYPE_SQL),
     (streams.restart_streams_after_stop, R.RESTARTED_TABLE_COUNTS_SQL),
+    (streams.land_live_topic, R.READ_POSITIONS_SQL),
     (streams.run_medallion, R.MEDALLION_TABLE_COUNTS_SQL),
 ]
 

@@ -22,6 +22,33 @@ def test_kafka_options_bound_batches_and_fail_on_loss():
     assert "org.apache.kafka.common.security.plain.PlainLoginModule" in options["kafka.sasl.jaas.config"]
 
 
+def test_session_settings_choose_the_topic(spark, monkeypatch):
+    from marketflow.sources import broker
+
+    session, files = spark.newSession(), spark.range(1)
+    assert broker.topic_stream(session, files) is files
+    monkeypatch.setattr(broker, "kafka_stream", lambda _, options: options)
+    session.conf.set("marketflow.topic.servers", "broker:9093")
+    with pytest.raises(ValueError, match="topic.name"):
+        broker.topic_stream(session, files)
+    session.conf.set("marketflow.topic.name", "feed")
+    session.conf.set("marketflow.topic.secret", "made-up-secret")  # host, topic and secret are made up for the test
+    options = broker.topic_stream(session, files)
+    assert options["subscribe"] == "feed" and "made-up-secret" in options["kafka.sasl.jaas.config"]
+
+
+def test_a_record_lands_once_from_a_stand_in_source(spark):
+    from marketflow.sources.replay import replay_stream
+
+    layout = Layout(new_workspace(spark, "test-live"))
+    for portion, offsets in enumerate(([0, 1, 2], [2, 3])):  # offset 2 comes again
+        rows = [(None, b"{}", "feed", 0, i, dt.datetime(2024, 1, 1, 10, i), 0) for i in offsets]
+        export_topic(spark.createDataFrame(rows, BROKER_SCHEMA), f"{layout.topic}/slice={portion}")
+        source = replay_stream(spark, layout.topic, BROKER_SCHEMA + ", slice int").drop("slice")
+        finish(start_raw_stream(spark, layout, source, dedupe=True))
+    assert sorted(r.offset for r in spark.read.parquet(layout.raw).collect()) == [0, 1, 2, 3]
+
+
 def _topic(spark, envelopes):
     stamp = dt.datetime(2024, 1, 1, 10)
     rows = [(None, json.dumps(e).encode(), "feed", 0, i, stamp + dt.timedelta(seconds=i), 0)

@@ -21,7 +21,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 from marketflow.llm.rows import compressed, uncompressed, with_arrays
 from marketflow.llm.url_rules import url_host
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A tag ends at the first > outside the quotes of a value; a quote that doesn't follow an equals sign is like any other character.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""", re.S)
+#: What is left out after the last >, where no tag can end.
+_CUT_OFF = re.compile(r"<[!?].*()()", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements without content, and those whose content is not markup.
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -35,6 +38,10 @@ _ASIDE_NAMES = frozenset(
     comment comments disqus sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header share sharing social related popup
     modal widget""".split()
 )
+#: Words before such a part that turn it into a remark about the rest of the page, as in no-sidebar.
+_REMARK = re.compile(r"(?:no|has|with|without)[^a-z0-9]")
+#: Elements nested deeper than this count as siblings, as in browsers.
+_DEEPEST = 250
 #: Elements that a new one of the same kind ends.
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 #: Elements that lay out a page, and how deep below the body they tell layouts apart.
@@ -52,12 +59,25 @@ class Node:
         self.tag, self.aside, self.text, self.children, self.names = tag, aside, text, [], names
 
 
+def _beside(tag: str, values: list[str]) -> bool:
+    """Whether an element's kind, class, id or role says that it never holds main text.
+
+    One telling part of a name is enough, but for articles it takes the whole name, and the page itself always counts.
+    """
+    if tag in _ASIDE or tag in ("html", "body"):
+        return tag in _ASIDE
+    names = [name for value in values for name in value.lower().strip("\"'").split()]
+    if tag in ("article", "main"):
+        return not _ASIDE_NAMES.isdisjoint(names)
+    return any(not _REMARK.match(name) and not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", name)) for name in names)
+
+
 def parse(html: str) -> Node:
     """The element tree of a page, however broken; an unclosed element ends with its parent."""
     root, at = Node("html"), 0
-    open_nodes = [root]
+    open_nodes, last = [root], html.rfind(">")
     while at < len(html):
-        match = _TOKEN.search(html, at)
+        match = (_TOKEN if at <= last else _CUT_OFF).search(html, at)
         text = html[at : match.start()] if match else html[at:]
         if text:
             open_nodes[-1].children.append(Node("", text=unescape(text)))
@@ -75,13 +95,17 @@ def parse(html: str) -> Node:
         ends = _SIBLINGS.get(tag, {"p"} if tag not in _INLINE else frozenset())
         while len(open_nodes) > 1 and (open_nodes[-1].tag in ends or (open_nodes[-1].tag in _INLINE and any(n.tag == "p" for n in open_nodes[-4:]) and "p" in ends)):
             open_nodes.pop()
-        names = {part for value in _NAMES.findall(match[3]) for part in re.split(r"[^a-z0-9]+", value.lower())} if match[3] else ()
-        node = Node(tag, tag in _ASIDE or not _ASIDE_NAMES.isdisjoint(names), names=names)
+        values = _NAMES.findall(match[3]) if match[3] else []
+        names = {part for value in values for part in re.split(r"[^a-z0-9]+", value.lower())}
+        node = Node(tag, _beside(tag, values), names=names)
+        if tag == "main":  # what holds it is no side matter, whatever its name
+            for holder in open_nodes:
+                holder.aside = holder.tag in _ASIDE
         open_nodes[-1].children.append(node)
         if tag in _RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
-        elif tag not in _EMPTY:
+        elif tag not in _EMPTY and len(open_nodes) < _DEEPEST:
             open_nodes.append(node)
     return root
 
@@ -90,9 +114,38 @@ def _same(a: Node, b: Node) -> bool:
     return a.tag == b.tag and a.text == b.text and len(a.children) == len(b.children) and all(map(_same, a.children, b.children))
 
 
+def _sharing(page: Node, texts: set[str]) -> set[int]:
+    """Ids of the nodes that hold any of the texts."""
+    order, stack = [], [(page, page)]
+    while stack:
+        node, parent = stack.pop()
+        order.append((node, parent))
+        stack.extend((child, node) for child in node.children)
+    found: set[int] = set()
+    for node, parent in reversed(order):  # children before their parents
+        if id(node) in found or node.text in texts:
+            found |= {id(node), id(parent)}
+    return found
+
+
+def _all_texts(page: Node) -> set[str]:
+    found, stack = set(), [page]
+    while stack:
+        node = stack.pop()
+        found.add(node.text)
+        stack.extend(node.children)
+    return found
+
+
 def constant_nodes(page: Node, other: Node) -> dict[int, int]:
-    """Ids of text nodes that simple tree matching pairs with equal ones of another page, and the ids of those."""
+    """Ids of text nodes that simple tree matching pairs with equal ones of another page, and the ids of those.
+
+    Nodes without any text of the other page can't hold such a pair, so they are left out of the matching. Long stories
+    that differ then cost next to nothing.
+    """
     memo: dict[tuple[int, int], tuple[int, list]] = {}
+    common = {text for text in _all_texts(page) & _all_texts(other) if text.strip()}
+    sharing = _sharing(page, common) | _sharing(other, common)
 
     def match(a: Node, b: Node) -> tuple[int, list]:
         """Size of the largest matching of two trees, and the pairs of children in it."""
@@ -111,7 +164,7 @@ def constant_nodes(page: Node, other: Node) -> dict[int, int]:
             last += 1
         pairs = [(x[i], y[i]) for i in range(first)] + [(x[-1 - i], y[-1 - i]) for i in range(last)]
         total = 1 + sum(match(*p)[0] for p in pairs)
-        x, y = x[first : len(x) - last], y[first : len(y) - last]
+        x, y = ([node for node in side[first : len(side) - last] if id(node) in sharing] for side in (x, y))
         table = [[0] * (len(y) + 1)]
         for p in x:
             row = [0]
@@ -261,11 +314,15 @@ def _some(page: str, order: str) -> Column:
 def extract_page_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Add the main text of each page, and its length, as `text` and `n_chars`; the html column is dropped.
 
+    Columns of pages that already have these names give way to the new ones.
+
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by two line
     ends. A null or empty page has empty text. Each layout of a host has its own template, mined from a few pages that
     hashes choose; a page whose layout no other has is compared with pages of the host's other layouts. A host with a
     single page has no template, so only element and class names tell what is content.
     """
+    pages = pages.drop(*[c for c in pages.columns if c.lower() in ("text", "n_chars") and c not in (url_column, html_column)])
+
     def pack(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         html = batch.column(html_column)
         return {"_page": compressed(html), "_layout": pa.array([layout(parse(h)) if h else None for h in html.to_pylist()], pa.string())}

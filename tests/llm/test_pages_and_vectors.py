@@ -5,7 +5,7 @@ import pytest
 
 from marketflow.llm.importance import fit_models, largest, resample
 from marketflow.llm.mixing import mix
-from marketflow.llm.page_text import extract_page_text
+from marketflow.llm.page_text import extract_page_text, main_text, parse
 from marketflow.llm.token_files import document_lengths
 from marketflow.llm.url_rules import judge_urls, mine_rules
 from marketflow.llm.vector_neighbours import vector_neighbours
@@ -36,6 +36,33 @@ def texts_of(spark, bodies: list[str]) -> list[str]:
     return [r.text for r in found.orderBy("page_id").collect()]
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<body class="post no-sidebar"><article><p>Story</article></body>', "Story"),
+    ('<div class="content with-sidebar"><p>Story</p></div><div class="left-sidebar">x</div>', "Story"),
+    ('<article class="post social-policy"><p>Story</article><article class="comment">x</article>', "Story"),
+    ('<div class="modal-page"><main><p>Story</main></div>', "Story"),
+    ('<p title="5" tall">Hello<p title="a > b">you', "Hello\n\nyou"),
+    ("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>end", "deep\n\nend"),
+    ('<p>cut<!-- off', "cut"),
+    ('<p a="' * 20_000 + ">end", "end"),
+])
+def test_names_and_broken_markup_hide_no_text(html, text):
+    assert main_text(parse(html), set()) == text
+
+
+def test_long_pages_find_their_template(spark):
+    pages = ["<div><b>Our site</b></div>" + "".join(f"<p>{page} {i}</p>" for i in range(10_000)) + "<div>All rights reserved</div>" for page in "abc"]
+    for page, text in zip("abc", texts_of(spark, pages), strict=True):
+        assert text == "\n\n".join(f"{page} {i}" for i in range(10_000))
+
+
+def test_page_columns_give_way_to_new_ones(spark):
+    rows = spark.createDataFrame([(1, "http://a.org", "<p>new", "old", "x")], "page_id long, url string, html string, text string, N_chars string")
+    got = extract_page_text(rows)
+    assert got.columns == ["page_id", "url", "text", "n_chars"] and got.first().text == "new"
+    assert extract_page_text(rows.limit(0)).count() == 0
+
+
 NUMBERS = "one two three four five six seven eight nine ten eleven twelve".split()
 
 

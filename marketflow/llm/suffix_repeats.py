@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from marketflow.llm.rows import compressed, packed, ranges, row_rank, uncompressed, unpacked, with_arrays
 from marketflow.llm.words import mix, sliding_minimum, text_chunks
+from marketflow.sources.tables import new_workspace
 
 #: Bytes hashed at a time, and bytes of pieces in one suffix array.
 CHUNK, GROUP = 1 << 20, 1 << 20
@@ -46,7 +47,7 @@ class _Hashes:
 
 
 def _stretches(size: int):
-    """Stretches of windows with one anchor; `twice` where the anchor stands at several places in a stretch."""
+    """Stretches of windows with one anchor, and a hash of their bytes; `twice` where the anchor stands at several places in a stretch."""
     gram = max(1, size // 5)
     width = size - gram + 1
 
@@ -56,7 +57,8 @@ def _stretches(size: int):
             for first, end, data, offsets in text_chunks(batch.column("text"), CHUNK):
                 if len(data) < size:
                     continue
-                grams = _Hashes(data).of(np.arange(len(data) - gram + 1), gram)
+                hashes = _Hashes(data)
+                grams = hashes.of(np.arange(len(data) - gram + 1), gram)
                 anchor = sliding_minimum(grams, width)
                 text = np.repeat(np.arange(end - first), np.diff(offsets))[: len(anchor)]
                 inside = np.arange(len(anchor)) + size <= offsets[text + 1]
@@ -74,20 +76,21 @@ def _stretches(size: int):
                 twice |= n > width
                 at, n, twice = at[inside[at]], n[inside[at]], twice[inside[at]]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(anchor[at].view(np.int64)), pa.array(rank[first + text[at]]), pa.array(key[first + text[at]]),
+                    pa.array(anchor[at].view(np.int64)), pa.array(hashes.of(at, n + size - 1).view(np.int64)), pa.array(rank[first + text[at]]), pa.array(key[first + text[at]]),
                     pa.array((at - offsets[text[at]]).astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(twice),
-                ], ["anchor", "rank", "text_key", "first", "n", "twice"])
+                ], ["anchor", "content", "rank", "text_key", "first", "n", "twice"])
 
     return work
 
 
-def _pieces(size: int, with_bytes: bool):
-    """Content hash of each listed stretch, and its bytes or its place."""
+def _pieces(size: int):
+    """Content hash and bytes of each listed stretch, and a hash of its place."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             batch = whole.filter(whole.column("runs").is_valid())
             texts, runs = uncompressed(batch.column("packed")), batch.column("runs")
+            document = mix(batch.column("rank").to_numpy().astype(np.uint64) * np.uint64(_BASE) + batch.column("text_key").to_numpy().astype(np.uint64))
             counts = runs.value_lengths().to_numpy().astype(np.int64)
             anchor, start, n = (runs.flatten().field(i).to_numpy() for i in range(3))
             at = np.concatenate([[0], np.cumsum(counts)])
@@ -95,14 +98,12 @@ def _pieces(size: int, with_bytes: bool):
                 mine = slice(at[first], at[end])
                 text = np.repeat(np.arange(first, end), counts[first:end])
                 begin, length = offsets[text - first] + start[mine], n[mine].astype(np.int64) + size - 1
-                content = pa.array(_Hashes(data).of(begin, length).view(np.int64))
-                if with_bytes:
-                    raw = data.tobytes()
-                    rest = [pa.array([raw[a : a + m] for a, m in zip(begin.tolist(), length.tolist(), strict=True)], pa.binary())]
-                else:
-                    rest = [batch.column("rank").take(pa.array(text)), batch.column("text_key").take(pa.array(text)), pa.array(start[mine])]
-                names = ["anchor", "content", *(["bytes"] if with_bytes else ["rank", "text_key", "first"])]
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[mine]), content, *rest], names)
+                raw = data.tobytes()
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(anchor[mine]), pa.array(_Hashes(data).of(begin, length).view(np.int64)),
+                    pa.array(mix(document[text] + start[mine].astype(np.uint64)).view(np.int64)),
+                    pa.array([raw[a : a + m] for a, m in zip(begin.tolist(), length.tolist(), strict=True)], pa.binary()),
+                ], ["anchor", "content", "place", "bytes"])
 
     return work
 
@@ -246,19 +247,28 @@ def remove_repeated_strings(docs: DataFrame, size: int = 200, id_column: str = "
     `kept_bytes`, the UTF-8 bytes that are left; a cut may fall inside a character. Matches don't cross texts and are
     judged on the input. A null text is empty. Repeated rows (same id and text) count as one text. `size` is at least 8.
 
-    Equal pieces are sorted once. An anchor with more different pieces than fit one suffix array has its windows
+    Most repeats lie in whole copies. There, all pieces of an anchor have the same hash, and no bytes are needed to tell
+    that they repeat. Only pieces of anchors that come with different bytes are gathered and sorted, equal ones once. An anchor with more different pieces than fit one suffix array has its windows
     counted by Spark instead, so no task gathers all texts around a common phrase. Memory of a task grows with the longest text.
     """
     rows = docs.select(
         row_rank(id_column).alias("rank"), F.hash(text_column).alias("text_key"), F.col(text_column).alias("text"), packed(docs, text_column).alias("others"),
     )
-    runs = rows.select("rank", "text_key", "text").mapInArrow(_stretches(size), "anchor long, rank long, text_key int, first int, n int, twice boolean")
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("stretches"), F.max("twice").alias("twice")).where("stretches > 1 or twice")
-    listed = runs.join(shared.select("anchor"), "anchor").groupBy("rank", "text_key").agg(F.collect_list(F.struct("anchor", "first", "n")).alias("runs"))
+    runs = rows.select("rank", "text_key", "text").mapInArrow(
+        _stretches(size), "anchor long, content long, rank long, text_key int, first int, n int, twice boolean",
+    )
+    place = F.xxhash64("rank", "text_key", "first")  # repeated rows are one place
+    shared = runs.groupBy("anchor").agg(
+        (F.max("twice") | (F.min("content") != F.max("content"))).alias("sorting"), F.max("twice").alias("within"), (F.min(place) != F.max(place)).alias("several"),
+    ).where("within or several").select("anchor", "sorting")
+    folder = new_workspace(docs.sparkSession, "repeated-strings")
+    runs.drop("twice").join(shared, "anchor").write.parquet(folder)
+    repeated = docs.sparkSession.read.parquet(folder)
+    listed = repeated.where("sorting").groupBy("rank", "text_key").agg(F.collect_list(F.struct("anchor", "first", "n")).alias("runs"))
     texts = with_arrays(rows, lambda batch: {"packed": compressed(batch.column("text"))}, "packed binary", drop=("text",))
-    placed = texts.join(listed, ["rank", "text_key"], "left").select("rank", "text_key", "packed", "runs", "others")
-    pieces = placed.mapInArrow(_pieces(size, with_bytes=True), "anchor long, content long, bytes binary").groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.first("bytes").alias("bytes"),
+    placed = texts.select("rank", "text_key", "packed").join(listed, ["rank", "text_key"])
+    pieces = placed.mapInArrow(_pieces(size), "anchor long, content long, place long, bytes binary").groupBy("anchor", "content").agg(
+        F.when(F.min("place") != F.max("place"), 2).otherwise(1).cast("long").alias("copies"), F.first("bytes").alias("bytes"),
     ).checkpoint()
     crowded = pieces.groupBy("anchor").agg(F.count("*").alias("pieces")).where(F.col("pieces") > CROWD)
     groups = (pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0) // GROUP + 1
@@ -269,12 +279,11 @@ def remove_repeated_strings(docs: DataFrame, size: int = 200, id_column: str = "
     windows = pieces.join(crowded.select("anchor"), "anchor").mapInArrow(_windows(size), "anchor long, content long, copies long, start int, window long")
     often = windows.groupBy("window").agg(F.sum("copies").alias("times")).where("times > 1").select("window")
     counted_spans = windows.join(often, "window").groupBy("anchor", "content").agg(F.collect_list(F.struct("start", F.lit(1).alias("n"))).alias("spans"))
-    places = placed.mapInArrow(_pieces(size, with_bytes=False), "anchor long, content long, rank long, text_key int, first int")
-    spans = (
-        places.join(sorted_spans.unionAll(counted_spans).where(F.size("spans") > 0), ["anchor", "content"])
-        .select("rank", "text_key", F.transform("spans", lambda s: F.struct((s["start"] + F.col("first")).alias("start"), s["n"].alias("n"))).alias("spans"))
-        .groupBy("rank", "text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    found = repeated.where("sorting").join(sorted_spans.unionAll(counted_spans).where(F.size("spans") > 0), ["anchor", "content"]).select(
+        "rank", "text_key", F.transform("spans", lambda s: F.struct((s["start"] + F.col("first")).alias("start"), s["n"].alias("n"))).alias("spans"),
     )
+    whole = repeated.where("not sorting").select("rank", "text_key", F.array(F.struct(F.col("first").alias("start"), "n")).alias("spans"))
+    spans = found.unionAll(whole).groupBy("rank", "text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     cut = with_arrays(
         texts.join(spans, ["rank", "text_key"], "left"), _cut(size), "n_bytes long, n_removed long, n_spans long, kept_bytes binary",
         drop=("rank", "text_key", "packed", "spans"),

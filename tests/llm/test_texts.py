@@ -57,18 +57,23 @@ def test_passages_keep_white_space_of_untouched_texts(spark, corpus):
 
 
 def test_strings(spark, corpus):
-    texts = {i: (t or "").encode() for i, t, *_ in corpus}
+    again = [corpus[3], corpus[3], corpus[25], (60, "alone " * 10 + "once and only once " * 3 + "x" * 90, None, None)]
+    rows = [*corpus, *again, again[-1]]  # rows with equal id and text count once
+    texts = {i: (t or "").encode() for i, t, *_ in rows}
     times = {}
     for b in texts.values():
         for k in range(len(b) - 199):
             times[b[k : k + 200]] = times.get(b[k : k + 200], 0) + 1
-    for r in remove_repeated_strings(spark.createDataFrame(corpus, SCHEMA)).collect():
+    got = remove_repeated_strings(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(got) == len(rows)
+    for r in got:
         b = texts[r.doc_id]
         gone = np.zeros(len(b), dtype=bool)
         for k in range(len(b) - 199):
             if times[b[k : k + 200]] > 1:
                 gone[k : k + 200] = True
         assert (r.n_bytes, r.n_removed) == (len(b), gone.sum()), r.doc_id
+        assert r.n_spans == np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1)
         assert bytes(r.kept_bytes) == np.frombuffer(b, dtype=np.uint8)[~gone].tobytes()
 
 

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 
+#: Batches whose progress a query remembers: one less than spark.sql.streaming.numRecentProgressUpdates, by default 100.
+REMEMBERED_BATCHES = 99
+
+
 @dataclass
 class StreamRun:
     """A finished (or stopped) query's name, input rows and observed metrics per micro-batch."""
@@ -75,13 +79,12 @@ def finish(query: StreamingQuery, spark=None, wait_seconds: float = 60.0) -> Str
     """Waits for an available-now query to drain its input and gathers its metrics.
 
     A failed batch (for instance a fail rule) raises here; the sink never committed it.
-    With ``spark``, progress comes from the session's listener, so runs of any length
-    are complete; if it doesn't arrive, that is an error.  Otherwise it comes from the query's
-    recent progress, which holds its last 100 batches.
+    The query itself remembers its last 99 batches.  For longer runs, and with ``spark``, the
+    rest comes from the session's listener; if it doesn't arrive, that is an error.
     """
     query.awaitTermination()
     progresses = list(query.recentProgress)
-    if spark is not None and progresses:
+    if spark is not None and len(progresses) >= REMEMBERED_BATCHES:
         last = progresses[-1].batchId
         log = progress_log(spark)
         deadline = time.time() + wait_seconds
@@ -93,7 +96,7 @@ def finish(query: StreamingQuery, spark=None, wait_seconds: float = 60.0) -> Str
             time.sleep(0.05)
         if any(p.batchId == last for p in seen):
             progresses = sorted(seen, key=lambda p: p.batchId)
-        elif len(progresses) >= 100:
+        else:
             raise TimeoutError(f"the progress of {query.name or query.id} did not arrive within {wait_seconds} s")
     run = StreamRun(query.name or query.id)
     for progress in progresses:

@@ -108,6 +108,16 @@ def _own(shingles: DataFrame) -> DataFrame:
     return single.groupBy("rank").agg(F.count("*").alias("own"))
 
 
+def _band_width(n: Column) -> Column:
+    """Sizes fall into bands of equal width between powers of two; a band spans at most a sixteenth of its sizes."""
+    return F.pow(F.lit(2), F.greatest(F.length(F.bin(n)) - 5, F.lit(0))).cast("long")
+
+
+def _band(n: Column) -> Column:
+    """The smallest size in the same band."""
+    return n - n % _band_width(n)
+
+
 def _similar(size: int, percent: int):
     """Of pairs of texts, those whose sets reach the similarity."""
 
@@ -149,9 +159,9 @@ def similar_documents(
     Equal sets are joined by their fingerprints. Within a bucket of documents that share an n-gram, all are first
     compared with one member, the pivot, so a group of thousands of near copies needs thousands of comparisons, not
     millions. The first pivot is the member with the fewest n-grams of its own, which is the closest to an original that
-    all others were made from. Documents of a bucket that are then still in different groups count all n-grams that no
-    other such document has. These can't be in common, so most pairs turn out too different without a look at the texts.
-    All other pairs are compared, so no link is lost.
+    all others were made from. Documents of a bucket that are then still in different groups differ from the pivot in
+    many n-grams, and get new buckets in which these come first. So only those that differ in the same way meet again.
+    All pairs that meet are compared, so no link is lost.
     """
     spark, workspace = docs.sparkSession, new_workspace(docs.sparkSession, "similar_documents")
 
@@ -221,22 +231,41 @@ def similar_documents(
         return members, members.where(F.col("group") != F.col("largest.group"))
 
     def left_over(members: DataFrame) -> DataFrame:
-        """Pairs of a bucket's members in different groups that may have enough n-grams in common."""
-        open_texts = packed_texts.join(members.select("rank").distinct(), "rank", "left_semi")
-        sizes = candidates.select("rank", "n").join(_own(open_texts.mapInArrow(_all_shingles(size), "shingle long, rank long")), "rank", "left")
-        sized = members.select("shingle", "rank", "group", (F.col("group") != F.col("largest.group")).alias("outside")).join(
-            sizes.select("rank", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")), "rank",
+        """Pairs of documents in different groups that may have enough n-grams in common.
+
+        All n-grams of these documents are counted, so that the rarest come first. Of a pair, the smaller set needs a
+        prefix only half as long, and the larger one's depends on the smaller one's size; so buckets are kept by size.
+        """
+        groups = members.select("rank", "group").distinct()
+        open_texts = packed_texts.join(groups.select("rank"), "rank", "left_semi")
+        grams = shared(open_texts.mapInArrow(_all_shingles(size), "shingle long, rank long").checkpoint())
+        ordered = grams.groupBy("rank").agg(F.array_sort(F.collect_list(F.struct("frequency", "shingle"))).alias("grams"))
+        sized = ordered.join(candidates.select("rank", "n"), "rank").join(groups, "rank")
+
+        def start(other: Column) -> Column:
+            """The n-grams among which the first shared one must be if the other set is at least this large."""
+            before = F.col("n") - F.ceil(percent * (F.col("n") + other) / (100 + percent))
+            return F.slice("grams", F.lit(1), F.greatest(before + 1 - (F.col("n") - F.size("grams")), F.lit(0)).cast("int"))
+
+        least = F.greatest(F.ceil(F.col("n") * percent / 100), F.lit(1))
+        bands = F.array_distinct(F.transform(F.sequence(_band(least), F.col("n"), _band_width(least)), _band))
+        smaller = sized.select("rank", "n", "group", F.lit(True).alias("smaller"), _band(F.col("n")).alias("band"), start(F.col("n")).alias("grams"))
+        larger = sized.select("*", F.explode(bands).alias("band")).select(
+            "rank", "n", "group", F.lit(False).alias("smaller"), "band", start(F.greatest("band", least)).alias("grams"),
         )
-        # those too different from even the smallest member go before pairs are formed
-        smallest = sized.groupBy("shingle").agg(F.min("n").alias("smallest"))
-        able = sized.join(smallest, "shingle").where((100 + percent) * F.col("common") >= percent * (F.col("n") + F.col("smallest"))).drop("smallest").checkpoint()
-        one, other = (able.select([F.col(c).alias(f"{c}_{side}") for c in able.columns]) for side in "ab")
-        both = F.col("n_a") + F.col("n_b")
-        return one.where("outside_a").join(other, (
-            (F.col("shingle_a") == F.col("shingle_b")) & (F.col("group_a") != F.col("group_b"))
-            & (~F.col("outside_b") | (F.col("rank_a") < F.col("rank_b")))
-            & ((100 + percent) * F.least("common_a", "common_b") >= percent * both)
-        )).select(F.col("rank_a").alias("a"), F.col("rank_b").alias("b"))
+        starts = smaller.unionAll(larger).select("rank", "n", "group", "smaller", "band", F.explode("grams.shingle").alias("shingle")).checkpoint()
+        bucket = ["shingle", "band"]
+        several = starts.groupBy(*bucket, "group").agg(F.count("*").alias("size")).groupBy(*bucket).agg(
+            F.count("*").alias("groups"), F.max_by("group", F.struct("size", "group")).alias("largest"),
+        ).where("groups > 1")
+        sides = starts.join(several, bucket).withColumn("outside", F.col("group") != F.col("largest")).drop("groups", "largest")
+        one = sides.where("smaller").select(*bucket, *(F.col(c).alias(f"{c}_a") for c in ("rank", "n", "group", "outside")))
+        other = sides.where("not smaller").select(*bucket, *(F.col(c).alias(f"{c}_b") for c in ("rank", "n", "group", "outside")))
+        # the members of a bucket's largest group are never compared with each other
+        met = one.where("outside_a").join(other, bucket).unionAll(one.where("not outside_a").join(other.where("outside_b"), bucket))
+        return met.where(
+            (F.col("group_a") != F.col("group_b")) & (F.struct("n_a", "rank_a") < F.struct("n_b", "rank_b"))
+        ).select(F.col("rank_a").alias("a"), F.col("rank_b").alias("b"))
 
     links, groups = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "id long, component long")
     tried, more = 0, True

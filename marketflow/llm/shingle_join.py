@@ -233,12 +233,22 @@ def similar_documents(
     def left_over(members: DataFrame) -> DataFrame:
         """Pairs of documents in different groups that may have enough n-grams in common.
 
-        All n-grams of these documents are counted, so that the rarest come first. Of a pair, the smaller set needs a
+        All n-grams of the documents left are counted, so that the rarest come first. Of a pair, the smaller set needs a
         prefix only half as long, and the larger one's depends on the smaller one's size; so buckets are kept by size.
         """
-        groups = members.select("rank", "group").distinct()
-        open_texts = packed_texts.join(groups.select("rank"), "rank", "left_semi")
-        grams = shared(open_texts.mapInArrow(_all_shingles(size), "shingle long, rank long").checkpoint())
+        def grams_of(ranks: DataFrame) -> DataFrame:
+            return packed_texts.join(ranks.select("rank").distinct(), "rank", "left_semi").mapInArrow(_all_shingles(size), "shingle long, rank long")
+
+        # those too different from even the smallest member of their bucket go first
+        sizes = candidates.select("rank", "n").join(_own(grams_of(members)), "rank", "left")
+        inside = members.select("shingle", "rank", "group").join(sizes, "rank")
+        smallest = inside.groupBy("shingle").agg(F.min("n").alias("smallest"))
+        able = inside.join(smallest, "shingle").where(
+            (100 + percent) * (F.col("n") - F.coalesce("own", F.lit(0))) >= percent * (F.col("n") + F.col("smallest"))
+        ).select("shingle", "rank", "group").checkpoint()
+        mixed = able.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        groups = able.join(mixed, "shingle", "left_semi").select("rank", "group").distinct().checkpoint()
+        grams = shared(grams_of(groups))
         ordered = grams.groupBy("rank").agg(F.array_sort(F.collect_list(F.struct("frequency", "shingle"))).alias("grams"))
         sized = ordered.join(candidates.select("rank", "n"), "rank").join(groups, "rank")
 

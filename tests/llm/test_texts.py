@@ -108,6 +108,28 @@ def test_near_copies(spark, corpus):
     assert got == {lowest[i]: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_many_edited_copies(spark):
+    """Most copies differ too much from the text that all were made from, and some of these are like each other."""
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(90)]
+    texts = []
+    for _ in range(150):
+        copy = [rng.choice(["the", "of", "and"]) if rng.random() < 0.05 else w for w in original[: rng.choice([75, 88, 90])]]
+        texts.append(copy)
+        if rng.random() < 0.3:
+            texts.append([*copy[:40], *copy[41:], "end"])
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in texts]
+    group = list(range(len(sets)))
+    links = [(a, b) for a in group for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    assert 20 < len(set(group)) < len(group) - 20
+    rows = [(i, " ".join(w)) for i, w in enumerate(texts)]
+    got = {r["rank"]: r.component for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_phrases(spark, corpus):
     items = [("b", corpus[25][1]), ("a", "The OF"), ("c", None), ("d", "..."), ("e", "nowhere at all")]
     index = build_index(spark.createDataFrame(corpus, SCHEMA))

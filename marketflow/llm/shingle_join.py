@@ -195,7 +195,7 @@ def similar_documents(
 
     def prefix(k: int) -> Column:
         keyed = F.transform("counted", lambda x: F.struct(x["frequency"], F.xxhash64(x["shingle"], F.lit(k)).alias("tie"), x["shingle"].alias("shingle")))
-        return F.concat(F.transform(F.slice(F.array_sort(keyed), F.lit(1), room), lambda x: x["shingle"]), "later")
+        return F.concat(F.transform(F.slice(F.sort_array(keyed), F.lit(1), room), lambda x: x["shingle"]), "later")
 
     prefixes = [prefix(0).alias("prefix_0")] + [F.transform(prefix(k), lambda x: F.hash(x)).alias(f"prefix_{k}") for k in range(1, ORDERS)]
     chosen = stored(likely.join(low, "rank").select("rank", "n", own.alias("own"), "packed", *prefixes).where(F.size("prefix_0") > 0), "chosen")
@@ -249,7 +249,7 @@ def similar_documents(
         mixed = able.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
         groups = able.join(mixed, "shingle", "left_semi").select("rank", "group").distinct().checkpoint()
         grams = shared(grams_of(groups))
-        ordered = grams.groupBy("rank").agg(F.array_sort(F.collect_list(F.struct("frequency", "shingle"))).alias("grams"))
+        ordered = grams.groupBy("rank").agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("grams"))
         sized = ordered.join(candidates.select("rank", "n"), "rank").join(groups, "rank")
 
         def start(other: Column) -> Column:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from marketflow.llm.components import components
-from marketflow.llm.rows import compressed, ranges, row_rank, uncompressed, with_arrays
+from marketflow.llm.rows import compressed, lists, ranges, row_rank, uncompressed, with_arrays
 from marketflow.llm.words import LOWER, SPACES, mix, split, text_chunks, window_hashes, window_starts, word_hashes
 from marketflow.sources.tables import new_workspace
 
@@ -91,6 +91,23 @@ def _shingles(size: int, percent: int, low: bool):
     return work
 
 
+def _prefixes(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    """The first `room` counted n-grams of each set under every order, and the later ones; orders differ where frequencies tie."""
+    counted, later = batch.column("counted"), batch.column("later")
+    n, n_later = (c.value_lengths().to_numpy().astype(np.int64) for c in (counted, later))
+    rows, room = np.arange(batch.num_rows), np.minimum(batch.column("room").to_numpy(), n)
+    frequency, shingle = (counted.flatten().field(i).to_numpy() for i in (0, 1))
+    row = np.repeat(rows, n)
+    in_rows = np.argsort(np.concatenate([np.repeat(rows, room), np.repeat(rows, n_later)]), kind="stable")
+    prefixes = {}
+    for k in range(ORDERS):
+        order = np.lexsort((mix(shingle.view(np.uint64) + np.uint64(k)), frequency, row))
+        first = shingle[order[ranges(np.cumsum(n) - n, room)]]
+        prefix = np.concatenate([first, later.flatten().to_numpy()])[in_rows]
+        prefixes[f"prefix_{k}"] = lists(room + n_later, pa.array(prefix.astype(np.int32) if k else prefix))
+    return prefixes
+
+
 def _all_shingles(size: int):
     """All n-grams of each set."""
 
@@ -193,12 +210,9 @@ def similar_documents(
     own = F.col("alone") + F.col("n_low") - F.size("counted")
     room = F.greatest(spare + 1 - own, F.lit(0)).cast("int")
 
-    def prefix(k: int) -> Column:
-        keyed = F.transform("counted", lambda x: F.struct(x["frequency"], F.xxhash64(x["shingle"], F.lit(k)).alias("tie"), x["shingle"].alias("shingle")))
-        return F.concat(F.transform(F.slice(F.sort_array(keyed), F.lit(1), room), lambda x: x["shingle"]), "later")
-
-    prefixes = [prefix(0).alias("prefix_0")] + [F.transform(prefix(k), lambda x: F.hash(x)).alias(f"prefix_{k}") for k in range(1, ORDERS)]
-    chosen = stored(likely.join(low, "rank").select("rank", "n", own.alias("own"), "packed", *prefixes).where(F.size("prefix_0") > 0), "chosen")
+    lists_of = likely.join(low, "rank").select("rank", "n", own.alias("own"), "packed", "counted", "later", room.alias("room"))
+    of_orders = ", ".join(f"prefix_{k} array<{'int' if k else 'long'}>" for k in range(ORDERS))
+    chosen = stored(with_arrays(lists_of, _prefixes, of_orders, drop=("counted", "later", "room")).where(F.size("prefix_0") > 0), "chosen")
     candidates, packed_texts = chosen.drop("prefix_0", "own", "packed"), chosen.select("rank", "packed")
     # of n-grams that the same documents have in their prefixes, one makes a bucket
     entries = chosen.select("rank", "own", F.explode("prefix_0").alias("shingle"))
@@ -277,7 +291,7 @@ def similar_documents(
             (F.col("group_a") != F.col("group_b")) & (F.struct("n_a", "rank_a") < F.struct("n_b", "rank_b"))
         ).select(F.col("rank_a").alias("a"), F.col("rank_b").alias("b"))
 
-    links, groups = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "id long, component long")
+    links, groups = (spark.range(0).select(*(F.col("id").alias(c) for c in pair)) for pair in (("a", "b"), ("id", "component")))
     tried, more = 0, True
     while more:
         members, outside = placed(groups)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from marketflow.llm.rows import lists, packed, ranges, row_rank, unpacked, with_arrays
+from marketflow.llm.rows import fresh, lists, packed, ranges, row_rank, unpacked, with_arrays
 from marketflow.llm.words import SPACES, sliding_minimum, split, text_chunks, window_hashes, window_starts, word_hashes
 
 
@@ -141,7 +141,8 @@ def remove_repeated_passages(
 
     A null text counts as empty and gives an empty `kept_text`. A null id counts as smaller than all others. Rows
     with the same id don't remove anything from each other, so a repeated row stays as it is. Texts under `size`
-    words lose nothing. Other columns may have any names and values.
+    words lose nothing. Other columns may have any names and values; an added column whose name docs has already gets
+    an underscore behind.
 
     Window hashes have 64 bits. Documents cross the network once, and about a tenth as many anchors as words.
     """
@@ -171,4 +172,4 @@ def remove_repeated_passages(
         "n_words long, n_removed long, kept_text string, removed_spans array<struct<start: int, end: int>>",
         drop=("rank", "text_key", "text", "places"),
     )
-    return cut.select(*unpacked("others", docs, text_column), "n_words", "n_removed", "kept_text", "removed_spans")
+    return cut.select(*unpacked("others", docs, text_column), *(F.col(c).alias(fresh(c, docs.columns)) for c in ("n_words", "n_removed", "kept_text", "removed_spans")))

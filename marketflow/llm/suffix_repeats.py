@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from marketflow.llm.rows import compressed, packed, ranges, row_rank, uncompressed, unpacked, with_arrays
+from marketflow.llm.rows import compressed, fresh, packed, ranges, row_rank, uncompressed, unpacked, with_arrays
 from marketflow.llm.words import mix, sliding_minimum, text_chunks
 from marketflow.sources.tables import new_workspace
 
@@ -245,7 +245,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = 200, id_column: str = "
 
     Returns all columns of docs but the text, and `n_bytes`, `n_removed`, `n_spans` (maximal removed runs) and
     `kept_bytes`, the UTF-8 bytes that are left; a cut may fall inside a character. Matches don't cross texts and are
-    judged on the input. A null text is empty. Repeated rows (same id and text) count as one text. `size` is at least 8.
+    judged on the input. These columns get an underscore behind if docs has such a column. A null text is empty. Repeated rows (same id and text) count as one text. `size` is at least 8.
 
     Most repeats lie in whole copies. There, all pieces of an anchor have the same hash, and no bytes are needed to tell
     that they repeat. Only pieces of anchors that come with different bytes are gathered and sorted, equal ones once. An anchor with more different pieces than fit one suffix array has its windows
@@ -288,4 +288,4 @@ def remove_repeated_strings(docs: DataFrame, size: int = 200, id_column: str = "
         texts.join(spans, ["rank", "text_key"], "left"), _cut(size), "n_bytes long, n_removed long, n_spans long, kept_bytes binary",
         drop=("rank", "text_key", "packed", "spans"),
     )
-    return cut.select(*unpacked("others", docs, text_column), "n_bytes", "n_removed", "n_spans", "kept_bytes")
+    return cut.select(*unpacked("others", docs, text_column), *(F.col(c).alias(fresh(c, docs.columns)) for c in ("n_bytes", "n_removed", "n_spans", "kept_bytes")))

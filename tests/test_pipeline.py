@@ -250,3 +250,61 @@ def test_progress_of_long_runs_is_complete(spark):
 def _raw_one_file_per_batch(spark, layout):
     from marketflow.streaming.medallion import raw_stream
     return raw_stream(spark, layout, files_per_batch=1)
+
+
+def test_lanes_land_side_by_side_and_each_record_once(spark):
+    from marketflow.streaming.medallion import land_topic, raw_stream, read_raw, start_landing
+    from marketflow.streaming.runner import finish_all, write_stream
+
+    layout = Layout(new_workspace(spark, "test-lanes"), lanes=3)
+    for portion, offsets in enumerate((range(40), range(30, 60))):  # ten records come again
+        rows = [(None, b"{}", "feed", i % 2, i, dt.datetime(2024, 1, 1, 10, i), 0) for i in offsets]
+        export_topic(spark.createDataFrame(rows, BROKER_SCHEMA), f"{layout.topic}/slice={portion}", records_per_file=5, lanes=3)
+        queries = start_landing(spark, layout, dedupe=True)
+        runs = [finish(query) for query in queries]
+        assert len(runs) == 3 and max(run.batches for run in runs) < sum(run.batches for run in runs) / 2
+        assert max(rows for run in runs for rows in run.input_rows) <= 5
+    assert sorted(r.offset for r in read_raw(spark, layout).collect()) == list(range(60))
+    assert land_topic(spark, layout, dedupe=True).batches == 0
+    copy = f"{layout.root}/copy"
+    finish_all([write_stream(raw_stream(spark, layout), copy, layout.checkpoint("copy"), "copy")])
+    assert spark.read.parquet(copy).count() == 60
+
+
+def test_a_lane_without_records_is_empty(spark):
+    from marketflow.streaming.medallion import land_topic, read_raw
+
+    layout = Layout(new_workspace(spark, "test-empty-lane"), lanes=4)
+    row = (None, b"{}", "feed", 0, 7, dt.datetime(2024, 1, 1, 10), 0)
+    for portion, rows in enumerate(([], [row])):
+        export_topic(spark.createDataFrame(rows, BROKER_SCHEMA), f"{layout.topic}/slice={portion}", lanes=4)
+        land_topic(spark, layout)
+        assert read_raw(spark, layout).count() == len(rows)
+
+
+def test_small_captured_files_share_replay_files_and_stay_whole(spark, tmp_path):
+    from marketflow.plans.streams import CAPTURE_SCHEMA, export_capture_files
+
+    landed = dt.datetime(2024, 1, 1, 10)
+    rows = [(f"hub/0/{i}.avro", landed + dt.timedelta(seconds=i), n, str(n), landed, b"{}") for i in range(60) for n in range(3)]
+    folder = export_capture_files(spark.createDataFrame(rows, CAPTURE_SCHEMA), str(tmp_path / "capture"))
+    replayed = spark.read.parquet(folder).groupBy("file_path").agg(
+        F.count("*").alias("rows"), F.count_distinct("_metadata.file_path").alias("files")).collect()
+    assert len(replayed) == 60 and {(r["rows"], r.files) for r in replayed} == {(3, 1)}
+    assert len(list((tmp_path / "capture").rglob("*.parquet"))) < 20
+
+
+def test_first_arrivals_do_not_depend_on_the_order_of_files(spark):
+    from marketflow.streaming import gold
+    from marketflow.streaming.medallion import land_topic, raw_stream
+
+    layout = Layout(new_workspace(spark, "test-firsts"), lanes=3)
+    rows = [(None, json.dumps(_ticker([_trade(str(i % 4), str(i + 1))])).encode(), "feed", 0, i, dt.datetime(2024, 1, 1, 10, i), 0)
+            for i in range(40)]
+    export_topic(spark.createDataFrame(rows, BROKER_SCHEMA), f"{layout.topic}/slice=0", records_per_file=2, lanes=3)
+    land_topic(spark, layout)
+    staging, out = f"{layout.root}/firsts", f"{layout.root}/trades"
+    run = finish(gold.start_batch_firsts(raw_stream(spark, layout), staging, layout.checkpoint("firsts")))
+    finish(gold.start_dedup_trades(spark, staging, out, layout.checkpoint("dedup")))
+    assert run.batches == 1
+    assert {r.trade_id: int(r["size"]) for r in spark.read.parquet(out).collect()} == {str(i): i + 1 for i in range(4)}

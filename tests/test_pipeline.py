@@ -247,6 +247,15 @@ def test_progress_of_long_runs_is_complete(spark):
     assert run.batches == 104 and counts == 11
 
 
+def test_metrics_of_long_runs_need_no_listener(spark):
+    stamp = dt.datetime(2024, 1, 1, 10)
+    rows = [(None, b"{}", "feed", 0, i, stamp + dt.timedelta(seconds=i), 0) for i in range(103)]
+    layout = Layout(new_workspace(spark, "test-long-landing"))
+    export_topic(spark.createDataFrame(rows, BROKER_SCHEMA), layout.topic, records_per_file=1)
+    run = finish(start_raw_stream(spark, layout))
+    assert run.batches == 103 and run.input_rows == [1] * 103
+
+
 def _raw_one_file_per_batch(spark, layout):
     from marketflow.streaming.medallion import raw_stream
     return raw_stream(spark, layout, files_per_batch=1)

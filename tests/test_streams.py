@@ -100,3 +100,19 @@ def test_local_checkpoints_are_renamed_without_looking_for_links(spark, tmp_path
         spark.conf.unset(CHECKPOINT_FILES)
         if own is not None:
             spark.conf.set(CHECKPOINT_FILES, own)
+
+
+def test_micro_batches_store_changes_of_state(spark, tmp_path):
+    import os
+
+    from marketflow.streaming.runner import STATE_CHANGES, few_states, finish, write_stream
+
+    spark.range(10).write.parquet(f"{tmp_path}/in")
+    before = spark.conf.get(STATE_CHANGES, None)
+    with few_states(spark, 1):
+        rows = spark.readStream.schema("id long").parquet(f"{tmp_path}/in").dropDuplicates(["id"])
+        query = write_stream(rows, f"{tmp_path}/out", f"{tmp_path}/checkpoint", "changes")
+    finish(query)
+    assert spark.conf.get(STATE_CHANGES, None) == before
+    stored = os.listdir(f"{tmp_path}/checkpoint/state/0/0")
+    assert "1.changelog" in stored and spark.read.parquet(f"{tmp_path}/out").count() == 10

@@ -44,6 +44,20 @@ def test_summary_reads_only_needed_columns_and_shuffles_twice(spark, sf_small):
     assert 1 <= len(re.findall(r"\bExchange \(\d+\)", final_tree)) <= 2
 
 
+def test_price_outliers_sort_only_needed_columns(spark, sf_tiny):
+    plan = plan_text(batch.trade_price_outliers(spark, sf_tiny))
+    kept = re.findall(r"max_by\(.*", plan)
+    assert kept and not any(name in line for line in kept for name in ("event_type", "exchange", "best_bid", "side", "open"))
+
+
+def test_price_outliers_get_more_tasks_for_a_larger_topic(spark, sf_tiny, monkeypatch):
+    records = spark.read.parquet(f"{sf_tiny}/broker_records.parquet").count()
+    monkeypatch.setattr(batch, "RECORDS_PER_TASK", records // 40)
+    plan = plan_text(batch.trade_price_outliers(spark, sf_tiny))
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(product_id#\d+, start#\d+, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert len(tasks) == 2 and min(tasks) >= 40
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf_small):
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     try:
